@@ -81,3 +81,258 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_sales_as_of_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.fact_sales_as_of_version(
         silver_sales(spark, tables_dir), silver_products(spark, tables_dir))
+
+
+def derive_category_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.operators.cleaning import derive_category_id
+
+    raw = raw_table(spark, tables_dir, "crm_prd_info").select("prd_id", "prd_key")
+    return derive_category_id(raw, "prd_key", "cat_id", "product_number")
+
+
+# -- quality checks ----------------------------------------------------------
+
+def _check(name: str):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        from strata.plans import checks
+
+        raw = {n: raw_table(spark, tables_dir, n) for n in RAW_TABLES}
+        return getattr(checks, name)(raw, cleaned_all(spark, tables_dir), REPORT_DATE)
+    run.__name__ = name
+    run.__doc__ = f"Quality query ``{name}`` over the tables in ``tables_dir``."
+    return run
+
+
+check_customer_ids = _check("check_customer_ids")
+check_customer_key_spaces = _check("check_customer_key_spaces")
+list_marital_status = _check("list_marital_status")
+check_product_ids = _check("check_product_ids")
+check_product_name_spaces = _check("check_product_name_spaces")
+check_product_cost = _check("check_product_cost")
+list_product_lines = _check("list_product_lines")
+check_product_date_order = _check("check_product_date_order")
+check_raw_due_dates = _check("check_raw_due_dates")
+check_sales_date_order = _check("check_sales_date_order")
+check_sales_measures = _check("check_sales_measures")
+check_birthdates = _check("check_birthdates")
+list_erp_genders = _check("list_erp_genders")
+list_countries = _check("list_countries")
+check_category_spaces = _check("check_category_spaces")
+list_maintenance = _check("list_maintenance")
+check_sales_date_chain = _check("check_sales_date_chain")
+
+
+def check_open_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw product keys whose cleaned history does not end in exactly one open version."""
+    from pyspark.sql import functions as F
+
+    p = silver_products(spark, tables_dir)
+    return (p.groupBy("cat_id", "prd_key")
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.count_if(F.col("prd_end_dt").isNull()).alias("open_versions"))
+            .filter(F.col("open_versions") != 1))
+
+
+def check_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both dimension keys are unique and run 1..N without gaps."""
+    from pyspark.sql import functions as F
+
+    s = cleaned_all(spark, tables_dir)
+    dims = [
+        ("dim_customer", "customer_key",
+         gold.dim_customer(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])),
+        ("dim_product", "product_key", gold.dim_product(s["crm_prd_info"], s["erp_px_cat_g1v2"])),
+    ]
+    parts = []
+    for name, key, df in dims:
+        parts.append(df.agg(
+            F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("distinct_keys"),
+            F.min(key).alias("min_key"), F.max(key).alias("max_key"),
+        ).select(F.lit(name).alias("dimension"), "*"))
+    out = parts[0].unionByName(parts[1])
+    gap_free = (F.col("rows") == 0) | (
+        (F.col("min_key") == 1) & (F.col("max_key") == F.col("rows"))
+        & (F.col("distinct_keys") == F.col("rows")))
+    return out.withColumn("gap_free", gap_free)
+
+
+def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import checks
+
+    raw = {n: raw_table(spark, tables_dir, n) for n in RAW_TABLES}
+    return checks.quality_suite(raw, cleaned_all(spark, tables_dir), REPORT_DATE)
+
+
+# -- reports -----------------------------------------------------------------
+
+def _star_report(name: str, needs: str = "star"):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        from strata.plans import reports
+
+        st = star_schema(spark, tables_dir)
+        fn = getattr(reports, name)
+        if needs == "star":
+            return fn(st.star)
+        if needs == "dim_customer":
+            return fn(st.dim_customer)
+        if needs == "star+dim_customer":
+            return fn(st.star, st.dim_customer)
+        return fn(st.star, st.dim_product)
+    run.__name__ = name
+    run.__doc__ = f"Report ``{name}`` over the star schema built from ``tables_dir``."
+    return run
+
+
+sales_by_country_category = _star_report("sales_by_country_category")
+sales_by_month = _star_report("sales_by_month")
+revenue_rollup_category = _star_report("revenue_rollup_category")
+sales_pivot_country_year = _star_report("sales_pivot_country_year")
+top_products_by_category = _star_report("top_products_by_category")
+top_customers_by_country = _star_report("top_customers_by_country")
+average_order_value_by_country = _star_report("average_order_value_by_country")
+product_line_mix_by_year = _star_report("product_line_mix_by_year")
+maintenance_revenue_share = _star_report("maintenance_revenue_share")
+running_revenue_by_country = _star_report("running_revenue_by_country")
+category_growth_month_over_month = _star_report("category_growth_month_over_month")
+shipping_lead_times = _star_report("shipping_lead_times")
+cohort_revenue = _star_report("cohort_revenue")
+repeat_purchase_rate = _star_report("repeat_purchase_rate")
+orphan_sales_report = _star_report("orphan_sales_report")
+sales_by_customer_profile = _star_report("sales_by_customer_profile")
+customer_summary = _star_report("customer_summary", "star+dim_customer")
+products_without_sales = _star_report("products_without_sales", "star+dim_product")
+new_customers_by_month = _star_report("new_customers_by_month", "dim_customer")
+customers_by_demographics = _star_report("customers_by_demographics", "dim_customer")
+
+
+def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    return reports.order_totals(silver_sales(spark, tables_dir))
+
+
+def late_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    return reports.late_shipments(silver_sales(spark, tables_dir))
+
+
+def customers_without_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    s = cleaned_all(spark, tables_dir)
+    dc = gold.dim_customer(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return reports.customers_without_sales(s["crm_sales_details"], dc)
+
+
+def referential_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    return reports.referential_integrity_report(cleaned_all(spark, tables_dir))
+
+
+def duplicate_erp_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    return reports.duplicate_erp_customers(
+        silver_demographics(spark, tables_dir), silver_locations(spark, tables_dir))
+
+
+def fact_fanout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    s = cleaned_all(spark, tables_dir)
+    st = gold.build_star(s)
+    return reports.fact_fanout_check(s["crm_sales_details"], st.star)
+
+
+def first_order_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    return reports.first_order_lag(silver_customers(spark, tables_dir), silver_sales(spark, tables_dir))
+
+
+def gross_margin_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    return reports.gross_margin_by_category(fact_sales_as_of_version(spark, tables_dir))
+
+
+def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    return reports.price_change_history(silver_products(spark, tables_dir))
+
+
+def product_category_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    return reports.product_category_coverage(
+        silver_products(spark, tables_dir), silver_categories(spark, tables_dir))
+
+
+def duplicate_crm_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    return reports.duplicate_crm_customers(raw_table(spark, tables_dir, "crm_cust_info"))
+
+
+# -- profiles ----------------------------------------------------------------
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import profiling
+
+    return profiling.column_profile({n: raw_table(spark, tables_dir, n) for n in RAW_TABLES})
+
+
+def raw_date_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import profiling
+
+    return profiling.raw_date_defects(raw_table(spark, tables_dir, "crm_sales_details"))
+
+
+def repaired_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import profiling
+
+    return profiling.repaired_sales_summary(raw_table(spark, tables_dir, "crm_sales_details"))
+
+
+# -- statistics and models ---------------------------------------------------
+
+def approx_distinct_customers_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import insights
+
+    return insights.approx_distinct_customers_by_product(silver_sales(spark, tables_dir))
+
+
+def sales_amount_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import insights
+
+    return insights.sales_amount_quantiles_by_category(star_schema(spark, tables_dir).star)
+
+
+def product_pairs_in_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import insights
+
+    return insights.product_pairs_in_orders(silver_sales(spark, tables_dir))
+
+
+def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import insights
+
+    return insights.rfm_segments(silver_sales(spark, tables_dir), REPORT_DATE)
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import insights
+
+    return insights.customer_segments(
+        silver_sales(spark, tables_dir), silver_customers(spark, tables_dir), as_of=REPORT_DATE)
+
+
+def sales_forecast_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import insights
+
+    s = cleaned_all(spark, tables_dir)
+    dp = gold.dim_product(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return insights.sales_forecast_by_category(s["crm_sales_details"], dp)

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import broadcast_if_bounded
 from strata.sources.store import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -66,3 +67,43 @@ def assign_surrogate_key(
     return out.select(
         (F.col("__off") + F.col("__pos") + 1).alias(name), *df.columns
     )
+
+
+def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+
+
+def rows_below(
+    df: DataFrame, value: str, out: str, descending: bool = False, partitions: int | None = None
+) -> DataFrame:
+    """Add ``out``: how many rows have a strictly smaller ``value`` (strictly
+    greater when ``descending``). NULL values get NULL.
+
+    Exact and distributed: values are first collapsed to a histogram (a hash
+    aggregate with map-side combine, so a value held by a third of the rows is
+    one histogram row), the histogram is range-partitioned and checkpointed,
+    per-range totals give each range's offset, and a running sum inside each
+    range finishes the count. The histogram is joined back on the value.
+    """
+    spark = df.sparkSession
+    v = F.col(value)
+    hist = df.filter(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
+    order = [v.desc() if descending else v.asc()]
+    ranged = _ranged(hist, order, partitions).withColumn("__pid", F.spark_partition_id())
+    totals = sorted((r["__pid"], r["t"]) for r in
+                    ranged.groupBy("__pid").agg(F.sum("__n").alias("t")).collect())
+    offsets, running = [], 0
+    for pid, t in totals:
+        offsets.append((pid, running))
+        running += t
+    if not offsets:
+        return df.withColumn(out, F.lit(None).cast("bigint"))
+    off_df = spark.createDataFrame(offsets, "__pid int, __off bigint")
+    w = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    below = (ranged.join(F.broadcast(off_df), "__pid")
+             .select(v, (F.col("__off") + F.coalesce(F.sum("__n").over(w), F.lit(0)))
+                     .cast("bigint").alias(out)))
+    return df.join(broadcast_if_bounded(below), value, "left")
