@@ -336,3 +336,69 @@ def sales_forecast_by_category(spark: SparkSession, tables_dir: str) -> DataFram
     s = cleaned_all(spark, tables_dir)
     dp = gold.dim_product(s["crm_prd_info"], s["erp_px_cat_g1v2"])
     return insights.sales_forecast_by_category(s["crm_sales_details"], dp)
+
+
+# -- loads, merges, exports and published views --------------------------------
+
+def _store(spark: SparkSession, purpose: str):
+    from strata.sources.store import TableStore, shared_work_dir
+
+    return TableStore(spark, shared_work_dir(spark, purpose))
+
+
+def _delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_table(spark, tables_dir, "extract_lines")
+
+
+def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the delivery in ``tables_dir`` into a fresh warehouse folder."""
+    from strata.plans import loads
+
+    return loads.load_bronze(spark, _delivery(spark, tables_dir), _store(spark, "warehouse"))
+
+
+def bronze_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.sources.delivery import bronze_quarantine_report as report
+
+    return report(_delivery(spark, tables_dir))
+
+
+def load_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw tables in ``tables_dir`` into a fresh warehouse folder."""
+    from strata.plans import loads
+
+    raw = {n: raw_table(spark, tables_dir, n) for n in RAW_TABLES}
+    return loads.load_silver(spark, raw, _store(spark, "warehouse"), as_of=REPORT_DATE)
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import loads
+
+    return loads.refresh_warehouse(spark, _delivery(spark, tables_dir), _store(spark, "warehouse"),
+                                   REPORT_DATE)
+
+
+def publish_gold_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import loads
+
+    store = _store(spark, "warehouse")
+    raw = {n: raw_table(spark, tables_dir, n) for n in RAW_TABLES}
+    loads.load_silver(spark, raw, store, as_of=REPORT_DATE)
+    return loads.publish_gold_views(spark, store)
+
+
+def merge_customer_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import loads
+
+    return loads.merge_customer_delivery(
+        spark, raw_table(spark, tables_dir, "crm_cust_info"), _delivery(spark, tables_dir),
+        _store(spark, "warehouse"), REPORT_DATE)
+
+
+def export_fact_sales_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import loads
+    from strata.sources.store import shared_work_dir
+
+    _, counts = loads.export_by_year(spark, fact_sales(spark, tables_dir),
+                                     shared_work_dir(spark, "fact-sales-by-year"))
+    return counts
