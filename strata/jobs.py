@@ -402,3 +402,29 @@ def export_fact_sales_by_year(spark: SparkSession, tables_dir: str) -> DataFrame
     _, counts = loads.export_by_year(spark, fact_sales(spark, tables_dir),
                                      shared_work_dir(spark, "fact-sales-by-year"))
     return counts
+
+
+# -- streams -------------------------------------------------------------------
+
+def stream_sales_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the cleaning stream over the raw sales table until it is caught up."""
+    from strata.sources.store import shared_work_dir
+    from strata.streaming.sales import clean_sales_stream
+
+    work = shared_work_dir(spark, "stream-sales-silver")
+    q = clean_sales_stream(spark, tables_dir, f"{work}/silver_sales", f"{work}/checkpoint",
+                           REPORT_DATE, file_glob="crm_sales_details.parquet")
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/silver_sales")
+
+
+def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily revenue stream over the raw sales table until it is caught up."""
+    from strata.sources.store import shared_work_dir
+    from strata.streaming.sales import daily_revenue_stream, latest_snapshot
+
+    work = shared_work_dir(spark, "stream-daily-revenue")
+    q = daily_revenue_stream(spark, tables_dir, f"{work}/daily_revenue", f"{work}/checkpoint",
+                             REPORT_DATE, file_glob="crm_sales_details.parquet")
+    q.awaitTermination()
+    return latest_snapshot(spark, f"{work}/daily_revenue")
