@@ -526,11 +526,12 @@ FROM sp
 
 PRODUCT_CATEGORY_COVERAGE_SQL = _with_silver(f"""
 SELECT coalesce(p.shown, c.id) AS cat_id, coalesce(p.versions, 0) AS versions,
-       coalesce(p.current_products, 0) AS current_products, c.k IS NOT NULL AS has_category,
+       coalesce(p.current_products, 0) AS current_products, coalesce(c.present, FALSE) AS has_category,
        c.category
 FROM (SELECT {_fold('cat_id')} AS k, min(cat_id) AS shown, count(*) AS versions,
              count(*) FILTER (WHERE prd_end_dt IS NULL) AS current_products FROM sp GROUP BY 1) p
-FULL JOIN (SELECT {_fold('id')} AS k, min(id) AS id, min(cat) AS category FROM sk GROUP BY 1) c
+FULL JOIN (SELECT {_fold('id')} AS k, min(id) AS id, min(cat) AS category, TRUE AS present
+           FROM sk GROUP BY 1) c
   ON p.k IS NOT DISTINCT FROM c.k
 """)
 

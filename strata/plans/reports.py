@@ -395,18 +395,24 @@ def price_change_history(products: DataFrame) -> DataFrame:
 
 
 def product_category_coverage(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per folded category id: product versions, current products, category row.
+
+    Ids are grouped as values, so products without a category id and category
+    rows without an id form one NULL group.
+    """
     p = products.groupBy(folded_key("cat_id").alias("__k")).agg(
         F.min("cat_id").alias("__shown"),
         F.count(F.lit(1)).alias("versions"),
         F.count_if(F.col("prd_end_dt").isNull()).alias("current_products"))
-    c = categories.groupBy(folded_key("id").alias("__k")).agg(
+    c = (categories.groupBy(folded_key("id").alias("__ck")).agg(
         F.min("id").alias("__id"), F.min("cat").alias("category"))
-    j = p.join(c, "__k", "full")
+        .withColumn("__present", F.lit(True)))
+    j = p.join(c, p["__k"].eqNullSafe(c["__ck"]), "full")
     return j.select(
         F.coalesce("__shown", "__id").alias("cat_id"),
         F.coalesce("versions", F.lit(0)).cast("bigint").alias("versions"),
         F.coalesce("current_products", F.lit(0)).cast("bigint").alias("current_products"),
-        F.col("__id").isNotNull().alias("has_category"),
+        F.coalesce("__present", F.lit(False)).alias("has_category"),
         "category")
 
 
