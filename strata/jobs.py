@@ -15,9 +15,25 @@ from strata.plans.silver import SILVER_BUILDERS
 
 RAW_TABLES = list(SILVER_BUILDERS)
 
+#: Fact-sized tables: spread over all cores when the files give fewer splits.
+FACT_TABLES = {"crm_sales_details"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A fact table stored as one file with one row group is read by a single
+    task, and a following broadcast join or projection would stay on that
+    task. On large inputs the scan already has more splits than cores and
+    this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
 
 def raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in FACT_TABLES else df
 
 
 def cleaned(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

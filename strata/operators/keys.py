@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,13 +41,16 @@ def assign_surrogate_key(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).alias("__h")
     order = [_order_col(c) for c in order_by] + [F.col("__h")]
+    # Range partitioning samples its input before shuffling it; keeping the
+    # input persisted spares the upstream plan a second evaluation.
+    src = df.withColumn("__h", row_hash).persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        df.withColumn("__h", row_hash)
-        .repartitionByRange(n, *order)
+        src.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .drop("__h")
         .checkpoint(eager=True)
     )
+    src.unpersist()
     numbered = ranged.select(
         "*",
         F.spark_partition_id().alias("__pid"),
