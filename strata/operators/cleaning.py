@@ -185,3 +185,19 @@ def resolve_attribute(
     """First source whose value is known (not NULL, not ``unknown``), else ``unknown``."""
     vals = [F.nullif(F.col(s), F.lit(unknown)) for s in sources]
     return df.withColumn(out, F.coalesce(*vals, F.lit(unknown)))
+
+
+def conform_schema(df: DataFrame, schema: Iterable[tuple[str, str]], max_length: int = 50) -> DataFrame:
+    """Hold rows to a declared column list: names, order, types and text width.
+
+    Missing columns are an analysis error; a text value longer than
+    ``max_length`` characters fails the job (as a width-limited column would).
+    """
+    out = []
+    for name, typ in schema:
+        c = F.col(name).cast(typ)
+        if typ == "string" and max_length:
+            c = F.when(F.length(c) > max_length, F.raise_error(F.concat(
+                F.lit(f"{name} longer than {max_length} characters: "), c))).otherwise(c)
+        out.append(c.alias(name))
+    return df.select(*out)

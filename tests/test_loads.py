@@ -126,3 +126,28 @@ def test_delivery_files_get_exact_line_numbers(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     got = sorted((r["line_no"], r["line"]) for r in lines)
     assert got == [(i + 1, (f"AW-{i},DE\r" if i else "cid,cntry")) for i in range(500)]
+
+
+def test_read_delimited_and_conform_schema(spark, scratch):
+    import os
+
+    import pytest
+
+    from strata.operators.cleaning import conform_schema
+    from strata.sources.delivery import TooManyRejectedLines, read_delimited
+
+    os.makedirs(f"{scratch}/x")
+    with open(f"{scratch}/x/a.csv", "w") as fh:
+        fh.write("id,name\n1,Ann\n2,\nz,Bob\n")
+    df = read_delimited(spark, f"{scratch}/x/a.csv", [("id", "bigint"), ("name", "string")])
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "Ann"), (2, None)]
+    with open(f"{scratch}/x/b.csv", "w") as fh:
+        fh.write("id,name\n" + "z,Bob\n" * 11)
+    with pytest.raises(TooManyRejectedLines):
+        read_delimited(spark, f"{scratch}/x/b.csv", [("id", "bigint"), ("name", "string")])
+    wide = spark.createDataFrame([("1", "A" * 51)], "id string, name string")
+    with pytest.raises(Exception):
+        conform_schema(wide, [("id", "bigint"), ("name", "string")]).collect()
+    ok = conform_schema(spark.createDataFrame([("7", "B")], "id string, name string"),
+                        [("name", "string"), ("id", "bigint")])
+    assert ok.columns == ["name", "id"] and ok.first()["id"] == 7
