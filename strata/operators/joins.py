@@ -23,13 +23,15 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large.
+    The probe asks for the row after the first ``max_rows`` (a literal column,
+    nothing else). Spark's collect-limit scans partitions incrementally and
+    stops as soon as it has that many rows, so a large table costs a few
+    tasks, not a pass over every partition.
     """
     if max_rows <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    beyond = df.select(F.lit(1).alias("__one")).offset(max_rows).take(1)
+    return df if beyond else F.broadcast(df)
 
 
 def _key(df: DataFrame, col: str, fold: bool):
