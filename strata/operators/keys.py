@@ -22,6 +22,15 @@ from strata.sources.store import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
+#: Inputs proven to hold at most this many rows are numbered in one sorted
+#: task instead of the distributed range scheme.
+SMALL_INPUT_ROWS = 500_000
+
+
+def _at_most(df: DataFrame, rows: int) -> bool:
+    """True if ``df`` has at most ``rows`` rows; scans partitions incrementally."""
+    return not df.select(F.lit(1).alias("__one")).offset(rows).take(1)
+
 
 def _order_col(c: str | Column) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
@@ -33,14 +42,24 @@ def assign_surrogate_key(
     """Add ``name`` numbering the rows 1..N without gaps in ``order_by`` order.
 
     Rows equal in every ordering column receive consecutive keys in an
-    unspecified order. The result is checkpointed, so repeated reads see the
-    same keys.
+    unspecified order. Inputs proven to have at most ``SMALL_INPUT_ROWS`` rows
+    are numbered by one deterministic sort; larger ones use the distributed
+    range scheme and are checkpointed, so repeated reads see the same keys.
+    Passing ``partitions`` forces the distributed scheme.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).alias("__h")
     order = [_order_col(c) for c in order_by] + [F.col("__h")]
+    if partitions is None and _at_most(df, SMALL_INPUT_ROWS):
+        # Proven small: one sort in one task. The order is total (ties fall
+        # back to the row hash, then every column), so each evaluation gives
+        # every row the same key and no checkpoint is needed.
+        total = order + [F.col(c).asc_nulls_first() for c in df.columns]
+        w = Window.orderBy(*total)
+        return df.withColumn("__h", row_hash).select(
+            F.row_number().over(w).cast("bigint").alias(name), *df.columns)
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning samples its input before shuffling it; keeping the
     # input persisted spares the upstream plan a second evaluation.
     src = df.withColumn("__h", row_hash).persist(StorageLevel.MEMORY_AND_DISK)
@@ -96,6 +115,11 @@ def rows_below(
     v = F.col(value)
     hist = df.filter(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     order = [v.desc() if descending else v.asc()]
+    if partitions is None and _at_most(hist, SMALL_INPUT_ROWS):
+        # Proven small histogram: one running sum over it in one task.
+        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        below = hist.select(v, F.coalesce(F.sum("__n").over(w), F.lit(0)).cast("bigint").alias(out))
+        return df.join(F.broadcast(below), value, "left")
     ranged = _ranged(hist, order, partitions).withColumn("__pid", F.spark_partition_id())
     totals = sorted((r["__pid"], r["t"]) for r in
                     ranged.groupBy("__pid").agg(F.sum("__n").alias("t")).collect())

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from strata import jobs
+from strata.operators import keys
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -39,7 +40,9 @@ def test_projection_prunes_scan_columns(spark, sf001):
     "fact_sales", "sales_by_country_category", "quality_suite", "order_totals",
     "fact_sales_as_of_version", "column_profile",
 ])
-def test_no_python_and_no_single_partition(spark, sf001, name):
+def test_no_python_and_no_single_partition(spark, sf001, name, monkeypatch):
+    # Plan as for a large input: no proven-small shortcut for keys or ranks.
+    monkeypatch.setattr(keys, "SMALL_INPUT_ROWS", 0)
     df = getattr(jobs, name)(spark, sf001)
     p = plan(df)
     assert not any(node in p for node in PYTHON_NODES)

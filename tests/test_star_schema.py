@@ -91,3 +91,11 @@ def test_orphans_survive_and_duplicates_multiply(spark):
     assert sorted(r["country"] for r in dc) == ["France", "Germany"]
     assert {r["gender"] for r in dc} == {"Female"}
     assert sorted(r["customer_key"] for r in dc) == [1, 2]
+
+
+def test_small_and_distributed_numbering_agree(spark):
+    rows = [(i * 7919 % 1000, f"r{i}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "k int, v string")
+    small = {r["v"]: r["sk"] for r in assign_surrogate_key(df, "sk", ["k"]).collect()}
+    dist = {r["v"]: r["sk"] for r in assign_surrogate_key(df, "sk", ["k"], partitions=4).collect()}
+    assert small == dist and sorted(small.values()) == list(range(1, 1001))
