@@ -48,28 +48,24 @@ def assign_surrogate_key(
     Passing ``partitions`` forces the distributed scheme.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).alias("__h")
     order = [_order_col(c) for c in order_by] + [F.col("__h")]
-    if partitions is None and _at_most(df, SMALL_INPUT_ROWS):
-        # Proven small: one sort in one task. The order is total (ties fall
-        # back to the row hash, then every column), so each evaluation gives
-        # every row the same key and no checkpoint is needed.
-        total = order + [F.col(c).asc_nulls_first() for c in df.columns]
-        w = Window.orderBy(*total)
-        return df.withColumn("__h", row_hash).select(
-            F.row_number().over(w).cast("bigint").alias(name), *df.columns)
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning samples its input before shuffling it; keeping the
-    # input persisted spares the upstream plan a second evaluation.
+    # The input is persisted once: the size probe, range sampling and the
+    # numbering itself then read it instead of re-running its plan.
     src = df.withColumn("__h", row_hash).persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = (
-        src.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .drop("__h")
-        .checkpoint(eager=True)
-    )
-    src.unpersist()
+    try:
+        if partitions is None and _at_most(src, SMALL_INPUT_ROWS):
+            # Proven small: one sort in one task. The order is total (ties
+            # fall back to the row hash, then every column).
+            total = order + [F.col(c).asc_nulls_first() for c in df.columns]
+            return src.select(F.row_number().over(Window.orderBy(*total)).cast("bigint").alias(name),
+                              *df.columns).checkpoint(eager=True)
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ranged = (src.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                  .drop("__h").checkpoint(eager=True))
+    finally:
+        src.unpersist()
     numbered = ranged.select(
         "*",
         F.spark_partition_id().alias("__pid"),
@@ -84,7 +80,7 @@ def assign_surrogate_key(
         offsets.append((pid, running))
         running += cnt
     if not offsets:
-        return df.select(F.lit(None).cast("bigint").alias(name), *df.columns).limit(0)
+        return df.select(F.lit(None).cast("bigint").alias(name), *df.columns).filter(F.lit(False))
     off_df = spark.createDataFrame(offsets, "__pid int, __off bigint")
     out = numbered.join(F.broadcast(off_df), "__pid")
     return out.select(
