@@ -29,26 +29,22 @@ def keep_latest(
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
-def next_start_minus_one(
-    key: Sequence[str], start: str, tie_break: Sequence[str] = ()
-) -> Column:
-    """End date of a version: the next version's start date minus one day.
-
-    Versions of one key are ordered by start (NULL first); the last version
-    gets NULL, i.e. it is current. Source end dates are not consulted.
-    """
-    w = Window.partitionBy(*key).orderBy(
-        F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_break]
-    )
-    return F.date_sub(F.lead(F.col(start)).over(w).cast("date"), 1)
-
-
 def close_intervals(
     df: DataFrame, keys: Sequence[str], start: str, end: str,
     tie_break: Sequence[str] = (),
 ) -> DataFrame:
-    """Rebuild each version's end from the next version's start."""
-    return df.withColumn(end, next_start_minus_one(keys, start, tie_break))
+    """Rebuild each version's end: the next version's start date minus one day.
+
+    Versions of one key are ordered by start (NULL first, then ``tie_break``);
+    the last version gets NULL, i.e. it is current. Source end dates are not
+    consulted. The successor is found with ``with_neighbors`` (no window per
+    key).
+    """
+    order = [F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_break]]
+    linked = with_neighbors(df, keys, order, [start], previous=False)
+    return linked.select(
+        *[c for c in df.columns if c != end],
+        F.date_sub(F.col(f"next_{start}").cast("date"), 1).alias(end))
 
 
 def attach_valid_version(
@@ -76,3 +72,59 @@ def attach_valid_version(
         & (v["__ve"].isNull() | (f["__fd"] <= v["__ve"]))
     )
     return f.join(v, cond, "left").drop("__fk", "__fd", "__vk", "__vs", "__ve")
+
+
+def with_neighbors(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: Sequence[str],
+    previous: bool = True, following: bool = True,
+) -> DataFrame:
+    """Add ``prev_<c>`` / ``next_<c>``: the values of the rows just before and
+    after each row within its key, in ``order`` (NULL at the ends), plus
+    ``__pos``, the row's gap-free position in (key, order) order.
+
+    No window partitioned by key is used, so a key holding a third of all
+    rows is not one task: rows are numbered gap-free in (key, order) order
+    (distributed range numbering), and each neighbour is fetched by joining on
+    the unique position plus or minus one, which hashes evenly. Keys compare
+    NULL-safely, so rows without a key form one group, as in a window.
+    """
+    from strata.operators.keys import assign_surrogate_key
+
+    key_order = [F.col(k).asc_nulls_first() for k in keys]
+    numbered = assign_surrogate_key(df, "__pos", [*key_order, *order])
+    out = numbered
+    for step, prefix, wanted in ((1, "prev_", previous), (-1, "next_", following)):
+        if not wanted:
+            continue
+        base = list(out.columns)
+        side = numbered.select(
+            (F.col("__pos") + step).alias("__npos"),
+            *[F.col(k).alias(f"__nb_{k}") for k in keys],
+            *[F.col(c).alias(f"__nv_{c}") for c in cols])
+        joined = out.join(side, out["__pos"] == side["__npos"], "left")
+        same = None
+        for k in keys:
+            eq = F.col(k).eqNullSafe(F.col(f"__nb_{k}"))
+            same = eq if same is None else same & eq
+        out = joined.select(*base, *[F.when(same, F.col(f"__nv_{c}")).alias(f"{prefix}{c}")
+                                     for c in cols])
+    return out
+
+
+def rows_before_within_key(df: DataFrame, keys: Sequence[str], value: str, out: str,
+                           position: str = "__pos") -> DataFrame:
+    """Add ``out``: rows of the same key with a strictly smaller ``value``.
+
+    Needs ``position`` numbering rows gap-free in (key, value NULLs last)
+    order. The count is the first position of the row's (key, value) minus
+    the first position of its key: two grouped minimums joined back, each an
+    aggregate with map-side combine. NULL values get NULL.
+    """
+    fk = df.groupBy(*keys).agg(F.min(position).alias("__fk")).select(
+        *[F.col(k).alias(f"__a_{k}") for k in keys], "__fk")
+    fv = df.groupBy(*keys, value).agg(F.min(position).alias("__fv")).select(
+        *[F.col(k).alias(f"__b_{k}") for k in keys], F.col(value).alias("__b_v"), "__fv")
+    j = df.join(fk, [F.col(k).eqNullSafe(F.col(f"__a_{k}")) for k in keys], "left")
+    j = j.join(fv, [F.col(k).eqNullSafe(F.col(f"__b_{k}")) for k in keys]
+               + [F.col(value) == F.col("__b_v")], "left")
+    return j.select(*df.columns, (F.col("__fv") - F.col("__fk")).cast("bigint").alias(out))

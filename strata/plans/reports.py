@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from strata import REPORT_DATE
 from strata.functions.text import folded_key
+from strata.operators.history import rows_before_within_key, with_neighbors
 from strata.operators.joins import broadcast_if_bounded
+from strata.operators.keys import assign_surrogate_key
 
 PIVOT_YEARS = range(2019, 2025)
 AGE_BANDS = [(25, "under 25"), (35, "25-34"), (45, "35-44"), (55, "45-54"), (65, "55-64")]
@@ -380,16 +382,22 @@ def gross_margin_by_category(versioned_sales: DataFrame) -> DataFrame:
 
 
 def price_change_history(products: DataFrame) -> DataFrame:
-    """Cost change between consecutive versions of a product (cat_id, prd_key)."""
+    """Cost change between consecutive versions of a product (cat_id, prd_key).
+
+    Skew-free: the previous version comes from ``with_neighbors`` and the
+    version number from first positions per product and per start date, both
+    joins on evenly spread keys rather than a window per product.
+    """
     key = ["cat_id", "prd_key"]
-    by_start = Window.partitionBy(*key).orderBy(F.col("prd_start_dt").asc_nulls_last())
-    seq = Window.partitionBy(*key).orderBy(F.col("prd_start_dt").asc_nulls_first(),
-                                           F.col("prd_id").asc_nulls_first())
-    version_no = F.when(F.col("prd_start_dt").isNull(), 1).otherwise(F.rank().over(by_start))
-    prev = F.lag("prd_cost").over(seq)
-    out = products.select("prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_cost",
-                          version_no.cast("int").alias("version_no"),
-                          prev.alias("previous_cost"))
+    seq = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+    prev = with_neighbors(products, key, seq, ["prd_cost"], following=False).drop("__pos")
+    by_start = assign_surrogate_key(prev, "__pos", [
+        *[F.col(k).asc_nulls_first() for k in key], F.col("prd_start_dt").asc_nulls_last()])
+    counted = rows_before_within_key(by_start, key, "prd_start_dt", "__earlier")
+    version_no = F.when(F.col("prd_start_dt").isNull(), 1).otherwise(F.col("__earlier") + 1)
+    out = counted.select("prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_cost",
+                         version_no.cast("int").alias("version_no"),
+                         F.col("prev_prd_cost").alias("previous_cost"))
     return out.withColumn("change_pct", _ratio(F.col("prd_cost") - F.col("previous_cost"),
                                                F.col("previous_cost")))
 

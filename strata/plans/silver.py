@@ -23,7 +23,7 @@ from strata.operators.cleaning import (
     as_of_date, as_of_timestamp, category_prefix, key_remainder, repaired_measures,
     strip_prefix,
 )
-from strata.operators.history import keep_latest, next_start_minus_one
+from strata.operators.history import keep_latest, with_neighbors
 
 
 def _code(c: str):
@@ -50,8 +50,13 @@ def silver_products(raw: DataFrame, as_of: datetime = REPORT_DATE) -> DataFrame:
 
     The end date is rebuilt over the full raw key before the key is split, so
     one product number filed under two category prefixes keeps two histories.
+    Each version's successor is found by position (``with_neighbors``), not by
+    a window per key, so a key with very many versions does not become one
+    task.
     """
-    return raw.select(
+    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+    linked = with_neighbors(raw, ["prd_key"], order, ["prd_start_dt"], previous=False)
+    return linked.select(
         F.col("prd_id").cast("bigint").alias("prd_id"),
         category_prefix("prd_key").alias("cat_id"),
         key_remainder("prd_key").alias("prd_key"),
@@ -59,7 +64,7 @@ def silver_products(raw: DataFrame, as_of: datetime = REPORT_DATE) -> DataFrame:
         F.coalesce(F.col("prd_cost").cast("bigint"), F.lit(0).cast("bigint")).alias("prd_cost"),
         decode(_code("prd_line"), PRODUCT_LINE).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        next_start_minus_one(["prd_key"], "prd_start_dt", ["prd_id"]).alias("prd_end_dt"),
+        F.date_sub(F.col("next_prd_start_dt").cast("date"), 1).alias("prd_end_dt"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
     )
 

@@ -99,3 +99,38 @@ def test_small_and_distributed_numbering_agree(spark):
     small = {r["v"]: r["sk"] for r in assign_surrogate_key(df, "sk", ["k"]).collect()}
     dist = {r["v"]: r["sk"] for r in assign_surrogate_key(df, "sk", ["k"], partitions=4).collect()}
     assert small == dist and sorted(small.values()) == list(range(1, 1001))
+
+
+def test_neighbors_and_earlier_counts_with_a_hot_key(spark, monkeypatch):
+    from strata.operators import keys as keys_module
+    from strata.operators.history import close_intervals, rows_before_within_key, with_neighbors
+
+    # Made-up versions: key "hot" holds most rows, with tied and NULL starts.
+    rows = [("hot", i // 3 if i % 10 else None, i) for i in range(300)]
+    rows += [("cold", 5, 1000), ("cold", 7, 1001), (None, 1, 1002), (None, 2, 1003)]
+    df = spark.createDataFrame(rows, "k string, s int, id int")
+    for small in (True, False):
+        if not small:
+            monkeypatch.setattr(keys_module, "SMALL_INPUT_ROWS", 0)
+        order = [F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first()]
+        got = {r["id"]: (r["prev_id"], r["next_id"]) for r in
+               with_neighbors(df, ["k"], order, ["id"]).collect()}
+        for k in ("hot", "cold", None):
+            seq = sorted((r for r in rows if r[0] == k),
+                         key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[2]))
+            for i, r in enumerate(seq):
+                want_prev = seq[i - 1][2] if i else None
+                want_next = seq[i + 1][2] if i + 1 < len(seq) else None
+                assert got[r[2]] == (want_prev, want_next)
+        numbered = keys_module.assign_surrogate_key(df, "__pos", [
+            F.col("k").asc_nulls_first(), F.col("s").asc_nulls_last()])
+        earlier = {r["id"]: r["e"] for r in rows_before_within_key(numbered, ["k"], "s", "e").collect()}
+        for k, s, i in rows:
+            want = None if s is None else sum(1 for r in rows if r[0] == k and r[1] is not None and r[1] < s)
+            assert earlier[i] == want
+    dated = spark.createDataFrame([("a", "2024-01-01", None), ("a", "2024-03-01", "2000-01-01")],
+                                  "k string, start string, fin string").select(
+        "k", F.col("start").cast("date").alias("start"), F.col("fin").cast("date").alias("fin"))
+    ends = sorted((str(r["start"]), r["fin"] and str(r["fin"]))
+                  for r in close_intervals(dated, ["k"], "start", "fin").collect())
+    assert ends == [("2024-01-01", "2024-02-29"), ("2024-03-01", None)]
