@@ -82,15 +82,27 @@ def with_neighbors(
     after each row within its key, in ``order`` (NULL at the ends), plus
     ``__pos``, the row's gap-free position in (key, order) order.
 
-    No window partitioned by key is used, so a key holding a third of all
-    rows is not one task: rows are numbered gap-free in (key, order) order
+    Inputs proven small use plain windows. Otherwise no window partitioned by
+    key is used, so a key holding a third of all rows is not one task: rows
+    are numbered gap-free in (key, order) order
     (distributed range numbering), and each neighbour is fetched by joining on
     the unique position plus or minus one, which hashes evenly. Keys compare
     NULL-safely, so rows without a key form one group, as in a window.
     """
+    from strata.operators import joins
     from strata.operators.keys import assign_surrogate_key
 
     key_order = [F.col(k).asc_nulls_first() for k in keys]
+    if joins.at_most_rows(df, joins.SMALL_INPUT_ROWS):
+        # Proven small: plain windows; even one key holding every row is a
+        # bounded task.
+        w = Window.partitionBy(*keys).orderBy(*order)
+        extra = [F.row_number().over(Window.orderBy(*key_order, *order)).cast("bigint").alias("__pos")]
+        if previous:
+            extra += [F.lag(c).over(w).alias(f"prev_{c}") for c in cols]
+        if following:
+            extra += [F.lead(c).over(w).alias(f"next_{c}") for c in cols]
+        return df.select("*", *extra)
     numbered = assign_surrogate_key(df, "__pos", [*key_order, *order])
     out = numbered
     for step, prefix, wanted in ((1, "prev_", previous), (-1, "next_", following)):

@@ -20,18 +20,29 @@ from strata.functions.text import folded_key
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+#: Inputs proven to hold at most this many rows may be processed in one task
+#: (one sort, one window partition) instead of a distributed scheme.
+SMALL_INPUT_ROWS = 500_000
+
+
+def at_most_rows(df: DataFrame, rows: int) -> bool:
+    """True if ``df`` has at most ``rows`` rows.
+
+    Asks for the row after the first ``rows`` (a literal column only); Spark's
+    collect-limit scans partitions incrementally and stops once it has that
+    many, so a large input costs a few tasks, not a full pass.
+    """
+    return not df.select(F.lit(1).alias("__one")).offset(rows).take(1)
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The probe asks for the row after the first ``max_rows`` (a literal column,
-    nothing else). Spark's collect-limit scans partitions incrementally and
-    stops as soon as it has that many rows, so a large table costs a few
-    tasks, not a pass over every partition.
+    The check is ``at_most_rows``, which stays cheap on large tables.
     """
     if max_rows <= 0:
         return df
-    beyond = df.select(F.lit(1).alias("__one")).offset(max_rows).take(1)
-    return df if beyond else F.broadcast(df)
+    return F.broadcast(df) if at_most_rows(df, max_rows) else df
 
 
 def _key(df: DataFrame, col: str, fold: bool):

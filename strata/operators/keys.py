@@ -22,14 +22,11 @@ from strata.sources.store import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
-#: Inputs proven to hold at most this many rows are numbered in one sorted
-#: task instead of the distributed range scheme.
-SMALL_INPUT_ROWS = 500_000
 
+def _small(df: DataFrame) -> bool:
+    from strata.operators import joins
 
-def _at_most(df: DataFrame, rows: int) -> bool:
-    """True if ``df`` has at most ``rows`` rows; scans partitions incrementally."""
-    return not df.select(F.lit(1).alias("__one")).offset(rows).take(1)
+    return joins.at_most_rows(df, joins.SMALL_INPUT_ROWS)
 
 
 def _order_col(c: str | Column) -> Column:
@@ -42,7 +39,7 @@ def assign_surrogate_key(
     """Add ``name`` numbering the rows 1..N without gaps in ``order_by`` order.
 
     Rows equal in every ordering column receive consecutive keys in an
-    unspecified order. Inputs proven to have at most ``SMALL_INPUT_ROWS`` rows
+    unspecified order. Inputs proven small (``joins.SMALL_INPUT_ROWS``)
     are numbered by one deterministic sort; larger ones use the distributed
     range scheme and are checkpointed, so repeated reads see the same keys.
     Passing ``partitions`` forces the distributed scheme.
@@ -55,7 +52,7 @@ def assign_surrogate_key(
     # numbering itself then read it instead of re-running its plan.
     src = df.withColumn("__h", row_hash).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if partitions is None and _at_most(src, SMALL_INPUT_ROWS):
+        if partitions is None and _small(src):
             # Proven small: one sort in one task. The order is total (ties
             # fall back to the row hash, then every column).
             total = order + [F.col(c).asc_nulls_first() for c in df.columns]
@@ -111,7 +108,7 @@ def rows_below(
     v = F.col(value)
     hist = df.filter(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     order = [v.desc() if descending else v.asc()]
-    if partitions is None and _at_most(hist, SMALL_INPUT_ROWS):
+    if partitions is None and _small(hist):
         # Proven small histogram: one running sum over it in one task.
         w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         below = hist.select(v, F.coalesce(F.sum("__n").over(w), F.lit(0)).cast("bigint").alias(out))

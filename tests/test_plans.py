@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from strata import jobs
-from strata.operators import keys
+from strata.operators import joins
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -42,7 +42,7 @@ def test_projection_prunes_scan_columns(spark, sf001):
 ])
 def test_no_python_and_no_single_partition(spark, sf001, name, monkeypatch):
     # Plan as for a large input: no proven-small shortcut for keys or ranks.
-    monkeypatch.setattr(keys, "SMALL_INPUT_ROWS", 0)
+    monkeypatch.setattr(joins, "SMALL_INPUT_ROWS", 0)
     df = getattr(jobs, name)(spark, sf001)
     p = plan(df)
     assert not any(node in p for node in PYTHON_NODES)

@@ -102,6 +102,7 @@ def test_small_and_distributed_numbering_agree(spark):
 
 
 def test_neighbors_and_earlier_counts_with_a_hot_key(spark, monkeypatch):
+    from strata.operators import joins
     from strata.operators import keys as keys_module
     from strata.operators.history import close_intervals, rows_before_within_key, with_neighbors
 
@@ -111,7 +112,7 @@ def test_neighbors_and_earlier_counts_with_a_hot_key(spark, monkeypatch):
     df = spark.createDataFrame(rows, "k string, s int, id int")
     for small in (True, False):
         if not small:
-            monkeypatch.setattr(keys_module, "SMALL_INPUT_ROWS", 0)
+            monkeypatch.setattr(joins, "SMALL_INPUT_ROWS", 0)
         order = [F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first()]
         got = {r["id"]: (r["prev_id"], r["next_id"]) for r in
                with_neighbors(df, ["k"], order, ["id"]).collect()}
@@ -134,3 +135,16 @@ def test_neighbors_and_earlier_counts_with_a_hot_key(spark, monkeypatch):
     ends = sorted((str(r["start"]), r["fin"] and str(r["fin"]))
                   for r in close_intervals(dated, ["k"], "start", "fin").collect())
     assert ends == [("2024-01-01", "2024-02-29"), ("2024-03-01", None)]
+
+
+def test_price_history_small_and_large_plans_agree(spark, sf001, monkeypatch):
+    from collections import Counter
+
+    from strata.operators import joins
+    from strata.plans.reports import price_change_history
+
+    products = jobs.silver_products(spark, sf001)
+    small = Counter(tuple(r) for r in price_change_history(products).collect())
+    monkeypatch.setattr(joins, "SMALL_INPUT_ROWS", 0)
+    large = Counter(tuple(r) for r in price_change_history(jobs.silver_products(spark, sf001)).collect())
+    assert small == large
