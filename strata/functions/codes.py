@@ -18,8 +18,8 @@ PRODUCT_LINE = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"
 ERP_GENDER = {"F": "Female", "FEMALE": "Female", "M": "Male", "MALE": "Male"}
 
 # ERP country spellings and the name each one standardises to. The Australia
-# label keeps the trailing space the original warehouse emits, so reports
-# built on either warehouse agree byte for byte.
+# label carries a trailing space: downstream reports and listings key on that
+# exact value.
 COUNTRY_NAMES = {
     "DE": "Germany",
     "GERMANY": "Germany",
