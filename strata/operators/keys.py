@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,21 +47,22 @@ def assign_surrogate_key(
     ensure_checkpoint_dir(spark)
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).alias("__h")
     order = [_order_col(c) for c in order_by] + [F.col("__h")]
-    # The input is persisted once: the size probe, range sampling and the
-    # numbering itself then read it instead of re-running its plan.
-    src = df.withColumn("__h", row_hash).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if partitions is None and _small(src):
-            # Proven small: one sort in one task. The order is total (ties
-            # fall back to the row hash, then every column).
-            total = order + [F.col(c).asc_nulls_first() for c in df.columns]
-            return src.select(F.row_number().over(Window.orderBy(*total)).cast("bigint").alias(name),
-                              *df.columns).checkpoint(eager=True)
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranged = (src.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                  .drop("__h").checkpoint(eager=True))
-    finally:
-        src.unpersist()
+    # The input is written once to the checkpoint folder: counting it, range
+    # sampling and the numbering then read those files instead of re-running
+    # its plan, and a lost executor cannot change what they see.
+    src = df.withColumn("__h", row_hash).checkpoint(eager=True)
+    from strata.operators import joins
+
+    if partitions is None and src.count() <= joins.SMALL_INPUT_ROWS:
+        # Proven small: one sort in one task. The order is total (ties fall
+        # back to the row hash, then every column), so every evaluation gives
+        # each row the same key.
+        total = order + [F.col(c).asc_nulls_first() for c in df.columns]
+        return src.select(F.row_number().over(Window.orderBy(*total)).cast("bigint").alias(name),
+                          *df.columns)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (src.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .drop("__h").checkpoint(eager=True))
     numbered = ranged.select(
         "*",
         F.spark_partition_id().alias("__pid"),
