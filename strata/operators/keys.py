@@ -6,7 +6,9 @@ hash, so even one dominant key value splits across ranges), sorted within
 each range and pinned with a reliable checkpoint. Each range is then counted
 (one small aggregate, one row per range), the running offsets are broadcast
 back, and every row's key is its range's offset plus its position inside the
-range. One shuffle in total; all work stays distributed.
+range. One shuffle in total; all work stays distributed. An input that turns
+out to hold at most ``joins.SMALL_INPUT_ROWS`` rows is numbered by one sort
+instead, which is cheaper and still bounded.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators import joins
 from strata.operators.joins import broadcast_if_bounded
 from strata.sources.store import ensure_checkpoint_dir
 
@@ -23,8 +26,6 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 
 def _small(df: DataFrame) -> bool:
-    from strata.operators import joins
-
     return joins.at_most_rows(df, joins.SMALL_INPUT_ROWS)
 
 
@@ -51,8 +52,6 @@ def assign_surrogate_key(
     # sampling and the numbering then read those files instead of re-running
     # its plan, and a lost executor cannot change what they see.
     src = df.withColumn("__h", row_hash).checkpoint(eager=True)
-    from strata.operators import joins
-
     if partitions is None and src.count() <= joins.SMALL_INPUT_ROWS:
         # Proven small: one sort in one task. The order is total (ties fall
         # back to the row hash, then every column), so every evaluation gives
