@@ -444,3 +444,14 @@ def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
                              REPORT_DATE, file_glob="crm_sales_details.parquet")
     q.awaitTermination()
     return latest_snapshot(spark, f"{work}/daily_revenue")
+
+
+def load_audit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the delivery and clean the raw tables into a fresh warehouse, then
+    return every audit row those runs appended: one per table and one per run,
+    with rows, rejected lines, status, seconds and any error."""
+    from strata.plans import loads
+
+    store = _store(spark, "warehouse")
+    loads.refresh_warehouse(spark, _delivery(spark, tables_dir), store, REPORT_DATE)
+    return store.audit()

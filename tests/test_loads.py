@@ -151,3 +151,15 @@ def test_read_delimited_and_conform_schema(spark, scratch):
     ok = conform_schema(spark.createDataFrame([("7", "B")], "id string, name string"),
                         [("name", "string"), ("id", "bigint")])
     assert ok.columns == ["name", "id"] and ok.first()["id"] == 7
+
+
+def test_audit_rows_cover_every_table_and_run(spark, sf0001, scratch):
+    lines = spark.read.parquet(f"{sf0001}/extract_lines.parquet")
+    store = TableStore(spark, scratch)
+    loads.refresh_warehouse(spark, lines, store)
+    audit = store.audit().collect()
+    tables = {(r["layer"], r["table_name"]) for r in audit}
+    assert {("bronze", "*"), ("silver", "*"), ("warehouse", "*")} <= tables
+    assert {("gold", "dim_customer"), ("gold", "dim_product"), ("gold", "fact_sales")} <= tables
+    assert all(r["seconds"] >= 0 and r["status"] in ("ok", "failed") for r in audit)
+    assert len({r["run_id"] for r in audit}) == 1
