@@ -685,3 +685,76 @@ ORACLE_SQL = {
     "rfm_segments": RFM_SEGMENTS_SQL,
     "product_pairs_in_orders": PRODUCT_PAIRS_IN_ORDERS_SQL,
 }
+
+# -- delivery parsing ---------------------------------------------------------------
+
+# Declared raw columns per delivery folder, in file order (name, DuckDB type).
+DELIVERY_COLUMNS = {
+    "cust_info": ("crm_cust_info", [("BIGINT", False), ("VARCHAR", True), ("VARCHAR", True),
+                                    ("VARCHAR", True), ("VARCHAR", True), ("VARCHAR", True),
+                                    ("DATE", False)]),
+    "prd_info": ("crm_prd_info", [("BIGINT", False), ("VARCHAR", True), ("VARCHAR", True),
+                                  ("BIGINT", False), ("VARCHAR", True), ("TIMESTAMP", False),
+                                  ("TIMESTAMP", False)]),
+    "sales_details": ("crm_sales_details", [("VARCHAR", True), ("VARCHAR", True), ("BIGINT", False),
+                                            ("INTEGER", False), ("INTEGER", False), ("INTEGER", False),
+                                            ("INTEGER", False), ("INTEGER", False), ("INTEGER", False)]),
+    "CUST_AZ12": ("erp_cust_az12", [("VARCHAR", True), ("DATE", False), ("VARCHAR", True)]),
+    "LOC_A101": ("erp_loc_a101", [("VARCHAR", True), ("VARCHAR", True)]),
+    "PX_CAT_G1V2": ("erp_px_cat_g1v2", [("VARCHAR", True), ("VARCHAR", True), ("VARCHAR", True),
+                                        ("VARCHAR", True)]),
+}
+
+
+def _field_ok(i: int, typ: str) -> str:
+    f = f"f[{i + 1}]"
+    if typ == "VARCHAR":
+        return "TRUE"
+    if typ == "DATE":
+        check = f"regexp_full_match({f}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND try_cast({f} AS DATE) IS NOT NULL"
+    elif typ == "TIMESTAMP":
+        check = (f"regexp_full_match({f}, '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}})?') "
+                 f"AND try_cast({f} AS TIMESTAMP) IS NOT NULL")
+    else:
+        check = f"try_cast({f} AS {typ}) IS NOT NULL"
+    return f"({f} = '' OR ({check}))"
+
+
+def _rejects(folder: str) -> str:
+    table, cols = DELIVERY_COLUMNS[folder]
+    conv = " AND ".join(_field_ok(i, t) for i, (t, _) in enumerate(cols))
+    long = " OR ".join(f"length(f[{i + 1}]) > 50" for i, (_, text) in enumerate(cols) if text)
+    return f"""
+SELECT '{table}' AS table_name, file, line_no, line,
+       CASE WHEN len(f) <> {len(cols)} THEN 'field_count'
+            WHEN NOT ({conv}) THEN 'conversion'
+            WHEN {long} THEN 'too_long' END AS reason
+FROM (SELECT file, line_no, line,
+             string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1)
+                               ELSE line END, ',') AS f
+      FROM extract_lines
+      WHERE line_no > 1 AND regexp_extract(file, '(?:^|/)(cust_info|prd_info|sales_details|CUST_AZ12|LOC_A101|PX_CAT_G1V2)/', 1) = '{folder}') t"""
+
+
+DELIVERY_REJECTS_SQL = "\nUNION ALL\n".join(_rejects(f) for f in DELIVERY_COLUMNS)
+
+BRONZE_QUARANTINE_REPORT_SQL = f"""
+SELECT file, line_no, line, reason FROM ({DELIVERY_REJECTS_SQL}) r WHERE reason IS NOT NULL
+"""
+
+LOAD_BRONZE_SQL = f"""
+WITH r AS ({DELIVERY_REJECTS_SQL}),
+per_file AS (SELECT table_name, file, count(*) FILTER (WHERE reason IS NULL) AS ok,
+                    count(*) FILTER (WHERE reason IS NOT NULL) AS bad FROM r GROUP BY 1, 2),
+t AS (SELECT table_name, sum(ok) AS ok, sum(bad) AS bad, max(bad) > 10 AS failed
+      FROM per_file GROUP BY 1),
+names AS (SELECT unnest([{", ".join(repr(t) for t, _ in DELIVERY_COLUMNS.values())}]) AS table_name)
+SELECT n.table_name,
+       CAST(CASE WHEN coalesce(t.failed, FALSE) THEN 0 ELSE coalesce(t.ok, 0) END AS BIGINT) AS rows_loaded,
+       CAST(coalesce(t.bad, 0) AS BIGINT) AS rows_rejected,
+       CASE WHEN coalesce(t.failed, FALSE) THEN 'failed' ELSE 'ok' END AS status
+FROM names n LEFT JOIN t USING (table_name)
+"""
+
+ORACLE_SQL["bronze_quarantine_report"] = BRONZE_QUARANTINE_REPORT_SQL
+ORACLE_SQL["load_bronze"] = LOAD_BRONZE_SQL
