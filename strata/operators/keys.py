@@ -1,34 +1,27 @@
-"""Gap-free surrogate keys in a global order without a single-task sort.
+"""Gap-free numbers and exact ranks in a global order without a single-task sort.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned on the ordering columns (plus a row
 hash, so even one dominant key value splits across ranges), sorted within
 each range and pinned with a reliable checkpoint. Each range is then counted
-(one small aggregate, one row per range), the running offsets are broadcast
-back, and every row's key is its range's offset plus its position inside the
-range. One shuffle in total; all work stays distributed. An input that turns
-out to hold at most ``joins.SMALL_INPUT_ROWS`` rows is numbered by one sort
-instead, which is cheaper and still bounded.
+(one small aggregate, one row per range), and every row's number is its
+range's offset plus its position inside the range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators import joins
 from strata.operators.joins import broadcast_if_bounded
 from strata.sources.store import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _small(df: DataFrame) -> bool:
-    return joins.at_most_rows(df, joins.SMALL_INPUT_ROWS)
-
-
 def _order_col(c: str | Column) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
@@ -38,50 +31,18 @@ def assign_surrogate_key(
 ) -> DataFrame:
     """Add ``name`` numbering the rows 1..N without gaps in ``order_by`` order.
 
-    Rows equal in every ordering column receive consecutive keys in an
-    unspecified order. Inputs proven small (``joins.SMALL_INPUT_ROWS``)
-    are numbered by one deterministic sort; larger ones use the distributed
-    range scheme and are checkpointed, so repeated reads see the same keys.
-    Passing ``partitions`` forces the distributed scheme.
+    Rows equal in every ordering column are ordered by a hash of all their
+    columns, so the numbers do not depend on the order in which rows arrive.
+    The result is checkpointed: repeated reads see the same keys.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).alias("__h")
-    order = [_order_col(c) for c in order_by] + [F.col("__h")]
-    # The input is written once to the checkpoint folder: counting it, range
-    # sampling and the numbering then read those files instead of re-running
-    # its plan, and a lost executor cannot change what they see.
-    src = df.withColumn("__h", row_hash).checkpoint(eager=True)
-    if partitions is None and src.count() <= joins.SMALL_INPUT_ROWS:
-        # Proven small: one sort in one task. The order is total (ties fall
-        # back to the row hash, then every column), so every evaluation gives
-        # each row the same key.
-        total = order + [F.col(c).asc_nulls_first() for c in df.columns]
-        return src.select(F.row_number().over(Window.orderBy(*total)).cast("bigint").alias(name),
-                          *df.columns)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (src.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .drop("__h").checkpoint(eager=True))
-    numbered = ranged.select(
-        "*",
-        F.spark_partition_id().alias("__pid"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS)).alias("__pos"),
-    )
-    counts = sorted(
-        (r["__pid"], r["count"])
-        for r in ranged.groupBy(F.spark_partition_id().alias("__pid")).count().collect()
-    )
-    offsets, running = [], 0
-    for pid, cnt in counts:
-        offsets.append((pid, running))
-        running += cnt
-    if not offsets:
-        return df.select(F.lit(None).cast("bigint").alias(name), *df.columns).filter(F.lit(False))
-    off_df = spark.createDataFrame(offsets, "__pid int, __off bigint")
-    out = numbered.join(F.broadcast(off_df), "__pid")
-    return out.select(
-        (F.col("__off") + F.col("__pos") + 1).alias(name), *df.columns
-    )
+    order = [_order_col(c) for c in order_by] + [F.xxhash64(*df.columns)]
+    ranged = _ranged(df, order, partitions)
+    place = (F.monotonically_increasing_id()
+             - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS))
+    numbered = ranged.withColumn("__pid", F.spark_partition_id()).withColumn("__pos", place)
+    offsets = _offsets(numbered.groupBy("__pid").agg(F.count("*").alias("rows")))
+    return (numbered.join(F.broadcast(offsets), "__pid")
+            .select((F.col("__off") + F.col("__pos") + 1).alias(name), *df.columns))
 
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
@@ -91,6 +52,14 @@ def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataF
     return df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
 
 
+def _offsets(totals: DataFrame) -> DataFrame:
+    """(__pid, __off): what the ranges before each range hold; one row per range."""
+    rows = sorted(tuple(r) for r in totals.collect())
+    before = accumulate((n for _, n in rows), initial=0)
+    return totals.sparkSession.createDataFrame(
+        [(pid, off) for (pid, _), off in zip(rows, before, strict=False)], "__pid int, __off bigint")
+
+
 def rows_below(
     df: DataFrame, value: str, out: str, descending: bool = False, partitions: int | None = None
 ) -> DataFrame:
@@ -103,25 +72,11 @@ def rows_below(
     per-range totals give each range's offset, and a running sum inside each
     range finishes the count. The histogram is joined back on the value.
     """
-    spark = df.sparkSession
     v = F.col(value)
     hist = df.filter(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     order = [v.desc() if descending else v.asc()]
-    if partitions is None and _small(hist):
-        # Proven small histogram: one running sum over it in one task.
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        below = hist.select(v, F.coalesce(F.sum("__n").over(w), F.lit(0)).cast("bigint").alias(out))
-        return df.join(F.broadcast(below), value, "left")
     ranged = _ranged(hist, order, partitions).withColumn("__pid", F.spark_partition_id())
-    totals = sorted((r["__pid"], r["t"]) for r in
-                    ranged.groupBy("__pid").agg(F.sum("__n").alias("t")).collect())
-    offsets, running = [], 0
-    for pid, t in totals:
-        offsets.append((pid, running))
-        running += t
-    if not offsets:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
-    off_df = spark.createDataFrame(offsets, "__pid int, __off bigint")
+    off_df = _offsets(ranged.groupBy("__pid").agg(F.sum("__n").alias("rows")))
     w = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     below = (ranged.join(F.broadcast(off_df), "__pid")
              .select(v, (F.col("__off") + F.coalesce(F.sum("__n").over(w), F.lit(0)))
