@@ -10,6 +10,7 @@ gathered; only each task's last sequences are left partly filled.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -24,34 +25,64 @@ from pyspark.sql import functions as F
 from strata.sources.store import ensure_checkpoint_dir
 
 #: Words whose ids a worker remembers; the store is emptied when full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
+#: Texts whose new words go to the tokenizer together.
+TEXTS_AT_ONCE = 256
 #: Pieces dealt to one task.
 PIECES_PER_TASK = 50_000
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
 _PIECE = "struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>"
 
 
 class WordIds(dict):
     """Little-endian 32-bit ids of words, each worked out once by the tokenizer.
 
-    White space always ends a token, so a text's ids are those of its words.
+    White space always ends a token, so a text's ids are those of its words. In
+    a plain word (Latin letters, then points), the letters' ids and the points'
+    are the same wherever they stand, so each is remembered alone; the
+    tokenizer gets many at a time, already in its normal form, and marks the
+    last id of each.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-
-    def of(self, text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = list({w for w in words if w not in self})
-        if new:
-            if len(self) + len(new) > REMEMBERED_WORDS:
-                self.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False),
-                                   strict=True):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        from tokenizers.normalizers import Sequence
+        from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
+        from tokenizers.pre_tokenizers import Sequence as Steps
+
+        self.whole, self.parts = Tokenizer.from_file(path), {"": b""}
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = Sequence([])
+        self.plain.pre_tokenizer = Steps([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.whole.get_vocab()
+        self.last = np.zeros(1 + max(vocabulary.values()), bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def of(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        self._learn(set().union(*split).difference(self))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.parts) > 2 * REMEMBERED_WORDS:
+            self.parts = {"": b""}
+        known, found, new = self.parts, [], set()
+        for word in words:
+            if match := _PLAIN(word):
+                letters, points = match[1].lower(), match[2]
+                found.append((word, letters, points))
+                new.update(part for part in (letters, points) if part not in known)
+            else:
+                self[word] = np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = np.array(self.plain.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+        data = ids.tobytes()
+        known.update((part, data[start:end]) for part, start, end in zip(new, [0, *ends], ends, strict=False))
+        for word, letters, points in found:
+            self[word] = known[letters] + known[points]
 
 
 @cache
@@ -69,13 +100,13 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int, end_id: int)
     @F.pandas_udf(f"array<{_PIECE}>")
     def of(texts: pd.Series) -> pd.Series:
         words, end = _word_ids(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        out = []
-        for text in texts:
-            ids = words.of(text or "") + end
-            step = 4 * capacity
-            out.append([{"piece": i, "start": at // 4, "length": len(ids[at:at + step]) // 4,
-                         "ids_crc32": crc32(ids[at:at + step])}
-                        for i, at in enumerate(range(0, len(ids), step))])
+        out, step = [], 4 * capacity
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            for ids in words.of([t or "" for t in texts.iloc[first:first + TEXTS_AT_ONCE]]):
+                ids += end
+                out.append([{"piece": i, "start": at // 4, "length": len(ids[at:at + step]) // 4,
+                             "ids_crc32": crc32(ids[at:at + step])}
+                            for i, at in enumerate(range(0, len(ids), step))])
         return pd.Series(out)
     return of(text)
 

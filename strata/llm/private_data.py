@@ -13,7 +13,7 @@ trees are applied as an expression.
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -36,6 +36,11 @@ _LOOSE = {
     "phone": r"(?<![A-Za-z0-9])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){7,18}+(?![A-Za-z0-9])",
     "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{20,}+",
 }
+#: What a text must hold for a format to be worth looking for: a plain string, or else a pattern.
+_HINTS = {
+    _STRICT["email"]: "@", _STRICT["phone"]: "+", _LOOSE["email"]: ("dot", "DOT"),
+    _STRICT["ip"]: r"[0-9]\.[0-9]++\.", _STRICT["card"]: r"[0-9](?:[\x20-]?[0-9]){15}",
+}
 _CONTEXT = 24  # characters before a span
 _WORDS_BEFORE = (r"phone|tel\b|telefon|call|fax|mobile|\bcell", r"card|visa|master|credit|payment|pay with",
                  r"key|token|secret|passw|auth|bearer", r"order|invoice|isbn|version|page|total|commit|number|\bid\b")
@@ -62,7 +67,10 @@ PRECISION = 0.98
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as array<struct<start,end,found>>, in code points."""
+    """Leftmost non-overlapping matches as array<struct<start,end,found>>, in code points.
+
+    Of a strict format, matches that its own rule rejects may be missing.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     before = F.transform(F.split(text, pattern, -1), F.length)
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans"))
@@ -74,7 +82,10 @@ def _matches(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
 
     pairs = F.filter(F.arrays_zip(before.alias("before"), found.alias("found")), lambda p: p["found"].isNotNull())
-    return F.aggregate(pairs, empty, place, lambda done: done["spans"])
+    spans = F.aggregate(pairs, empty, place, lambda done: done["spans"])
+    hint = _HINTS.get(pattern, pattern)
+    likely = text.rlike(hint) if isinstance(hint, str) and len(hint) > 1 else reduce(or_, map(text.contains, hint))
+    return F.when(likely, spans).otherwise(empty["spans"])
 
 
 def _digits(found: Column) -> Column:
