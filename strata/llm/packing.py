@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from strata.sources.store import ensure_checkpoint_dir
 
-#: Words whose ids a worker remembers; the store is emptied when full.
-REMEMBERED_WORDS = 600_000
+#: Words whose ids a worker remembers, and a quarter of their parts; a store is emptied when full.
+REMEMBERED_WORDS = 150_000
 #: Texts whose new words go to the tokenizer together.
 TEXTS_AT_ONCE = 256
 #: Pieces dealt to one task.
@@ -67,7 +67,7 @@ class WordIds(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.parts) > 2 * REMEMBERED_WORDS:
+        if len(self.parts) > 4 * REMEMBERED_WORDS:
             self.parts = {"": b""}
         known, found, new = self.parts, [], set()
         for word in words:
