@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.texts import text_udf
+
 #: Benchmark characters that one task holds at a time; a larger benchmark is searched in blocks.
 BLOCK_CHARACTERS = 20_000_000
 _WORDS_HELD = 400_000
@@ -140,7 +142,7 @@ def benchmark_blocks(
 
 def leaked_items(text: Column, block: Benchmark) -> Column:
     """Items of ``block`` found in each whole text; an empty array for a NULL or short one."""
-    @F.pandas_udf(_MATCH)
+    @text_udf(_MATCH)
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([block.matches(text) for text in batch], dtype=object)

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.texts import text_udf
+
 #: Returned for texts in which no language can be seen.
 UNDETERMINED = "und"
 #: Symbols parsed in one piece; a phrase does not reach beyond its piece.
@@ -181,7 +183,7 @@ def language_column(text: Column, samples: dict[str, str]) -> Column:
     """
     learned = tuple(sorted(samples.items()))
 
-    @F.pandas_udf("struct<lang_pred:string,score:double>")
+    @text_udf("struct<lang_pred:string,score:double>")
     def of(texts: pd.Series) -> pd.DataFrame:
         langs, scores = [], []
         for at in range(0, len(texts), 500):

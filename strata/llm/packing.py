@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.texts import text_udf
 from strata.sources.store import ensure_checkpoint_dir
 
 #: Words whose ids a worker remembers, and a quarter of their parts; a store is emptied when full.
@@ -97,7 +98,7 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int, end_id: int)
     A NULL text is an empty one, whose only id is ``end_id``. The tokenizer's
     file must exist under ``tokenizer_path`` on every worker.
     """
-    @F.pandas_udf(f"array<{_PIECE}>")
+    @text_udf(f"array<{_PIECE}>")
     def of(texts: pd.Series) -> pd.Series:
         words, end = _word_ids(tokenizer_path), np.array([end_id], "<u4").tobytes()
         out, step = [], 4 * capacity

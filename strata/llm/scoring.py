@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from strata.llm.texts import hand_over_few, text_udf
 from strata.sources.store import ensure_checkpoint_dir
 
 #: Three-byte contexts with nodes of their own, the most frequent; others stop at two bytes.
@@ -34,7 +35,7 @@ DEEPEST_CONTEXTS = 1 << 16
 COMMON_WORDS = 1 << 18
 #: Words whose keys a task remembers or counts before it hands them on.
 _WORDS_HELD = 400_000
-_BYTES_AT_ONCE = 1 << 23
+_BYTES_AT_ONCE = 1 << 22
 _END = b"\n"  # never a word
 _START = b"\0\0\0"
 _WORD, _BYTES = 0, 1
@@ -231,6 +232,7 @@ class CorpusModel:
 def train(docs: DataFrame, text_col: str = "text") -> CorpusModel:
     """Learn from the whole text of every row; NULL texts are empty ones."""
     ensure_checkpoint_dir(docs.sparkSession)
+    hand_over_few(docs.sparkSession)
     counts = (docs.select(F.col(text_col).cast("string")).mapInArrow(_count, "kind tinyint, key bigint, n bigint")
               .groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint())
     words = counts.filter(F.col("kind") == _WORD).select("key", "n")
@@ -280,7 +282,7 @@ def score(docs: DataFrame, model: CorpusModel, text_col: str = "text") -> DataFr
     total = np.log10(model.tokens + 0.5 * (model.distinct + 1))
     logs = np.log10(counts + 0.5) - total
 
-    @F.pandas_udf("struct<tokens:bigint,known:bigint,words:double,tree:double,bytes:bigint,rare:array<bigint>>")
+    @text_udf("struct<tokens:bigint,known:bigint,words:double,tree:double,bytes:bigint,rare:array<bigint>>")
     def local(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         rows, places = tree.row_of_context(), _WordPlaces(common)
         for batch in batches:
@@ -293,7 +295,7 @@ def score(docs: DataFrame, model: CorpusModel, text_col: str = "text") -> DataFr
                 out.append((found.size, known.size, logs[known].sum(), len(data) + 1, found[rare]))
                 texts.append(data)
                 held += len(data)
-                if held > _BYTES_AT_ONCE // 4:
+                if held > _BYTES_AT_ONCE // 8:
                     tree_scores.append(tree.log10(texts, rows))
                     texts, held = [], 0
             if texts:

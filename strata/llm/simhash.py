@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from strata.llm.components import connected_components
+from strata.llm.texts import text_udf
 from strata.sources.store import ensure_checkpoint_dir
 
 #: Seeded reference fingerprints of the distance table.
@@ -58,7 +59,7 @@ def fingerprint(text: str | None, words: int) -> int:
 
 def fingerprint_column(text: Column, words: int = 4) -> Column:
     """``fingerprint`` of a text column, computed in Arrow batches."""
-    @F.pandas_udf("bigint")
+    @text_udf("bigint")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
     return of(text)
