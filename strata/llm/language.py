@@ -169,7 +169,7 @@ def labelled_samples(
     return {lang: "\n".join(texts)[:letters] for lang, texts in samples.items()}
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _fitted(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
     return LanguageModel.fit(dict(samples))
 

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from strata.llm.texts import text_udf
 from strata.sources.store import ensure_checkpoint_dir
 
-#: Words whose ids a worker remembers, and a quarter of their parts; a store is emptied when full.
+#: Words whose ids a worker remembers, and a third of their parts; a store is emptied when full.
 REMEMBERED_WORDS = 150_000
 #: Texts whose new words go to the tokenizer together.
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 128
 #: Pieces dealt to one task.
 PIECES_PER_TASK = 50_000
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
@@ -51,11 +51,10 @@ class WordIds(dict):
         from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
         from tokenizers.pre_tokenizers import Sequence as Steps
 
-        self.whole, self.parts = Tokenizer.from_file(path), {"": b""}
-        self.plain = Tokenizer.from_file(path)
-        self.plain.normalizer = Sequence([])
-        self.plain.pre_tokenizer = Steps([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
-        vocabulary = self.whole.get_vocab()
+        self.tokenizer, self.parts = Tokenizer.from_file(path), {"": b""}
+        self.whole = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.plain = Sequence([]), Steps([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(1 + max(vocabulary.values()), bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
@@ -68,23 +67,29 @@ class WordIds(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.parts) > 4 * REMEMBERED_WORDS:
+        if len(self.parts) > 3 * REMEMBERED_WORDS:
             self.parts = {"": b""}
-        known, found, new = self.parts, [], set()
+        known, found, others, new = self.parts, [], [], set()
         for word in words:
             if match := _PLAIN(word):
                 letters, points = match[1].lower(), match[2]
                 found.append((word, letters, points))
                 new.update(part for part in (letters, points) if part not in known)
             else:
-                self[word] = np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        ids = np.array(self.plain.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+                others.append(word)
+        self.update(zip(others, (ids.tobytes() for ids in self._encode(others, self.whole)), strict=True))
+        ids = self._encode([" ".join(new)], self.plain)[0]
         ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
         data = ids.tobytes()
         known.update((part, data[start:end]) for part, start, end in zip(new, [0, *ends], ends, strict=False))
         for word, letters, points in found:
             self[word] = known[letters] + known[points]
 
+    def _encode(self, texts: list[str], steps: tuple) -> list[np.ndarray]:
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = steps
+        return [np.array(found.ids, "<u4")
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
 @cache
 def _word_ids(path: str) -> WordIds:
