@@ -15,33 +15,27 @@ from strata.plans.silver import SILVER_BUILDERS
 
 RAW_TABLES = list(SILVER_BUILDERS)
 
-#: Fact-sized tables: spread over all cores when the files give fewer splits.
-FACT_TABLES = {"crm_sales_details"}
-
+def raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
 
-    A fact table stored as one file with one row group is read by a single
-    task, and a following broadcast join or projection would stay on that
-    task. On large inputs the scan already has more splits than cores and
-    this is a no-op.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def cleaned(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return SILVER_BUILDERS[name](raw_table(spark, tables_dir, name), REPORT_DATE)
 
 
-def raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in FACT_TABLES else df
+class CleanedTables(dict):
+    """The cleaned tables by raw name, each built when it is first asked for."""
 
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.source = spark, tables_dir
 
-def cleaned(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return SILVER_BUILDERS[name](raw_table(spark, tables_dir, name), REPORT_DATE)
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = cleaned(*self.source, name)
+        return self[name]
 
 
-def cleaned_all(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {name: cleaned(spark, tables_dir, name) for name in RAW_TABLES}
+def cleaned_all(spark: SparkSession, tables_dir: str) -> CleanedTables:
+    return CleanedTables(spark, tables_dir)
 
 
 def star_schema(spark: SparkSession, tables_dir: str) -> gold.StarSchema:
@@ -176,7 +170,8 @@ def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strata.plans import checks
 
     raw = {n: raw_table(spark, tables_dir, n) for n in RAW_TABLES}
-    return checks.quality_suite(raw, cleaned_all(spark, tables_dir), REPORT_DATE)
+    report = checks.quality_suite(raw, cleaned_all(spark, tables_dir), REPORT_DATE)
+    return checks.record_quality_report(report, _store(spark, "quality"))
 
 
 # -- reports -----------------------------------------------------------------
@@ -351,7 +346,7 @@ def sales_forecast_by_category(spark: SparkSession, tables_dir: str) -> DataFram
 
     s = cleaned_all(spark, tables_dir)
     dp = gold.dim_product(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    return insights.sales_forecast_by_category(s["crm_sales_details"], dp)
+    return insights.sales_forecast_by_category(s["crm_sales_details"], dp, as_of=REPORT_DATE)
 
 
 # -- loads, merges, exports and published views --------------------------------
@@ -422,14 +417,23 @@ def export_fact_sales_by_year(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # -- streams -------------------------------------------------------------------
 
+def _sales_files(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]:
+    """Folder and file name filter that give a stream every row of the raw sales table."""
+    from strata.sources.store import is_folder
+
+    table = f"{tables_dir.rstrip('/')}/crm_sales_details.parquet"
+    return (table, None) if is_folder(spark, table) else (tables_dir, "crm_sales_details.parquet")
+
+
 def stream_sales_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the cleaning stream over the raw sales table until it is caught up."""
     from strata.sources.store import shared_work_dir
     from strata.streaming.sales import clean_sales_stream
 
     work = shared_work_dir(spark, "stream-sales-silver")
-    q = clean_sales_stream(spark, tables_dir, f"{work}/silver_sales", f"{work}/checkpoint",
-                           REPORT_DATE, file_glob="crm_sales_details.parquet")
+    folder, names = _sales_files(spark, tables_dir)
+    q = clean_sales_stream(spark, folder, f"{work}/silver_sales", f"{work}/checkpoint",
+                           REPORT_DATE, file_glob=names)
     q.awaitTermination()
     return spark.read.parquet(f"{work}/silver_sales")
 
@@ -440,8 +444,9 @@ def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strata.streaming.sales import daily_revenue_stream, latest_snapshot
 
     work = shared_work_dir(spark, "stream-daily-revenue")
-    q = daily_revenue_stream(spark, tables_dir, f"{work}/daily_revenue", f"{work}/checkpoint",
-                             REPORT_DATE, file_glob="crm_sales_details.parquet")
+    folder, names = _sales_files(spark, tables_dir)
+    q = daily_revenue_stream(spark, folder, f"{work}/daily_revenue", f"{work}/checkpoint",
+                             REPORT_DATE, file_glob=names)
     q.awaitTermination()
     return latest_snapshot(spark, f"{work}/daily_revenue")
 

@@ -74,6 +74,10 @@ def attach_valid_version(
     return f.join(v, cond, "left").drop("__fk", "__fd", "__vk", "__vs", "__ve")
 
 
+#: Rows that one task takes to find neighbours.
+BLOCK_ROWS = 100_000
+
+
 def with_neighbors(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: Sequence[str],
     previous: bool = True, following: bool = True,
@@ -82,45 +86,25 @@ def with_neighbors(
     after each row within its key, in ``order`` (NULL at the ends), plus
     ``__pos``, the row's gap-free position in (key, order) order.
 
-    Inputs proven small use plain windows. Otherwise no window partitioned by
-    key is used, so a key holding a third of all rows is not one task: rows
-    are numbered gap-free in (key, order) order
-    (distributed range numbering), and each neighbour is fetched by joining on
-    the unique position plus or minus one, which hashes evenly. Keys compare
-    NULL-safely, so rows without a key form one group, as in a window.
+    No window is partitioned by key, so a key holding a third of all rows is
+    not one task: rows are numbered gap-free in (key, order) order, equals by a
+    hash of all columns, and cut into blocks of ``BLOCK_ROWS``. Each block also
+    gets the row before and the row after it, and a window over it sees every
+    neighbour. Keys compare NULL-safely, so rows without a key form one group.
     """
-    from strata.operators import joins
     from strata.operators.keys import assign_surrogate_key
 
-    key_order = [F.col(k).asc_nulls_first() for k in keys]
-    if joins.at_most_rows(df, joins.SMALL_INPUT_ROWS):
-        # Proven small: plain windows; even one key holding every row is a
-        # bounded task.
-        w = Window.partitionBy(*keys).orderBy(*order)
-        extra = [F.row_number().over(Window.orderBy(*key_order, *order)).cast("bigint").alias("__pos")]
-        if previous:
-            extra += [F.lag(c).over(w).alias(f"prev_{c}") for c in cols]
-        if following:
-            extra += [F.lead(c).over(w).alias(f"next_{c}") for c in cols]
-        return df.select("*", *extra)
-    numbered = assign_surrogate_key(df, "__pos", [*key_order, *order])
-    out = numbered
-    for step, prefix, wanted in ((1, "prev_", previous), (-1, "next_", following)):
-        if not wanted:
-            continue
-        base = list(out.columns)
-        side = numbered.select(
-            (F.col("__pos") + step).alias("__npos"),
-            *[F.col(k).alias(f"__nb_{k}") for k in keys],
-            *[F.col(c).alias(f"__nv_{c}") for c in cols])
-        joined = out.join(side, out["__pos"] == side["__npos"], "left")
-        same = None
-        for k in keys:
-            eq = F.col(k).eqNullSafe(F.col(f"__nb_{k}"))
-            same = eq if same is None else same & eq
-        out = joined.select(*base, *[F.when(same, F.col(f"__nv_{c}")).alias(f"{prefix}{c}")
-                                     for c in cols])
-    return out
+    numbered = assign_surrogate_key(df, "__pos", [*[F.col(k).asc_nulls_first() for k in keys], *order])
+    blocks = [F.expr(f"(__pos - {1 + step}) div {BLOCK_ROWS}") for step in (1, 0, -1)]
+    shared = numbered.withColumn("__home", blocks[1]).withColumn("__block", F.explode(F.array_distinct(F.array(*blocks))))
+    w = Window.partitionBy("__block").orderBy("__pos")
+    key = F.struct(*keys)
+    extra = []
+    for prefix, wanted, at in (("prev_", previous, F.lag), ("next_", following, F.lead)):
+        if wanted:
+            same = at(key).over(w).eqNullSafe(key)
+            extra += [F.when(same, at(c).over(w)).alias(f"{prefix}{c}") for c in cols]
+    return (shared.select("*", *extra).filter(F.col("__home") == F.col("__block")).drop("__home", "__block"))
 
 
 def rows_before_within_key(df: DataFrame, keys: Sequence[str], value: str, out: str,

@@ -20,11 +20,6 @@ from strata.functions.text import folded_key
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-#: Inputs proven to hold at most this many rows may be processed in one task
-#: (one sort, one window partition) instead of a distributed scheme.
-SMALL_INPUT_ROWS = 500_000
-
-
 def at_most_rows(df: DataFrame, rows: int) -> bool:
     """True if ``df`` has at most ``rows`` rows.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata import REPORT_DATE
 from strata.operators import quality as q
+from strata.sources.store import TableStore, new_run_id
 
 BIRTHDATE_MIN = date(1924, 1, 1)
 SALES_DATES = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
@@ -166,3 +167,12 @@ def quality_suite(raw: dict[str, DataFrame], silver: dict[str, DataFrame],
         F.col("result_rows").cast("bigint").alias("result_rows"),
         F.when(F.col("kind") == "violation", F.col("result_rows") == 0).alias("passed"),
     )
+
+
+def record_quality_report(report: DataFrame, store: TableStore) -> DataFrame:
+    """Append ``report`` with its run time to the store's quality reports and return it as stored."""
+    run_id = new_run_id()
+    path = f"{store.root}/quality/reports"
+    (report.withColumn("run_id", F.lit(run_id)).withColumn("run_at", F.current_timestamp())
+     .write.mode("append").parquet(path))
+    return store.spark.read.parquet(path).filter(F.col("run_id") == run_id).select(*report.columns)

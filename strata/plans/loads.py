@@ -11,6 +11,8 @@ row per table and per run, with its duration.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,9 @@ from strata.sources.delivery import (
     MAX_REJECTS_PER_FILE, RAW_SCHEMAS, accepted_rows, delivery_lines_for, empty_raw_table,
     parse_lines, rejected_lines,
 )
-from strata.sources.store import TableStore, audit_row, new_run_id
+from strata.sources.store import (
+    TableStore, audit_row, list_subdirs, move, new_run_id, path_exists,
+)
 
 GOLD_TABLES = ["dim_customer", "dim_product", "fact_sales"]
 
@@ -33,6 +37,17 @@ def _rows_df(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     return spark.createDataFrame(rows, ddl)
 
 
+@contextmanager
+def recorded(store: TableStore, run_id: str, layer: str, table: str = "*") -> Iterator[None]:
+    """Leave a ``failed`` audit row for any error inside, then raise it."""
+    started = time.time()
+    try:
+        yield
+    except Exception as exc:
+        store.append_audit([audit_row(run_id, layer, table, None, "failed", started, error=repr(exc)[:1000])])
+        raise
+
+
 def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore,
                 run_id: str | None = None, max_rejects: int = MAX_REJECTS_PER_FILE) -> DataFrame:
     """Load a delivery's lines into the six raw tables.
@@ -44,6 +59,12 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore,
     rows_rejected, status.
     """
     run_id = run_id or new_run_id()
+    with recorded(store, run_id, "bronze"):
+        return _load_bronze(spark, lines, store, run_id, max_rejects)
+
+
+def _load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore, run_id: str,
+                 max_rejects: int) -> DataFrame:
     run_started = time.time()
     parsed = {t: parse_lines(delivery_lines_for(lines, t), t) for t in RAW_SCHEMAS}
     rejects = None
@@ -117,41 +138,54 @@ def load_silver(spark: SparkSession, raw: dict[str, DataFrame], store: TableStor
 
 
 def refresh_gold(spark: SparkSession, store: TableStore, run_id: str | None = None) -> list[tuple]:
-    """Materialise both dimensions and the fact from the committed cleaned
-    tables of one run, then point the published names at them."""
+    """Write both dimensions and the fact from the committed cleaned tables,
+    then move the three published names to them together. If any write fails,
+    the names keep the previous run."""
     run_id = run_id or new_run_id()
     silver = {t: store.read("silver", t) for t in SILVER_BUILDERS}
-    star = gold.build_star(silver)
-    audits, result = [], []
-    for name, df in (("dim_customer", star.dim_customer), ("dim_product", star.dim_product)):
+    builds = {
+        "dim_customer": lambda _: gold.dim_customer(
+            silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+        "dim_product": lambda _: gold.dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
+        # The fact reads the dimensions just written, so its keys are theirs.
+        "fact_sales": lambda done: gold.fact_sales(gold.sales_star(
+            silver["crm_sales_details"], done["dim_customer"], done["dim_product"])),
+    }
+    audits, result, done = [], [], {}
+    for name in GOLD_TABLES:
         started = time.time()
-        _, rows = store.write("gold", name, df, run_id)
+        with recorded(store, run_id, "gold", name):
+            path, rows = store.write("gold", name, builds[name](done), run_id, publish=False)
+        done[name] = spark.read.parquet(path)
         audits.append(audit_row(run_id, "gold", name, rows, "ok", started))
         result.append(("gold", name, rows))
-    # The fact reads the dimensions just committed, so its keys are theirs.
-    started = time.time()
-    fact = gold.fact_sales(gold.sales_star(
-        silver["crm_sales_details"], store.read("gold", "dim_customer"), store.read("gold", "dim_product")))
-    _, rows = store.write("gold", "fact_sales", fact, run_id)
-    audits.append(audit_row(run_id, "gold", "fact_sales", rows, "ok", started))
-    result.append(("gold", "fact_sales", rows))
     store.append_audit(audits)
     publish_gold_views(spark, store)
     return result
 
 
+def _complete_gold_run(spark: SparkSession, store: TableStore) -> str:
+    """The newest version that all three star-schema tables have."""
+    versions = set.intersection(*[
+        {v for v in list_subdirs(spark, store.location("gold", name))
+         if path_exists(spark, f"{store.location('gold', name)}/{v}/_SUCCESS")} for name in GOLD_TABLES])
+    if not versions:
+        raise FileNotFoundError(f"no complete star schema under {store.root}")
+    return max(versions)
+
+
 def publish_gold_views(spark: SparkSession, store: TableStore) -> DataFrame:
     """Expose ``dim_customer``, ``dim_product`` and ``fact_sales`` by name.
 
-    The names are views defined by SQL text over the catalog tables
-    ``gold.<name>``; every load moves those tables to the newest committed
-    version, so reading a name always returns the latest rows. Returns each
-    name with the row count a full read gives now (lazily).
+    The names are views over the catalog tables ``gold.<name>``, which this
+    points at the newest run of ``store`` that wrote all three; every load and
+    merge does so again. Returns each name with the row count a full read gives
+    now (lazily).
     """
+    version = _complete_gold_run(spark, store)
     parts = []
     for name in GOLD_TABLES:
-        if not spark.catalog.tableExists(f"gold.{name}"):
-            store.publish("gold", name, store.current_path("gold", name))
+        store.publish("gold", name, f"{store.location('gold', name)}/{version}")
         spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT * FROM `gold`.`{name}`")
         parts.append(spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("view_name"), "rows"))
@@ -176,7 +210,8 @@ def refresh_warehouse(spark: SparkSession, lines: DataFrame, store: TableStore,
     golds = refresh_gold(spark, store, run_id)
     rows = ([("bronze", r["table_name"], r["rows_loaded"]) for r in bronze]
             + [("silver", r["table_name"], r["rows_written"]) for r in silver] + golds)
-    store.append_audit([audit_row(run_id, "warehouse", "*", sum(r[2] for r in rows), "ok", started)])
+    status = "failed" if any(r["status"] == "failed" for r in bronze) else "ok"
+    store.append_audit([audit_row(run_id, "warehouse", "*", sum(r[2] for r in rows), status, started)])
     return _rows_df(spark, rows, "layer string, table_name string, rows bigint")
 
 
@@ -189,7 +224,9 @@ def merge_customer_delivery(spark: SparkSession, existing_raw: DataFrame, lines:
     cleaned accepted delivery rows are combined and the newest record per
     customer id kept, then written as the table's next version. Keeping the
     newest row is idempotent, so merging the same delivery again changes
-    nothing.
+    nothing. If any customer file has more than ``max_rejects`` rejected lines,
+    the delivery is refused as in ``load_bronze``: the table stays as it is and
+    the audit says ``failed``. The star schema follows where it exists.
     """
     started = time.time()
     if store.current_path("silver", "crm_cust_info") is None:
@@ -197,38 +234,40 @@ def merge_customer_delivery(spark: SparkSession, existing_raw: DataFrame, lines:
     run_id = new_run_id()
     current = store.read("silver", "crm_cust_info")
     parsed = parse_lines(delivery_lines_for(lines, "crm_cust_info"), "crm_cust_info")
-    failed = (parsed.filter(F.col("reason").isNotNull()).groupBy("file").count()
-              .filter(F.col("count") > max_rejects))
-    delivered = silver_customers(accepted_rows(parsed, "crm_cust_info", failed), as_of)
-    merged = keep_latest(current.unionByName(delivered), ["cst_id"], "cst_create_date")
-    _, rows = store.write("silver", "crm_cust_info", merged, run_id)
-    store.append_audit([audit_row(run_id, "silver", "crm_cust_info", rows, "ok", started)])
+    # One row per file with rejects.
+    rejects = {r["file"]: r["count"] for r in
+               parsed.filter(F.col("reason").isNotNull()).groupBy("file").count().collect()}
+    rejected, over = sum(rejects.values()), sorted(f for f, n in rejects.items() if n > max_rejects)
+    if over:
+        store.append_audit([audit_row(run_id, "silver", "crm_cust_info", 0, "failed", started, rejected,
+                                      f"files over {max_rejects} rejected lines: {over}")])
+        return current
+    with recorded(store, run_id, "silver", "crm_cust_info"):
+        delivered = silver_customers(accepted_rows(parsed, "crm_cust_info"), as_of)
+        merged = keep_latest(current.unionByName(delivered), ["cst_id"], "cst_create_date")
+        _, rows = store.write("silver", "crm_cust_info", merged, run_id)
+    store.append_audit([audit_row(run_id, "silver", "crm_cust_info", rows, "ok", started, rejected)])
+    if all(store.current_path("silver", t) for t in SILVER_BUILDERS):
+        refresh_gold(spark, store, run_id)
     return store.read("silver", "crm_cust_info")
 
 
 def export_by_year(spark: SparkSession, fact: DataFrame, out_root: str,
                    date_col: str = "order_date") -> tuple[str, DataFrame]:
-    """Write ``fact`` as Parquet split into one folder per year of ``date_col``.
+    """Write ``fact`` to ``out_root`` as Parquet, one folder per year of ``date_col``.
 
-    Each export is a new version folder under ``out_root``; readers use
-    ``latest_export`` (the newest with a ``_SUCCESS`` marker), so they never
-    see a half-written export. Returns the version path and the rows per year
-    read back from it.
+    The export is written beside ``out_root`` and takes its place when it is
+    complete; an earlier export moves to ``<out_root>.before-<run>``, so reading
+    the folder gives this export alone. Returns the folder and the rows per
+    year read back from it.
     """
-    path = f"{out_root.rstrip('/')}/v={new_run_id()}"
-    fact.withColumn("order_year", F.year(date_col)).write.partitionBy("order_year").parquet(path)
-    back = spark.read.option("basePath", path).parquet(path)
-    counts = back.groupBy(F.col("order_year").cast("int").alias("order_year")).agg(
+    root, run_id = out_root.rstrip("/"), new_run_id()
+    written = f"{root}.new-{run_id}"
+    (fact.withColumn("order_year", F.year(date_col)).hint("rebalance", "order_year")
+     .write.partitionBy("order_year").parquet(written))
+    if path_exists(spark, root):
+        move(spark, root, f"{root}.before-{run_id}")
+    move(spark, written, root)
+    counts = spark.read.parquet(root).groupBy(F.col("order_year").cast("int").alias("order_year")).agg(
         F.count(F.lit(1)).alias("rows"))
-    return path, counts
-
-
-def latest_export(spark: SparkSession, out_root: str) -> DataFrame:
-    store = TableStore(spark, out_root, register=False)
-    from strata.sources.store import list_subdirs, path_exists
-
-    for name in reversed(list_subdirs(spark, store.root)):
-        p = f"{store.root}/{name}"
-        if name.startswith("v=") and path_exists(spark, f"{p}/_SUCCESS"):
-            return spark.read.option("basePath", p).parquet(p)
-    raise FileNotFoundError(f"no committed export under {out_root}")
+    return root, counts

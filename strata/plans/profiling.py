@@ -31,6 +31,11 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         ])).alias("cell")
         hist = (df.select(cells).select("cell.*")
                 .groupBy("column_name", "is_text", "value").agg(F.count(F.lit(1)).alias("n")))
+        # Every column is listed, even if its table has no row.
+        declared = df.sparkSession.range(1).select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("column_name"), F.lit(is_text).alias("is_text")) for name, is_text in fields
+        ])).alias("c")).select("c.*", F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n"))
+        hist = hist.unionByName(declared)
         v = F.col("value")
         stats = hist.groupBy("column_name", "is_text").agg(
             F.sum("n").alias("rows"),

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from strata import REPORT_DATE
 from strata.functions.text import folded_key
 from strata.operators.history import rows_before_within_key, with_neighbors
-from strata.operators import joins as lookups
-from strata.operators.joins import at_most_rows, broadcast_if_bounded
+from strata.operators.joins import broadcast_if_bounded
 from strata.operators.keys import assign_surrogate_key
 
 PIVOT_YEARS = range(2019, 2025)
@@ -259,14 +258,15 @@ def customers_by_demographics(customers_dim: DataFrame, as_of: datetime = REPORT
 
 
 def products_without_sales(star: DataFrame, products_dim: DataFrame) -> DataFrame:
-    sold = star.select("product_key").filter(F.col("product_key").isNotNull())
+    # Distinct keys first: a product on many lines is one row of the join.
+    sold = star.select("product_key").filter(F.col("product_key").isNotNull()).distinct()
     return products_dim.join(sold, "product_key", "left_anti").select(
         "product_key", "product_number", "category", "start_date")
 
 
 def customers_without_sales(sales: DataFrame, customers_dim: DataFrame) -> DataFrame:
     buyers = sales.select(F.col("sls_cust_id").alias("customer_id")).filter(
-        F.col("customer_id").isNotNull())
+        F.col("customer_id").isNotNull()).distinct()
     return (customers_dim.select("customer_id", "customer_number", "create_date").distinct()
             .join(buyers, "customer_id", "left_anti"))
 
@@ -385,23 +385,12 @@ def gross_margin_by_category(versioned_sales: DataFrame) -> DataFrame:
 def price_change_history(products: DataFrame) -> DataFrame:
     """Cost change between consecutive versions of a product (cat_id, prd_key).
 
-    Inputs proven small use windows per product. Larger ones are skew-free:
-    the previous version comes from ``with_neighbors`` and the version number
+    Skew-free: the previous version comes from ``with_neighbors`` and the version number
     from first positions per product and per start date, both joins on evenly
     spread keys rather than a window per product.
     """
     key = ["cat_id", "prd_key"]
     seq = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
-    if at_most_rows(products, lookups.SMALL_INPUT_ROWS):
-        # Proven small: plain windows per product are bounded tasks.
-        by_start = Window.partitionBy(*key).orderBy(F.col("prd_start_dt").asc_nulls_last())
-        version = F.when(F.col("prd_start_dt").isNull(), 1).otherwise(F.rank().over(by_start))
-        out = products.select(
-            "prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_cost",
-            version.cast("int").alias("version_no"),
-            F.lag("prd_cost").over(Window.partitionBy(*key).orderBy(*seq)).alias("previous_cost"))
-        return out.withColumn("change_pct", _ratio(F.col("prd_cost") - F.col("previous_cost"),
-                                                   F.col("previous_cost")))
     prev = with_neighbors(products, key, seq, ["prd_cost"], following=False).drop("__pos")
     by_start = assign_surrogate_key(prev, "__pos", [
         *[F.col(k).asc_nulls_first() for k in key], F.col("prd_start_dt").asc_nulls_last()])

@@ -70,6 +70,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a folder within one file system."""
+    fs, p = _fs(spark, path)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(to)):
+        raise OSError(f"could not rename {path} to {to}")
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -111,13 +123,14 @@ class TableStore:
             raise FileNotFoundError(f"{layer}.{table} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def write(self, layer: str, table: str, df: DataFrame, run_id: str) -> tuple[str, int]:
-        """Write a new version and publish it; returns (path, rows written)."""
+    def write(self, layer: str, table: str, df: DataFrame, run_id: str,
+              publish: bool = True) -> tuple[str, int]:
+        """Write a new version and, by default, publish it; returns (path, rows written)."""
         path = f"{self.location(layer, table)}/v={run_id}"
         obs = Observation(f"rows_{layer}_{table}_{run_id}".replace("-", "_"))
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         rows = int(obs.get["rows"])
-        if self.register:
+        if self.register and publish:
             self.publish(layer, table, path)
         return path, rows
 

@@ -13,7 +13,9 @@ the ledger, so a batch replayed after a crash never shows twice.
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,11 @@ LEDGER_SCHEMA = ("epoch bigint, attempt string, table_name string, file string,
                  "rows_appended bigint, rows_rejected bigint, status string")
 
 
+def _literal(uri: str) -> str:
+    """The path of a file URI, with characters that a reader would take for a pattern escaped."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(uri))
+
+
 class DeliveryBatchLoader:
     """``foreachBatch`` handler appending one micro-batch of delivery files."""
 
@@ -43,7 +50,7 @@ class DeliveryBatchLoader:
         if not files:
             return
         attempt = f"batch-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
-        lines = read_delivery_lines(spark, files)
+        lines = read_delivery_lines(spark, [_literal(f) for f in files])
         parsed = {t: parse_lines(delivery_lines_for(lines, t), t) for t in RAW_SCHEMAS}
         # Per-file accepted/rejected counts for every table in one job; one
         # row per file, so the collect is bounded by the batch's file count.

@@ -42,6 +42,8 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
 def test_forecast_matches_least_squares(spark):
     # Made-up monthly history: one category with a clean trend and a gap.
     rows = []
+    # ... and one line of a later date, which is no history.
+    rows.append(("SO99", "P1", 1, 20491201, 20491202, 20491203, 5000, 1, 5000))
     for m in range(10):
         if m != 4:
             rows.append((f"SO{m}", "P1", 1, 20230100 + (m + 1) * 100 + 1 if m < 9 else 20231001,
@@ -54,7 +56,7 @@ def test_forecast_matches_least_squares(spark):
     dp = spark.createDataFrame([(1, "P1", "Bikes")], "product_key bigint, product_number string, category string")
     out = insights.sales_forecast_by_category(silver_sales(sales), dp, horizon=2).orderBy("months_ahead").collect()
     monthly = {}
-    for r in silver_sales(sales).collect():
+    for r in silver_sales(sales).filter("sls_order_dt < '2025-01-01'").collect():
         d = r["sls_order_dt"]
         monthly[(d.year, d.month)] = monthly.get((d.year, d.month), 0) + r["sls_sales"]
     months = sorted(monthly)
@@ -83,3 +85,11 @@ def test_segments_cover_every_known_buyer(spark, sf001):
         means.setdefault(r["segment"], []).append(r["monetary"])
     avg = [np.mean(means[s]) for s in sorted(means)]
     assert avg == sorted(avg, reverse=True)
+
+
+def test_more_segments_than_usual(spark, sf0001):
+    seg = insights.customer_segments(jobs.silver_sales(spark, sf0001), jobs.silver_customers(spark, sf0001), k=5)
+    assert {r["segment"] for r in seg.collect()} == {1, 2, 3, 4, 5}
+    recency = {r["lapsed"]: r["days"] for r in seg.groupBy(F.col("segment_name").startswith("lapsed").alias("lapsed"))
+               .agg(F.avg("recency").alias("days")).collect()}
+    assert recency.get(True, 1e9) > recency.get(False, 0)

@@ -105,8 +105,9 @@ def test_export_round_trip(spark, sf0001, scratch):
 
     fact = jobs.fact_sales(spark, sf0001)
     fact = fact.checkpoint()
-    path, counts = loads.export_by_year(spark, fact, scratch + "/export")
-    back = loads.latest_export(spark, scratch + "/export").drop("order_year")
+    loads.export_by_year(spark, fact.limit(10), scratch + "/export")
+    path, counts = loads.export_by_year(spark, fact, scratch + "/export")  # takes the first one's place
+    back = spark.read.parquet(path).drop("order_year")
     assert Counter(tuple(r) for r in back.select(*fact.columns).collect()) == \
         Counter(tuple(r) for r in fact.collect())
     assert sum(r["rows"] for r in counts.collect()) == fact.count()
@@ -163,3 +164,42 @@ def test_audit_rows_cover_every_table_and_run(spark, sf0001, scratch):
     assert {("gold", "dim_customer"), ("gold", "dim_product"), ("gold", "fact_sales")} <= tables
     assert all(r["seconds"] >= 0 and r["status"] in ("ok", "failed") for r in audit)
     assert len({r["run_id"] for r in audit}) == 1
+
+
+def _store_with(spark, tables, root):
+    store = TableStore(spark, root)
+    loads.load_silver(spark, {n: spark.read.parquet(f"{tables}/{n}.parquet") for n in loads.SILVER_BUILDERS}, store)
+    return store
+
+
+def test_a_failed_fact_leaves_the_published_run(spark, sf0001, scratch, monkeypatch):
+    import pytest
+
+    store = _store_with(spark, sf0001, scratch)
+    before = {n: Counter(map(tuple, spark.table(n).collect())) for n in loads.GOLD_TABLES}
+    monkeypatch.setattr(loads.gold, "fact_sales", lambda star: star.select(F.raise_error(F.lit("made up"))))
+    with pytest.raises(Exception, match="made up"):
+        loads.refresh_gold(spark, store)
+    loads.publish_gold_views(spark, store)
+    assert before == {n: Counter(map(tuple, spark.table(n).collect())) for n in loads.GOLD_TABLES}
+    assert store.audit().filter("table_name = 'fact_sales' and status = 'failed'").count() == 1
+
+
+def test_merges_show_and_stores_do_not_mix(spark, sf0001, scratch):
+    full, other = _store_with(spark, sf0001, scratch + "/a"), scratch + "/b"
+    customers = spark.table("dim_customer").count()
+    lines = spark.read.parquet(f"{sf0001}/extract_lines.parquet")
+    raw = spark.read.parquet(f"{sf0001}/crm_cust_info.parquet")
+    # Made up: one customer file with eleven lines that cannot be read.
+    bad = spark.createDataFrame([("source_crm/cust_info/bad.csv", i, "x" if i > 1 else "h") for i in range(1, 13)],
+                                "file string, line_no bigint, line string")
+    loads.merge_customer_delivery(spark, raw, lines.select("file", "line_no", "line").union(bad), full)
+    assert spark.table("dim_customer").count() == customers
+    assert full.audit().filter("status = 'failed' and rejected >= 11").count() == 1
+    loads.merge_customer_delivery(spark, raw, lines, full)
+    merged = spark.table("dim_customer").count()
+    assert merged > customers
+    _store_with(spark, sf0001, other)
+    assert spark.table("dim_customer").count() == customers
+    loads.publish_gold_views(spark, full)
+    assert spark.table("dim_customer").count() == merged

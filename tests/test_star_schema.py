@@ -93,16 +93,16 @@ def test_orphans_survive_and_duplicates_multiply(spark):
     assert sorted(r["customer_key"] for r in dc) == [1, 2]
 
 
-def test_small_and_distributed_numbering_agree(spark):
-    rows = [(i * 7919 % 1000, f"r{i}") for i in range(1000)]
-    df = spark.createDataFrame(rows, "k int, v string")
-    small = {r["v"]: r["sk"] for r in assign_surrogate_key(df, "sk", ["k"]).collect()}
-    dist = {r["v"]: r["sk"] for r in assign_surrogate_key(df, "sk", ["k"], partitions=4).collect()}
-    assert small == dist and sorted(small.values()) == list(range(1, 1001))
+def test_numbers_do_not_depend_on_row_order_or_ranges(spark):
+    rows = [(i * 7919 % 100, f"r{i}") for i in range(1000)]
+    given, turned = (spark.createDataFrame(r, "k int, v string") for r in (rows, rows[::-1]))
+    first = {r["v"]: r["sk"] for r in assign_surrogate_key(given, "sk", ["k"]).collect()}
+    second = {r["v"]: r["sk"] for r in assign_surrogate_key(turned, "sk", ["k"], partitions=4).collect()}
+    assert first == second and sorted(first.values()) == list(range(1, 1001))
 
 
 def test_neighbors_and_earlier_counts_with_a_hot_key(spark, monkeypatch):
-    from strata.operators import joins
+    from strata.operators import history
     from strata.operators import keys as keys_module
     from strata.operators.history import close_intervals, rows_before_within_key, with_neighbors
 
@@ -110,25 +110,23 @@ def test_neighbors_and_earlier_counts_with_a_hot_key(spark, monkeypatch):
     rows = [("hot", i // 3 if i % 10 else None, i) for i in range(300)]
     rows += [("cold", 5, 1000), ("cold", 7, 1001), (None, 1, 1002), (None, 2, 1003)]
     df = spark.createDataFrame(rows, "k string, s int, id int")
-    for small in (True, False):
-        if not small:
-            monkeypatch.setattr(joins, "SMALL_INPUT_ROWS", 0)
-        order = [F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first()]
-        got = {r["id"]: (r["prev_id"], r["next_id"]) for r in
-               with_neighbors(df, ["k"], order, ["id"]).collect()}
-        for k in ("hot", "cold", None):
-            seq = sorted((r for r in rows if r[0] == k),
-                         key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[2]))
-            for i, r in enumerate(seq):
-                want_prev = seq[i - 1][2] if i else None
-                want_next = seq[i + 1][2] if i + 1 < len(seq) else None
-                assert got[r[2]] == (want_prev, want_next)
-        numbered = keys_module.assign_surrogate_key(df, "__pos", [
-            F.col("k").asc_nulls_first(), F.col("s").asc_nulls_last()])
-        earlier = {r["id"]: r["e"] for r in rows_before_within_key(numbered, ["k"], "s", "e").collect()}
-        for k, s, i in rows:
-            want = None if s is None else sum(1 for r in rows if r[0] == k and r[1] is not None and r[1] < s)
-            assert earlier[i] == want
+    monkeypatch.setattr(history, "BLOCK_ROWS", 7)
+    order = [F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    got = {r["id"]: (r["prev_id"], r["next_id"]) for r in
+           with_neighbors(df, ["k"], order, ["id"]).collect()}
+    for k in ("hot", "cold", None):
+        seq = sorted((r for r in rows if r[0] == k),
+                     key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[2]))
+        for i, r in enumerate(seq):
+            want_prev = seq[i - 1][2] if i else None
+            want_next = seq[i + 1][2] if i + 1 < len(seq) else None
+            assert got[r[2]] == (want_prev, want_next)
+    numbered = keys_module.assign_surrogate_key(df, "__pos", [
+        F.col("k").asc_nulls_first(), F.col("s").asc_nulls_last()])
+    earlier = {r["id"]: r["e"] for r in rows_before_within_key(numbered, ["k"], "s", "e").collect()}
+    for k, s, i in rows:
+        want = None if s is None else sum(1 for r in rows if r[0] == k and r[1] is not None and r[1] < s)
+        assert earlier[i] == want
     dated = spark.createDataFrame([("a", "2024-01-01", None), ("a", "2024-03-01", "2000-01-01")],
                                   "k string, start string, fin string").select(
         "k", F.col("start").cast("date").alias("start"), F.col("fin").cast("date").alias("fin"))
@@ -137,14 +135,16 @@ def test_neighbors_and_earlier_counts_with_a_hot_key(spark, monkeypatch):
     assert ends == [("2024-01-01", "2024-02-29"), ("2024-03-01", None)]
 
 
-def test_price_history_small_and_large_plans_agree(spark, sf001, monkeypatch):
+def test_product_history_does_not_depend_on_row_order(spark, sf001):
     from collections import Counter
 
-    from strata.operators import joins
     from strata.plans.reports import price_change_history
-
-    products = jobs.silver_products(spark, sf001)
-    small = Counter(tuple(r) for r in price_change_history(products).collect())
-    monkeypatch.setattr(joins, "SMALL_INPUT_ROWS", 0)
-    large = Counter(tuple(r) for r in price_change_history(jobs.silver_products(spark, sf001)).collect())
-    assert small == large
+    from strata.plans.silver import silver_products
+
+    raw = spark.read.parquet(f"{sf001}/crm_prd_info.parquet")
+    results = []
+    for rows in (raw, raw.orderBy(F.xxhash64("prd_nm", "prd_id"))):
+        cleaned = silver_products(rows).drop("dwh_create_date")
+        results.append((Counter(map(tuple, cleaned.collect())),
+                        Counter(map(tuple, price_change_history(cleaned).collect()))))
+    assert results[0] == results[1]

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from strata import REPORT_DATE
+from strata import REPORT_DATE, jobs
 from strata.plans.silver import silver_sales
 from strata.streaming.delivery import appended_rows, delivery_load_summary, stream_delivery
 from strata.streaming.sales import clean_sales_stream, daily_revenue_stream, latest_snapshot
@@ -73,3 +73,10 @@ def test_file_delivery_stream_loads_each_file_once(spark, scratch):
                for r in delivery_load_summary(spark, f"{scratch}/wh").collect()}
     assert summary == {"erp_loc_a101": (1, 12)}
     assert [tuple(r) for r in appended_rows(spark, f"{scratch}/wh", "erp_loc_a101").collect()] == [("AW-1", "DE")]
+
+
+def test_streams_read_folder_tables(spark, sf0001, scratch):
+    raw = spark.read.parquet(f"{sf0001}/crm_sales_details.parquet")
+    raw.repartition(3).write.parquet(f"{scratch}/crm_sales_details.parquet")
+    assert jobs.stream_sales_silver(spark, scratch).count() == raw.count()
+    assert jobs.stream_daily_revenue(spark, scratch).agg({"lines": "sum"}).first()[0] == raw.count()
