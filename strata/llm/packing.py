@@ -10,7 +10,6 @@ gathered; only each task's last sequences are left partly filled.
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -19,30 +18,30 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.texts import text_udf
 from strata.sources.store import ensure_checkpoint_dir
 
-#: Words whose ids a worker remembers, and a third of their parts; a store is emptied when full.
-REMEMBERED_WORDS = 150_000
-#: Texts whose new words go to the tokenizer together.
-TEXTS_AT_ONCE = 128
+#: Words whose ids a worker remembers; the store is emptied when full.
+REMEMBERED_WORDS = 450_000
 #: Pieces dealt to one task.
 PIECES_PER_TASK = 50_000
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
+_PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<points>[.,;:!?]*)$"
 _PIECE = "struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>"
 
 
-class WordIds(dict):
-    """Little-endian 32-bit ids of words, each worked out once by the tokenizer.
+class WordIds:
+    """Little-endian 32-bit ids of texts; the tokenizer works out each distinct word once.
 
     White space always ends a token, so a text's ids are those of its words. In
     a plain word (Latin letters, then points), the letters' ids and the points'
     are the same wherever they stand, so each is remembered alone; the
     tokenizer gets many at a time, already in its normal form, and marks the
-    last id of each.
+    last id of each. Splitting, finding distinct words and joining their ids
+    are Arrow functions over all texts of a batch.
     """
 
     def __init__(self, path: str):
@@ -51,7 +50,7 @@ class WordIds(dict):
         from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
         from tokenizers.pre_tokenizers import Sequence as Steps
 
-        self.tokenizer, self.parts = Tokenizer.from_file(path), {"": b""}
+        self.tokenizer, self.parts, self.others = Tokenizer.from_file(path), {"": b""}, {}
         self.whole = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.plain = Sequence([]), Steps([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
@@ -60,30 +59,43 @@ class WordIds(dict):
 
     def of(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        self._learn(set().union(*split).difference(self))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.parts) > 3 * REMEMBERED_WORDS:
+        spaced = pa.array(texts, pa.large_string())
+        for space in "\n\t\r":
+            spaced = pc.replace_substring(spaced, space, " ")
+        split = pc.split_pattern(spaced, " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._of_words(words.dictionary).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in zip(ends, ends[1:], strict=False)]
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        split = pc.extract_regex(words, _PLAIN)
+        letters = pc.utf8_lower(split.field("letters")).dictionary_encode()
+        points = split.field("points").dictionary_encode()
+        both = letters.dictionary.to_pylist(), points.dictionary.to_pylist()
+        self._learn_parts(set().union(*both))
+        found = [pa.array(map(self.parts.__getitem__, names), pa.large_binary()).take(column.indices)
+                 for names, column in zip(both, (letters, points), strict=True)]
+        other = split.is_null()
+        return pc.replace_with_mask(pc.binary_join_element_wise(*found, pa.scalar(b"", pa.large_binary())), other,
+                                    self._of_others(words.filter(other).to_pylist()))
+
+    def _of_others(self, words: list[str]) -> pa.Array:
+        if len(self.others) > REMEMBERED_WORDS // 3:
+            self.others = {}
+        new = [word for word in words if word not in self.others]
+        self.others.update(zip(new, (ids.tobytes() for ids in self._encode(new, self.whole)), strict=True))
+        return pa.array(map(self.others.__getitem__, words), pa.large_binary())
+
+    def _learn_parts(self, parts: set[str]) -> None:
+        if len(self.parts) > REMEMBERED_WORDS:
             self.parts = {"": b""}
-        known, found, others, new = self.parts, [], [], set()
-        for word in words:
-            if match := _PLAIN(word):
-                letters, points = match[1].lower(), match[2]
-                found.append((word, letters, points))
-                new.update(part for part in (letters, points) if part not in known)
-            else:
-                others.append(word)
-        self.update(zip(others, (ids.tobytes() for ids in self._encode(others, self.whole)), strict=True))
+        new = parts.difference(self.parts)
         ids = self._encode([" ".join(new)], self.plain)[0]
         ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
         data = ids.tobytes()
-        known.update((part, data[start:end]) for part, start, end in zip(new, [0, *ends], ends, strict=False))
-        for word, letters, points in found:
-            self[word] = known[letters] + known[points]
+        self.parts.update((part, data[start:end]) for part, start, end in zip(new, [0, *ends], ends, strict=False))
 
     def _encode(self, texts: list[str], steps: tuple) -> list[np.ndarray]:
         self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = steps
@@ -107,12 +119,11 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int, end_id: int)
     def of(texts: pd.Series) -> pd.Series:
         words, end = _word_ids(tokenizer_path), np.array([end_id], "<u4").tobytes()
         out, step = [], 4 * capacity
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            for ids in words.of([t or "" for t in texts.iloc[first:first + TEXTS_AT_ONCE]]):
-                ids += end
-                out.append([{"piece": i, "start": at // 4, "length": len(ids[at:at + step]) // 4,
-                             "ids_crc32": crc32(ids[at:at + step])}
-                            for i, at in enumerate(range(0, len(ids), step))])
+        for ids in words.of([t or "" for t in texts]):
+            ids += end
+            out.append([{"piece": i, "start": at // 4, "length": len(ids[at:at + step]) // 4,
+                         "ids_crc32": crc32(ids[at:at + step])}
+                        for i, at in enumerate(range(0, len(ids), step))])
         return pd.Series(out)
     return of(text)
 
