@@ -14,6 +14,8 @@ from strata.plans import gold
 from strata.plans.silver import SILVER_BUILDERS
 
 RAW_TABLES = list(SILVER_BUILDERS)
+#: Customer ids under which stores buy.
+STORE_ACCOUNTS = range(11000, 11005)
 
 def raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -308,6 +310,32 @@ def repaired_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.repaired_sales_summary(raw_table(spark, tables_dir, "crm_sales_details"))
 
 
+def cleaned_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import profiling
+    from strata.plans.silver import CLEANED_SCHEMAS
+
+    return profiling.cleaned_schema_check(cleaned_all(spark, tables_dir), CLEANED_SCHEMAS)
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import profiling
+
+    return profiling.revenue_reconciliation(
+        raw_table(spark, tables_dir, "crm_sales_details"), fact_sales(spark, tables_dir))
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import silver
+
+    return silver.customer_history(raw_table(spark, tables_dir, "crm_cust_info"))
+
+
+def sales_by_store_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    return reports.sales_by_store_account(silver_sales(spark, tables_dir), STORE_ACCOUNTS)
+
+
 # -- statistics and models ---------------------------------------------------
 
 def approx_distinct_customers_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:

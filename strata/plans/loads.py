@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import REPORT_DATE
+from strata.operators.cleaning import conform_schema
 from strata.operators.history import keep_latest
 from strata.plans import gold
-from strata.plans.silver import SILVER_BUILDERS, silver_customers
+from strata.plans.silver import CLEANED_SCHEMAS, SILVER_BUILDERS, silver_customers
 from strata.sources.delivery import (
     MAX_REJECTS_PER_FILE, RAW_SCHEMAS, accepted_rows, delivery_lines_for, empty_raw_table,
     parse_lines, rejected_lines,
@@ -123,7 +124,8 @@ def load_silver(spark: SparkSession, raw: dict[str, DataFrame], store: TableStor
     for t, build in SILVER_BUILDERS.items():
         started = time.time()
         try:
-            _, rows = store.write("silver", t, build(raw[t], as_of), run_id)
+            _, rows = store.write(
+                "silver", t, conform_schema(build(raw[t], as_of), CLEANED_SCHEMAS[t], max_length=0), run_id)
         except Exception as exc:
             audits.append(audit_row(run_id, "silver", t, None, "failed", started, error=repr(exc)[:1000]))
             store.append_audit(audits)

@@ -1,13 +1,17 @@
-"""Profiles of the raw layer: column statistics, date defects and the
-changes the sales clean makes."""
+"""Profiles of the raw and cleaned layers: column statistics, date defects,
+declared columns, the changes the sales clean makes and their part in revenue."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.dates import int_date_defect, int_to_date
-from strata.operators.cleaning import repaired_measures
+from strata.operators.cleaning import conform_schema, repaired_measures
+from strata.plans.silver import SALES_COLUMNS
 
 SALES_DATES = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
 
@@ -86,3 +90,47 @@ def repaired_sales_summary(raw_sales: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
     return counts.selectExpr(f"stack({len(names)}, {stack}) as (rule, lines)").select(
         "rule", F.col("lines").cast("bigint").alias("lines"))
+
+
+def cleaned_schema_check(
+    cleaned: Mapping[str, DataFrame], schemas: Mapping[str, tuple[tuple[str, str], ...]], max_length: int = 50,
+) -> DataFrame:
+    """Each declared column with its place, type, text width and the number of values beyond that width.
+
+    Every table is held to its declared columns and counted in one scan. Longer
+    values are only counted; their rows stay. Empty tables are listed too.
+    """
+    tables = []
+    for table, schema in schemas.items():
+        counts = conform_schema(cleaned[table], schema, max_length=0).agg(*[
+            (F.count_if(F.length(name) > max_length) if kind == "string" else F.lit(0).cast("bigint")).alias(name)
+            for name, kind in schema])
+        tables.append(counts.select(F.inline(F.array(*[F.struct(
+            F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), F.lit(place).alias("position"),
+            F.lit(kind).alias("data_type"), F.lit(max_length if kind == "string" else None).cast("int").alias("max_length"),
+            F.col(name).alias("too_long")) for place, (name, kind) in enumerate(schema, 1)]))))
+    return reduce(DataFrame.union, tables)
+
+
+def revenue_reconciliation(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """Why the fact's revenue differs from the amounts received, per year of the cleaned order date.
+
+    Equal raw lines are counted together first, so repeats cost no shuffle.
+    ``raw_amount + repair_effect + fanout_effect = fact_amount`` in every year.
+    """
+    amount, _ = repaired_measures("sls_sales", "sls_quantity", "sls_price")
+    n = F.col("n")
+    lines = (raw_sales.groupBy(*SALES_COLUMNS).agg(F.count("*").alias("n"))
+             .select(F.year(int_to_date("sls_order_dt")).alias("order_year"), (n * F.col("sls_sales")).alias("raw"),
+                     (n * amount).alias("cleaned"), F.lit(None).cast("bigint").alias("fact"),
+                     (n - 1).alias("repeats"), ((n - 1) * amount).alias("repeated")))
+    nothing = F.lit(None).cast("bigint")
+    facts = fact.select(F.year("order_date").alias("order_year"), nothing.alias("raw"), nothing.alias("cleaned"),
+                        F.col("sales_amount").cast("bigint").alias("fact"), nothing.alias("repeats"),
+                        nothing.alias("repeated"))
+    sums = lines.union(facts).groupBy("order_year").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("raw", "cleaned", "fact", "repeats", "repeated")])
+    return sums.select(
+        "order_year", F.col("raw").alias("raw_amount"), (F.col("cleaned") - F.col("raw")).alias("repair_effect"),
+        (F.col("fact") - F.col("cleaned")).alias("fanout_effect"), F.col("fact").alias("fact_amount"),
+        F.col("repeats").alias("repeated_lines"), F.col("repeated").alias("repeated_amount"))

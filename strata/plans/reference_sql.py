@@ -758,3 +758,47 @@ FROM names n LEFT JOIN t USING (table_name)
 
 ORACLE_SQL["bronze_quarantine_report"] = BRONZE_QUARANTINE_REPORT_SQL
 ORACLE_SQL["load_bronze"] = LOAD_BRONZE_SQL
+
+REVENUE_RECONCILIATION_SQL = _with_star(f"""
+, r AS (SELECT CAST(year({_int_date('sls_order_dt')}) AS INTEGER) AS y, sls_sales, {_REPAIRED_AMOUNT} AS a,
+               row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt,
+                                  sls_due_dt, sls_sales, sls_quantity, sls_price) > 1 AS again
+        FROM crm_sales_details),
+raw AS (SELECT y, coalesce(sum(sls_sales), 0) AS received, coalesce(sum(a), 0) AS cleaned,
+               count(*) FILTER (WHERE again) AS n, coalesce(sum(a) FILTER (WHERE again), 0) AS repeated
+        FROM r GROUP BY y),
+fact AS (SELECT CAST(year(order_date) AS INTEGER) AS y, coalesce(sum(sales_amount), 0) AS amount FROM star GROUP BY 1)
+SELECT raw.y AS order_year, received AS raw_amount, cleaned - received AS repair_effect,
+       amount - cleaned AS fanout_effect, amount AS fact_amount, n AS repeated_lines, repeated AS repeated_amount
+FROM raw JOIN fact ON raw.y IS NOT DISTINCT FROM fact.y
+""".lstrip())
+
+CUSTOMER_HISTORY_SQL = """
+WITH states AS (
+  SELECT DISTINCT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
+         CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married'
+              ELSE 'Unknown' END AS cst_marital_status,
+         CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'Unknown' END AS cst_gndr,
+         CAST(cst_create_date AS DATE) AS d
+  FROM crm_cust_info WHERE cst_id IS NOT NULL)
+SELECT cst_id, dense_rank() OVER (PARTITION BY cst_id ORDER BY d NULLS FIRST) AS version_no, cst_key, cst_firstname,
+       cst_lastname, cst_marital_status, cst_gndr, d AS valid_from,
+       CAST((SELECT min(o.d) FROM states o WHERE o.cst_id = s.cst_id AND (s.d IS NULL OR o.d > s.d)) AS DATE) - 1 AS valid_to,
+       NOT EXISTS (SELECT 1 FROM states o WHERE o.cst_id = s.cst_id AND (o.d > s.d OR (s.d IS NULL AND o.d IS NOT NULL)))
+         AS is_current
+FROM states s
+"""
+
+SALES_BY_STORE_ACCOUNT_SQL = _with_silver("""
+, m AS (SELECT year(sls_order_dt) AS year, month(sls_order_dt) AS month,
+               CASE WHEN sls_cust_id BETWEEN 11000 AND 11004 THEN CAST(sls_cust_id AS VARCHAR) ELSE 'other' END AS account,
+               count(*) AS lines, count(DISTINCT sls_ord_num) AS orders, coalesce(sum(sls_sales), 0) AS revenue
+        FROM ss GROUP BY 1, 2, 3)
+SELECT *, CAST(revenue AS DOUBLE) / nullif(sum(revenue) OVER (PARTITION BY year, month), 0) AS revenue_share FROM m
+""".lstrip())
+
+ORACLE_SQL |= {
+    "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
+    "customer_history": CUSTOMER_HISTORY_SQL,
+    "sales_by_store_account": SALES_BY_STORE_ACCOUNT_SQL,
+}

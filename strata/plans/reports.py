@@ -9,6 +9,7 @@ group holding a third of all rows is still spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -441,3 +442,18 @@ def duplicate_crm_customers(raw_customers: DataFrame) -> DataFrame:
     j = a.filter(F.col("records") > 1).join(
         b, (a["cst_id"] == b["cst_id"]) & a["kept_create_date"].eqNullSafe(b["__d"]))
     return j.select(a["cst_id"], "records", "kept_create_date", "tied_latest", "distinct_names")
+
+
+def sales_by_store_account(sales: DataFrame, accounts: Iterable[int]) -> DataFrame:
+    """Monthly revenue of each store account next to that of all other customers ("other").
+
+    ``revenue_share`` is a part of the whole month's revenue; lines without an
+    order date form a month of their own.
+    """
+    customer = F.col("sls_cust_id")
+    account = F.when(customer.isin(*accounts), customer.cast("string")).otherwise("other")
+    months = sales.groupBy(
+        F.year("sls_order_dt").alias("year"), F.month("sls_order_dt").alias("month"), account.alias("account"),
+    ).agg(F.count("*").alias("lines"), F.countDistinct("sls_ord_num").alias("orders"), _revenue("sls_sales").alias("revenue"))
+    whole = F.sum("revenue").over(Window.partitionBy("year", "month"))
+    return months.withColumn("revenue_share", _ratio(F.col("revenue"), whole))

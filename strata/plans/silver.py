@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import REPORT_DATE
@@ -132,3 +132,48 @@ SILVER_BUILDERS = {
     "erp_loc_a101": silver_locations,
     "erp_px_cat_g1v2": silver_categories,
 }
+
+_CREATED = ("dwh_create_date", "timestamp_ntz")
+#: Cleaned table -> its declared columns and types, in order.
+CLEANED_SCHEMAS = {
+    "crm_cust_info": (
+        ("cst_id", "bigint"), ("cst_key", "string"), ("cst_firstname", "string"), ("cst_lastname", "string"),
+        ("cst_marital_status", "string"), ("cst_gndr", "string"), ("cst_create_date", "date"), _CREATED),
+    "crm_prd_info": (
+        ("prd_id", "bigint"), ("cat_id", "string"), ("prd_key", "string"), ("prd_nm", "string"),
+        ("prd_cost", "bigint"), ("prd_line", "string"), ("prd_start_dt", "date"), ("prd_end_dt", "date"), _CREATED),
+    "crm_sales_details": (
+        ("sls_ord_num", "string"), ("sls_prd_key", "string"), ("sls_cust_id", "bigint"), ("sls_order_dt", "date"),
+        ("sls_ship_dt", "date"), ("sls_due_dt", "date"), ("sls_sales", "int"), ("sls_quantity", "int"),
+        ("sls_price", "int"), _CREATED),
+    "erp_cust_az12": (("cid", "string"), ("bdate", "date"), ("gen", "string"), _CREATED),
+    "erp_loc_a101": (("cid", "string"), ("cntry", "string"), _CREATED),
+    "erp_px_cat_g1v2": (("id", "string"), ("cat", "string"), ("subcat", "string"), ("maintenance", "string"), _CREATED),
+}
+
+
+def customer_history(raw: DataFrame) -> DataFrame:
+    """Every distinct state of a customer that the CRM sent, with validity dates.
+
+    A state holds from its creation date to the day before the customer's next
+    later one; states of one date stand side by side. NULL dates come first.
+    The window runs over each customer's distinct dates, of which there are
+    never more than days, however often the customer was sent.
+    """
+    states = raw.filter(F.col("cst_id").isNotNull()).select(
+        F.col("cst_id").cast("bigint").alias("cst_id"), F.col("cst_key").cast("string").alias("cst_key"),
+        spaces_trimmed("cst_firstname").alias("cst_firstname"), spaces_trimmed("cst_lastname").alias("cst_lastname"),
+        decode(_code("cst_marital_status"), MARITAL_STATUS).alias("cst_marital_status"),
+        decode(_code("cst_gndr"), CRM_GENDER).alias("cst_gndr"),
+        F.col("cst_create_date").cast("date").alias("valid_from"),
+    ).distinct()
+    by_date = Window.partitionBy("cst_id").orderBy(F.col("valid_from").asc_nulls_first())
+    following = F.lead("valid_from").over(by_date)
+    versions = states.select("cst_id", "valid_from").distinct().select(
+        F.col("cst_id").alias("__id"), F.col("valid_from").alias("__from"),
+        F.row_number().over(by_date).alias("version_no"), F.date_sub(following, 1).alias("valid_to"),
+        following.isNull().alias("is_current"))
+    same = (F.col("cst_id") == F.col("__id")) & F.col("valid_from").eqNullSafe(F.col("__from"))
+    return states.join(versions, same).select(
+        "cst_id", "version_no", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
+        "valid_from", "valid_to", "is_current")
