@@ -25,7 +25,7 @@ from strata.plans import gold
 from strata.plans.silver import CLEANED_SCHEMAS, SILVER_BUILDERS, silver_customers
 from strata.sources.delivery import (
     MAX_REJECTS_PER_FILE, RAW_SCHEMAS, accepted_rows, delivery_lines_for, empty_raw_table,
-    parse_lines, rejected_lines,
+    parse_lines, rejected_lines, table_of_file,
 )
 from strata.sources.store import (
     TableStore, audit_row, list_subdirs, move, new_run_id, path_exists,
@@ -56,7 +56,8 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore,
     Rejected lines go to the quarantine table with file, line number, text
     and reason. A table whose files include one with more than
     ``max_rejects`` rejected lines fails: it loads nothing and keeps its
-    previous version. Returns one row per table: table_name, rows_loaded,
+    previous version. Files whose path names no raw table are left out and
+    audited as ignored. Returns one row per table: table_name, rows_loaded,
     rows_rejected, status.
     """
     run_id = run_id or new_run_id()
@@ -82,7 +83,11 @@ def _load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore, run_i
         rejected[r["table_name"]] += r["n"]
         if r["n"] > max_rejects:
             failed_files[r["table_name"]].append(r["file"])
-    audits, result = [], []
+    # One row per delivered file that no table takes.
+    unknown = lines.select("file").distinct().filter(table_of_file("file").isNull()).collect()
+    audits = [audit_row(run_id, "bronze", "?", 0, "ignored", run_started, error=f"names no raw table: {r['file']}")
+              for r in unknown]
+    result = []
     for t in RAW_SCHEMAS:
         started = time.time()
         if failed_files[t]:

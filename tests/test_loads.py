@@ -203,3 +203,15 @@ def test_merges_show_and_stores_do_not_mix(spark, sf0001, scratch):
     assert spark.table("dim_customer").count() == customers
     loads.publish_gold_views(spark, full)
     assert spark.table("dim_customer").count() == merged
+
+
+def test_files_load_by_their_own_name_and_unknown_files_are_audited(spark, scratch):
+    lines = spark.createDataFrame(
+        [("in/source_erp/LOC_A101.csv", 1, "CID,CNTRY"), ("in/source_erp/LOC_A101.csv", 2, "A-1,DE\r"),
+         ("in/source_erp/notes.csv", 1, "a"), ("in/source_erp/notes.csv", 2, "b")],
+        "file string, line_no bigint, line string")
+    store = TableStore(spark, scratch, register=False)
+    loaded = {r.table_name: r.rows_loaded for r in loads.load_bronze(spark, lines, store).collect()}
+    assert loaded["erp_loc_a101"] == 1 and sum(loaded.values()) == 1
+    ignored = store.audit().filter("status = 'ignored'").collect()
+    assert len(ignored) == 1 and "notes.csv" in ignored[0]["error"]
