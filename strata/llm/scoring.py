@@ -1,16 +1,18 @@
 """Score texts with a context tree over bytes, trained on the whole corpus.
 
-Every byte is eight binary decisions, each made in the context of the last
-three, two, one and no bytes. A node of the tree (a context and the decisions
-so far) estimates the next bit by Krichevsky-Trofimov counts. Context-tree
-weighting gives each node the share it earned on the training corpus: its own
-estimate's probability of everything it saw, against that of its children. The
-product over the mixed bits is a text's probability, and its negative binary
-logarithm the code length.
-
-One pass over the corpus counts byte sequences and words; Spark sums the counts.
-The tree is built from the sums, whose number does not grow with the corpus. A
-word model (each word's share of the corpus) is scored beside it as a base line.
+Every byte is eight binary decisions, each made in the contexts of the last six
+bytes down to none. A node of the tree (a context and the decisions so far)
+estimates the next bit by Krichevsky-Trofimov counts. Context-tree weighting
+gives each node the share it earned on the training corpus: its own estimate's
+probability of everything it saw, against that of its children. A decision that
+a context never saw is left to the next shorter one. The product over the mixed
+bits is a text's probability, and its negative binary logarithm the code length.
+
+One pass over the corpus counts byte sequences and words; Spark sums and keeps
+the counts, all of them. Everything below a three-byte context lies together, so
+tasks weigh the deep nodes; the few short contexts above are weighed at once.
+Tasks remember the probabilities of frequent sequences and join those of others.
+A word model (each word's share of the corpus) is scored beside it as a base line.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -29,15 +32,21 @@ from xxhash import xxh64_intdigest
 from strata.llm.texts import hand_over_few, text_udf
 from strata.sources.store import ensure_checkpoint_dir
 
-#: Three-byte contexts with nodes of their own, the most frequent; others stop at two bytes.
-DEEPEST_CONTEXTS = 1 << 16
+#: Bytes of context in the deepest nodes.
+DEPTH = 6
+#: Sequences whose probabilities every task knows, the most frequent; others are joined.
+COMMON_SEQUENCES = 1 << 22
 #: Words that every task knows, the most frequent; the counts of others are joined.
 COMMON_WORDS = 1 << 18
 #: Words whose keys a task remembers or counts before it hands them on.
 _WORDS_HELD = 400_000
+#: Distinct sequences that a task counts before it hands them on, and rows it hands on at once.
+_SEQUENCES_HELD = 6_000_000
+_ROWS_AT_ONCE = 1 << 18
 _BYTES_AT_ONCE = 1 << 22
+_TOP = 2  # bytes of context in the nodes that are weighed at once
 _END = b"\n"  # never a word
-_START = b"\0\0\0"
+_START = b"\0" * DEPTH
 _WORD, _BYTES = 0, 1
 
 
@@ -51,36 +60,54 @@ def _word_key(word: bytes) -> int:
     return xxh64_intdigest(word) >> 2 | 1 << 62
 
 
-def _codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For joined texts: each byte's three-byte context, the byte, and where each text begins."""
-    joined = np.frombuffer(b"".join(_START + t + b"\0" for t in texts), np.uint8).astype(np.uint32)
-    context = joined[:-3] << 16 | joined[1:-2] << 8 | joined[2:-1]
-    starts = np.cumsum([0, *(len(t) + 4 for t in texts)])[:-1]
-    return context, joined[3:], starts
+def _sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For joined texts: each byte behind its context as one number, whether a text holds it, where texts begin."""
+    joined = b"".join([*(_START + t + b"\0" for t in texts), b"\0"])
+    keys = (np.ndarray(len(joined) - 7, ">u8", joined, strides=(1,)).astype(np.uint64) >> 8).view(np.int64)
+    starts = np.cumsum([0, *(len(t) + DEPTH + 1 for t in texts)])[:-1]
+    ours = np.ones(keys.size, bool)
+    for back in range(1, DEPTH + 1):  # the next text's start is nobody's prediction
+        ours[starts[1:] - back] = False
+    return keys, ours, starts
+
+
+class _Tally:
+    """Sorted keys and how often each came."""
+
+    def __init__(self):
+        self.keys, self.counts = np.empty((2, 0), np.int64)
+
+    def add(self, keys: np.ndarray) -> None:
+        new, n = np.unique(keys, return_counts=True)
+        at = np.searchsorted(self.keys, new)
+        known = np.r_[self.keys, -1][at] == new
+        self.counts[at[known]] += n[known]
+        self.keys = np.insert(self.keys, at[~known], new[~known])
+        self.counts = np.insert(self.counts, at[~known], n[~known])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of four-byte sequences, summed up as far as memory allows."""
+    """Counts of words and of byte sequences, summed up as far as memory allows."""
     words: Counter[bytes] = Counter()
+    sequences = _Tally()
     texts: list[bytes] = []
     held = 0
 
-    def rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(keys.size, kind, np.int8)), pa.array(keys.astype(np.int64)),
-             pa.array(counts.astype(np.int64))], ["kind", "key", "n"])
-
-    def sequences() -> pa.RecordBatch:
-        context, byte, starts = _codes(texts)
-        ours = np.ones(byte.size, bool)
-        for back in (1, 2, 3):  # the next text's start is nobody's prediction
-            ours[starts[1:] - back] = False
-        return rows(_BYTES, *np.unique((context << 8 | byte)[ours], return_counts=True))
+    def rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, keys.size, _ROWS_AT_ONCE):
+            part = keys[i:i + _ROWS_AT_ONCE]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(part.size, kind, np.int8)), pa.array(part), pa.array(counts[i:i + _ROWS_AT_ONCE])],
+                ["kind", "key", "n"])
 
-    def all_words() -> pa.RecordBatch:
+    def all_words() -> Iterator[pa.RecordBatch]:
         keys = np.fromiter(map(_word_key, words), np.int64, len(words))
         return rows(_WORD, keys, np.fromiter(words.values(), np.int64, len(words)))
 
+    def add_texts() -> None:
+        keys, ours, _ = _sequences(texts)
+        sequences.add(keys[ours])
+
     for batch in batches:
         for value in batch.column(0):
             text = (value.as_py() or "").encode()
@@ -88,15 +115,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append(text)
             held += len(text)
             if held > _BYTES_AT_ONCE:
-                yield sequences()
+                add_texts()
                 texts, held = [], 0
+            if sequences.keys.size > _SEQUENCES_HELD:
+                yield from rows(_BYTES, sequences.keys, sequences.counts)
+                sequences = _Tally()
             if len(words) > _WORDS_HELD:
-                yield all_words()
+                yield from all_words()
                 words.clear()
     if texts:
-        yield sequences()
-    if words:
-        yield all_words()
+        add_texts()
+    yield from rows(_BYTES, sequences.keys, sequences.counts)
+    yield from all_words()
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -131,25 +161,28 @@ def _byte_logs(ones: np.ndarray) -> np.ndarray:
     return logs
 
 
+def _weigh(own: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A node's own share against its children, and the log probability of both together."""
+    return 1 / (1 + np.exp(np.clip(below - own, -700, 700))), np.logaddexp(own, below) - np.log(2)
+
+
 @dataclass
 class ContextTree:
-    """Log10 probabilities of the next byte; rows for no, one, two and three bytes of context."""
+    """The nodes of short contexts; rows for no, one and two bytes, a column for each node."""
 
     contexts: list[np.ndarray]  # sorted, for each depth
-    rows: np.ndarray
+    settled: np.ndarray  # what the shares of a node and those above make of a one
+    rest: np.ndarray  # the share left to longer contexts
+    ending: np.ndarray  # probability of a one where no longer context knows more
 
     @classmethod
-    def build(cls, keys: np.ndarray, counts: np.ndarray, deep: tuple[np.ndarray, np.ndarray]) -> ContextTree:
-        """From counts of three-byte sequences ``keys`` and of four-byte ones ``deep`` (key, count)."""
-        # What the deepest contexts leave over of each three-byte sequence counts as one more child.
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        left = counts - np.bincount(np.searchsorted(keys, deep[0] & 0xFFFFFF), deep[1], keys.size)
+    def build(cls, keys: np.ndarray, counts: np.ndarray, nodes: np.ndarray, evidence: np.ndarray) -> ContextTree:
+        """From counts of three-byte sequences, and what longer contexts make of each two-byte context's nodes."""
         levels = []  # contexts and where their counts lie
-        for key, n in ((keys & 0xFF, counts), (keys & 0xFFFF, counts), (keys, counts), deep, (keys, left)):
+        for key in (keys & 0xFF, keys & 0xFFFF, keys):
             context, at = np.unique(key >> 8, return_inverse=True)
             order = np.argsort(at, kind="stable")
-            levels.append((context, at[order], (key & 0xFF)[order], n[order]))
+            levels.append((context, at[order], (key & 0xFF)[order], counts[order]))
         if not levels[0][0].size:
             levels[0] = (np.zeros(1, np.int64), *levels[0][1:])
 
@@ -167,55 +200,180 @@ class ContextTree:
             return [(i, min(i + 2048, size)) for i in range(0, size, 2048)]
 
         # Upwards: what each node's children make of all they saw, and so its own share.
-        below: np.ndarray | None = None
-        shares: list[np.ndarray] = [np.empty(0)] * 3
-        for depth in (3, 2, 1, 0):
+        below = np.zeros((levels[_TOP][0].size, 255))
+        below[np.searchsorted(levels[_TOP][0], nodes >> 8), nodes & 0xFF] = evidence
+        shares: list[np.ndarray] = [np.empty(0)] * (_TOP + 1)
+        for depth in range(_TOP, -1, -1):
             above = np.zeros((levels[depth - 1][0].size if depth else 1, 255))
-            for first, last in steps(2) if depth == 3 else ():
-                above[first:last] = _evidence(bits(4, first, last))
-            if depth < 3:
-                shares[depth] = np.empty((levels[depth][0].size, 255), np.float32)
+            shares[depth] = np.empty((levels[depth][0].size, 255), np.float32)
             for first, last in steps(depth):
-                own = _evidence(bits(depth, first, last))
-                if below is not None:
-                    lead = np.clip(below[first:last] - own, -700, 700)
-                    shares[depth][first:last] = 1 / (1 + np.exp(lead))
-                    own = np.logaddexp(own, below[first:last]) - np.log(2)
+                shares[depth][first:last], whole = _weigh(_evidence(bits(depth, first, last)), below[first:last])
                 if depth:
-                    np.add.at(above, parents(depth, first, last), own)
+                    np.add.at(above, parents(depth, first, last), whole)
             below = above
         # Downwards: a node's mix is its ancestors' shares of their estimates and the rest of its own.
-        mixed = [(np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32))]
-        rows = []
-        for depth in range(4):
-            size = levels[depth][0].size
-            settled, rest = np.empty((2, size, 255), np.float32) if depth < 3 else (None, None)
+        mixed = [np.stack([np.zeros((1, 255)), np.ones((1, 255)), np.full((1, 255), 0.5)]).astype(np.float32)]
+        for depth in range(_TOP + 1):
+            mixed.append(np.empty((3, levels[depth][0].size, 255), np.float32))
             for first, last in steps(depth):
                 up = parents(depth, first, last) if depth else np.zeros(last - first, int)
-                done, left = mixed[-1][0][up], mixed[-1][1][up]
-                own = _estimate(bits(depth, first, last))
-                rows.append(_byte_logs(done + left * own).astype(np.float32))
-                if depth < 3:
-                    share = shares[depth][first:last]
-                    settled[first:last], rest[first:last] = done + left * share * own, left * (1 - share)
-            mixed.append((settled, rest))
-        return cls([level[0] for level in levels[:4]], np.concatenate(rows))
+                mixed[-1][:, first:last] = _mix(bits(depth, first, last), shares[depth][first:last], mixed[-2][:, up])
+        return cls([level[0] for level in levels], *np.concatenate(mixed[1:], axis=1))
+
+    @property
+    def rows(self) -> np.ndarray:
+        """Log10 probabilities of the next byte where no longer context knows more."""
+        return _byte_logs(self.ending)
 
     def row_of_context(self) -> np.ndarray:
-        """For each of the 2**24 three-byte contexts, the row of its longest known ending."""
+        """For each of the 2**16 two-byte contexts, the row of its longest known ending."""
         row, base = np.zeros(1, np.int32), 1
-        for depth in (1, 2, 3):
+        for depth in range(1, _TOP + 1):
             row = np.tile(row, 256)
             row[self.contexts[depth]] = base + np.arange(self.contexts[depth].size)
             base += self.contexts[depth].size
         return row
 
-    def log10(self, texts: list[bytes], row_of_context: np.ndarray) -> np.ndarray:
-        """Log10 probability of each whole text and its end."""
-        context, byte, starts = _codes(texts)
-        logs = self.rows.ravel()[row_of_context[context] * np.int64(256) + byte]
-        ends = starts + [len(t) + 1 for t in texts]
-        return np.add.reduceat(np.r_[logs, 0.0], np.stack([starts, ends], axis=1).ravel(), dtype=float)[::2]
+
+def _mix(bits: np.ndarray, share: np.ndarray, above: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes' ``settled``, ``rest`` and ``ending`` from those of their parents."""
+    settled, rest, ending = above
+    own = rest * _estimate(bits)
+    return settled + share * own, rest * (1 - share), np.where(bits.sum(-1) > 0, settled + own, ending)
+
+
+class _Branches:
+    """The nodes of contexts longer than ``_TOP`` bytes, from the counts of whole sequences."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        order = np.argsort(keys)
+        self.order, keys, counts = order, keys[order], counts[order]
+        self.levels = []  # from the deepest: sequences, counts and each one's place among those a byte shorter
+        for depth in range(DEPTH, _TOP, -1):
+            shorter, up = np.unique(keys & ((1 << 8 * depth) - 1), return_inverse=True)
+            self.levels.append((keys, counts, up))
+            keys, counts = shorter, np.bincount(up, counts, shorter.size)
+        self.top = keys
+
+    def _nodes(self, bit: int) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+        """For a bit of the next byte: each level's nodes, the first sequence of each top node, and what it adds up to."""
+        def places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            new = np.diff(keys >> (8 - bit), prepend=-1) != 0
+            return np.cumsum(new) - 1, np.flatnonzero(new)
+
+        found, below = [], None
+        node, first = places(self.levels[0][0])
+        for i, (keys, counts, up) in enumerate(self.levels):
+            total = np.bincount(node, counts, first.size)
+            ones = np.bincount(node, counts * (keys >> (7 - bit) & 1), first.size)
+            bits = np.stack([total - ones, ones], axis=-1)
+            own = _evidence(bits)
+            share, whole = (np.ones(first.size), own) if below is None else _weigh(own, below)
+            above, above_first = places(self.levels[i + 1][0] if i + 1 < len(self.levels) else self.top)
+            parent = above[up[first]]
+            found.append((bits, share, parent, node))
+            below = np.bincount(parent, whole, above_first.size)
+            node, first = above, above_first
+        return found, first, below
+
+    def evidence(self) -> tuple[np.ndarray, np.ndarray]:
+        """Nodes of two-byte contexts, and the log probability that longer contexts give what each saw."""
+        nodes, sums = [], []
+        for bit in range(8):
+            _, first, below = self._nodes(bit)
+            key = self.top[first]
+            nodes.append(key >> 8 << 8 | (1 << bit) - 1 + ((key & 0xFF) >> (8 - bit)))
+            sums.append(below)
+        return np.concatenate(nodes), np.concatenate(sums)
+
+    def log10(self, tree: ContextTree, row_of_context: np.ndarray) -> np.ndarray:
+        """Log10 probability of each sequence's last byte after the others, in the order they came."""
+        logs = np.zeros(self.order.size)
+        for bit in range(8):
+            levels, first, _ = self._nodes(bit)
+            key = self.top[first]
+            at = row_of_context[key >> 8], (1 << bit) - 1 + ((key & 0xFF) >> (8 - bit))
+            mixed = np.stack([tree.settled[at], tree.rest[at], tree.ending[at]]).astype(float)
+            for bits, share, parent, _ in reversed(levels):
+                mixed = np.stack(_mix(bits, share, mixed[:, parent]))
+            one = mixed[2][levels[0][3]]
+            logs += np.log10(np.where(self.levels[0][0] >> (7 - bit) & 1, one, 1 - one))
+        out = np.empty_like(logs)
+        out[self.order] = logs
+        return out
+
+
+def _by_branch(counts: DataFrame) -> DataFrame:
+    """Sequences (key, n), all of a three-byte context together."""
+    branch = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFFFF))
+    return counts.select(branch.alias("branch"), "key", "n").repartition("branch").sortWithinPartitions("branch")
+
+
+def _whole_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of many branches at once, none of them cut."""
+    held: list[np.ndarray] = []
+    size = 0
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        size += batch.num_rows
+        if batch.num_rows and size > _ROWS_AT_ONCE and held[-1][0, 0] != held[-1][0, -1]:
+            rows = np.concatenate(held, axis=1)
+            cut = np.searchsorted(rows[0], rows[0, -1])
+            yield rows[1, :cut], rows[2, :cut]
+            held, size = [rows[:, cut:]], rows.shape[1] - cut
+    if size:
+        rows = np.concatenate(held, axis=1)
+        yield rows[1], rows[2]
+
+
+def _evidence_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for keys, counts in _whole_branches(batches):
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, _Branches(keys, counts).evidence())), ["node", "evidence"])
+
+
+def _sequence_logs(counts: DataFrame, tree: ContextTree) -> DataFrame:
+    """(key, n, log) of sequences; those with no count are predicted from the others."""
+    def logs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = tree.row_of_context()
+        for keys, n in _whole_branches(batches):
+            found = _Branches(keys, n).log10(tree, rows).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), pa.array(found)], ["key", "n", "log"])
+
+    return _by_branch(counts).mapInArrow(logs, "key bigint, n bigint, log float")
+
+
+class _KnownLogs:
+    """A hash table from sequences to log10 probabilities, the most frequent first in each slot."""
+
+    def __init__(self, keys: np.ndarray, sizes: np.ndarray, logs: np.ndarray):
+        self.shift = np.uint64(64 - max(keys.size.bit_length(), 1))
+        slots = self._slots(keys)
+        self.first = np.zeros((1 << 64 - int(self.shift)) + 1, np.int32)
+        np.cumsum(np.bincount(slots, minlength=self.first.size - 1), out=self.first[1:])
+        order = np.lexsort((-sizes, slots))
+        del slots
+        self.keys, self.logs = np.full(keys.size + 1, -1), np.zeros(keys.size + 1, np.float32)
+        self.keys[:-1], self.logs[:-1] = keys[order], logs[order]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's logarithm, zero where it is unknown, and the places of the unknown."""
+        slots = self._slots(keys)
+        at = self.first[slots]
+        hit = self.keys[at] == keys
+        logs = np.where(hit, self.logs[at], np.float32(0))
+        unknown, left = [], np.flatnonzero(~hit)
+        while left.size:
+            at[left] += 1
+            more = at[left] < self.first[slots[left] + 1]
+            unknown.append(left[~more])
+            left = left[more]
+            hit = self.keys[at[left]] == keys[left]
+            logs[left[hit]] = self.logs[at[left[hit]]]
+            left = left[~hit]
+        return logs, np.sort(np.concatenate([np.empty(0, np.int64), *unknown]))
 
 
 @dataclass
@@ -223,6 +381,8 @@ class CorpusModel:
     """What scoring needs of the training corpus."""
 
     tree: ContextTree
+    sequence_counts: DataFrame  # key, n
+    known: Broadcast  # of _KnownLogs
     word_counts: DataFrame  # key, n
     common: tuple[np.ndarray, np.ndarray]  # keys, counts
     tokens: int
@@ -238,19 +398,34 @@ def train(docs: DataFrame, text_col: str = "text") -> CorpusModel:
     words = counts.filter(F.col("kind") == _WORD).select("key", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toArrow()
-    # No more than 2**24 rows each, whatever the corpus: the model's size is fixed.
-    four = counts.filter(F.col("kind") == _BYTES).withColumn("context", F.shiftright("key", 8))
-    three = (four.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFFFF)).alias("key"))
+    sequences = counts.filter(F.col("kind") == _BYTES).select("key", "n")
+    # Two bytes of context have no more than 2**16 values, whatever the corpus.
+    three = (sequences.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFFFF)).alias("key"))
              .agg(F.sum("n").alias("n")).toArrow())
-    kept = (four.groupBy("context").agg(F.sum("n").alias("seen"))
-            .orderBy(F.desc("seen"), "context").limit(DEEPEST_CONTEXTS).select("context"))
-    deep = four.join(F.broadcast(kept), "context").select("key", "n").toArrow()
-    tree = ContextTree.build(*_columns(three), _columns(deep))
-    return CorpusModel(tree, words, _columns(common), tokens, distinct)
+    evidence = (_by_branch(sequences).mapInArrow(_evidence_rows, "node bigint, evidence double")
+                .groupBy("node").agg(F.sum("evidence").alias("evidence")).toArrow())
+    tree = ContextTree.build(*_columns(three), *_columns(evidence))
+    # Broadcast by itself, the table is held once here and once in each Python worker.
+    known = docs.sparkSession.sparkContext.broadcast(_KnownLogs(*_columns(
+        _sequence_logs(sequences, tree).filter(F.col("n") >= _least_common(sequences))
+        .select("key", F.log2("n").cast("tinyint"), "log").toArrow())))
+    return CorpusModel(tree, sequences, known, words, _columns(common), tokens, distinct)
+
 
+def _least_common(sequences: DataFrame) -> int:
+    """The smallest count that no more than ``COMMON_SEQUENCES`` sequences reach, in steps of an eighth of a doubling."""
+    sizes = (sequences.groupBy(F.floor(F.log2("n") * 8).alias("size")).agg(F.count("*"), F.min("n")).collect())
+    least, reached = 1 << 62, 0
+    for _, distinct, smallest in sorted(sizes, reverse=True):
+        reached += distinct
+        if reached > COMMON_SEQUENCES:
+            break
+        least = smallest
+    return least
 
-def _columns(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return counts["key"].to_numpy(), counts["n"].to_numpy()
+
+def _columns(counts: pa.Table) -> tuple[np.ndarray, ...]:
+    return tuple(column.to_numpy() for column in counts.columns)
 
 
 class _WordPlaces(dict):
@@ -278,15 +453,24 @@ def score(docs: DataFrame, model: CorpusModel, text_col: str = "text") -> DataFr
     empty result. Input columns of these names are replaced.
     """
     added = ["n_tokens", "n_known", "word_score", "tree_score", "bits_per_byte"]
-    tree, (common, counts) = model.tree, model.common
+    known_logs, (common, counts) = model.known, model.common
     total = np.log10(model.tokens + 0.5 * (model.distinct + 1))
     logs = np.log10(counts + 0.5) - total
 
-    @text_udf("struct<tokens:bigint,known:bigint,words:double,tree:double,bytes:bigint,rare:array<bigint>>")
+    def tree_scores(texts: list[bytes]) -> Iterator[tuple[float, np.ndarray]]:
+        """For each text: the known bytes' log10 probability, and the sequences of the others."""
+        keys, ours, starts = _sequences(texts)
+        logs, unknown = known_logs.value.find(keys)
+        unknown = unknown[ours[unknown]]
+        sums = np.add.reduceat(np.where(ours, logs, 0), starts, dtype=float)
+        return zip(sums, np.split(keys[unknown], np.searchsorted(unknown, starts[1:])), strict=True)
+
+    @text_udf("struct<tokens:bigint,known:bigint,words:double,bytes:bigint,rare:array<bigint>,"
+              "tree:double,unknown:array<bigint>>")
     def local(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        rows, places = tree.row_of_context(), _WordPlaces(common)
+        places = _WordPlaces(common)
         for batch in batches:
-            out, tree_scores, texts, held = [], [], [], 0
+            out, trees, texts, held = [], [], [], 0
             for text in batch:
                 data = (text or "").encode()
                 found = np.fromiter(map(places.__getitem__, _words(data)), np.int64)
@@ -296,13 +480,12 @@ def score(docs: DataFrame, model: CorpusModel, text_col: str = "text") -> DataFr
                 texts.append(data)
                 held += len(data)
                 if held > _BYTES_AT_ONCE // 8:
-                    tree_scores.append(tree.log10(texts, rows))
+                    trees += tree_scores(texts)
                     texts, held = [], 0
             if texts:
-                tree_scores.append(tree.log10(texts, rows))
-            frame = pd.DataFrame(out, columns=["tokens", "known", "words", "bytes", "rare"])
-            frame.insert(3, "tree", np.concatenate([*tree_scores, np.empty(0)]))
-            yield frame
+                trees += tree_scores(texts)
+            yield pd.DataFrame([(*row, *tree) for row, tree in zip(out, trees, strict=True)],
+                               columns=["tokens", "known", "words", "bytes", "rare", "tree", "unknown"])
 
     kept = [c for c in docs.columns if c not in (text_col, *added)]
     scored = docs.select(*kept, local(F.col(text_col).cast("string")).alias("__s")).checkpoint()
@@ -312,11 +495,19 @@ def score(docs: DataFrame, model: CorpusModel, text_col: str = "text") -> DataFr
             .join(model.word_counts, "key", "left")
             .groupBy("__row").agg(F.count("n").alias("__known"),
                                   F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - float(total)).alias("__words")))
-    return scored.join(rare, "__row", "left").select(
+    unknown = scored.select("__row", F.explode("__s.unknown").alias("key"))
+    asked = unknown.select("key").distinct()
+    # Asked with no count of its own, a sequence is predicted beside all that share its context.
+    answers = (_sequence_logs(model.sequence_counts.unionByName(asked.withColumn("n", F.lit(0).cast("bigint")))
+                              .groupBy("key").agg(F.sum("n").alias("n")), model.tree)
+               .select("key", "log").join(asked, "key", "left_semi"))
+    deep = unknown.join(answers, "key").groupBy("__row").agg(F.sum(F.col("log").cast("double")).alias("__tree"))
+    tree_score = F.col("__s.tree") + F.coalesce("__tree", F.lit(0.0))
+    return scored.join(rare, "__row", "left").join(deep, "__row", "left").select(
         *kept,
         F.col("__s.tokens").alias("n_tokens"),
         (F.col("__s.known") + F.coalesce("__known", F.lit(0))).alias("n_known"),
         (F.col("__s.words") + F.coalesce("__words", F.lit(0.0))).alias("word_score"),
-        F.col("__s.tree").alias("tree_score"),
-        (-F.col("__s.tree") * float(np.log2(10)) / F.col("__s.bytes")).alias("bits_per_byte"),
+        tree_score.alias("tree_score"),
+        (-tree_score * float(np.log2(10)) / F.col("__s.bytes")).alias("bits_per_byte"),
     )

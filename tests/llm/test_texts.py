@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from functools import cache
+from math import lgamma, log, pi
 
 import numpy as np
 import pytest
@@ -81,6 +83,74 @@ def test_word_scores_and_probabilities(spark, docs):
     assert score(docs.limit(0), train(docs.limit(0))).count() == 0
 
 
+def weighted_tree(texts: list[bytes]):
+    """Log10 probability of a text by context-tree weighting, node by node."""
+    seen = Counter()  # (context, bits so far, bit)
+    for data in texts:
+        padded = bytes(6) + data + b"\0"
+        for i in range(6, len(padded)):
+            bits = f"{padded[i]:08b}"
+            seen.update((padded[i - d:i], bits[:k], bits[k]) for d in range(7) for k in range(8))
+    children = {}
+    for context, before, _ in seen:
+        if context:
+            children.setdefault((context[1:], before), set()).add(context)
+
+    def own(context, before):
+        a, b = seen[context, before, "0"], seen[context, before, "1"]
+        return lgamma(a + 0.5) + lgamma(b + 0.5) - lgamma(a + b + 1) - log(pi), (b + 0.5) / (a + b + 1), a + b
+
+    @cache
+    def whole(context, before):
+        alone = own(context, before)[0]
+        return alone if len(context) == 6 else np.logaddexp(alone, below(context, before)) - log(2)
+
+    def below(context, before):
+        return sum(whole(c, before) for c in children[context, before])
+
+    def one(context, before):
+        settled, rest, ending = 0.0, 1.0, 0.5
+        for d in range(7):
+            node = context[6 - d:]
+            alone, estimate, n = own(node, before)
+            if not n:
+                break
+            ending = settled + rest * estimate
+            if d < 6:
+                share = 1 / (1 + np.exp(np.clip(below(node, before) - alone, -700, 700)))
+                settled, rest = settled + rest * share * estimate, rest * (1 - share)
+        return ending
+
+    def score_of(data):
+        padded = bytes(6) + data + b"\0"
+        steps = [(padded[i - 6:i], f"{padded[i]:08b}", k) for i in range(6, len(padded)) for k in range(8)]
+        return sum(np.log10(p if bits[k] == "1" else 1 - p) for c, bits, k in steps for p in [one(c, bits[:k])])
+
+    return score_of
+
+
+@pytest.mark.parametrize("remembered", [1 << 22, 50])
+def test_tree_scores_mix_all_depths(spark, docs, monkeypatch, remembered):
+    from strata.llm import scoring
+
+    monkeypatch.setattr(scoring, "COMMON_SEQUENCES", remembered)
+    monkeypatch.setattr(scoring, "_ROWS_AT_ONCE", 700)
+    corpus = docs.filter("doc_id < 12")
+    expected = weighted_tree([r["text"].encode() for r in corpus.collect()])
+    odd = spark.createDataFrame([(900, "中文 \0 ka"), (901, "zzzz"), (902, "")], "doc_id long, text string")
+    texts = docs.filter("doc_id < 20").select("doc_id", "text").unionByName(odd)
+    found = {r["doc_id"]: r["tree_score"] for r in score(texts, train(corpus)).collect()}
+    for r in texts.collect():
+        assert found[r["doc_id"]] == pytest.approx(expected(r["text"].encode()), rel=1e-4)
+
+
+def test_a_byte_far_back_decides(spark):
+    corpus = spark.createDataFrame([("a-----b",), ("c-----d",)] * 50, "text string")
+    texts = spark.createDataFrame([("a-----b",), ("a-----d",)], "text string")
+    right, wrong = (r["tree_score"] for r in score(texts.withColumn("is", F.col("text")), train(corpus)).orderBy("is").collect())
+    assert right > wrong + 1
+
+
 def test_reordered_benchmark_texts_are_found(spark, docs):
     item = prose(7, 30, "yy").split()
     items = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (3, None)], "item_id long, text string")
