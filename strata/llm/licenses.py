@@ -1,20 +1,54 @@
 """Find the licence of every file of a source tree.
 
-Lines that speak of a licence, and the whole text of licence files, are
-compared with templates by the cosine of their TF-IDF vectors. A file without a
-licence of its own inherits that of the licence file in the nearest directory
+SPDX tags name their licence. Other sentences and lines that speak of a licence,
+wrapped or not, and the whole text of licence files, are compared with templates
+by the cosine of their TF-IDF vectors. A file without a licence of its own inherits that of the licence file in the nearest directory
 above it.
 """
 
 from __future__ import annotations
 
-from math import log
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Short forms and opening words of common licences, by SPDX identifier.
+
+
+def _gnu(identifier: str, name: str, version: str, date: str, work: str = "program") -> tuple:
+    """Title and standard headers of a version of a GNU licence."""
+    return tuple((identifier, text) for text in (
+        f"GNU {name} Version {version}, {date}",
+        f"GNU {name} version {version}",
+        f"GNU {name} v{version}",
+        f"Licensed under the GNU {name}, version {version}.",
+        f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as "
+        f"published by the Free Software Foundation; either version {version} of the License, or (at your option) any "
+        "later version.",
+        f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} "
+        f"version {version} as published by the Free Software Foundation.",
+    ))
+
+
+#: Titles, standard headers, short forms and opening words of common licences, by SPDX identifier.
 TEMPLATES = (
+    *_gnu("GPL-2.0", "General Public License", "2", "June 1991"),
+    *_gnu("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    *_gnu("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999", "library"),
+    *_gnu("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007", "library"),
+    *_gnu("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
+    ("MIT", "The MIT License (MIT)"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", 'BSD 2-Clause "Simplified" License'),
+    ("BSD-3-Clause", 'BSD 3-Clause "New" or "Revised" License'),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal public domain dedication"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
@@ -27,14 +61,22 @@ TEMPLATES = (
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    # Both BSD licences open with this; only the longer one has the clause on names.
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0. Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0. Creative Commons Attribution-ShareAlike 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0. Creative Commons Attribution-NonCommercial 4.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
-_CUES = r"(?i)licen[sc]e|SPDX|permission is hereby|redistribution and use|public domain|\bCC BY"
+_CUES = r"(?i)licen[sc]e|SPDX|permission is hereby|permission to use|redistribution and use|endorse or promote|public domain|\bCC BY|\bCC0"
+_SPDX_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+_SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"
+#: What starts the lines of a comment, and blanks.
+_MARGIN = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|;+|--+|%+|<!--)?[ \t\r]*"
+_SENTENCE_END = r"(?<=[.!?])\s+(?![0-9])"
 _LICENCE_FILE = r"(?i)^(?:licen[sc]e|copying|unlicense)(?:[.-][^/]*)?$"
 
 
@@ -42,41 +84,47 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
 
 
-def _template_weights(spark: SparkSession, templates: tuple) -> DataFrame:
-    """(template, license, term, idf, weight); a few rows per template, their vectors of length one."""
+def match_templates(passages: DataFrame, templates: tuple = TEMPLATES) -> DataFrame:
+    """(passage, license, score): the nearest template of each distinct ``passage`` that shares a term with any.
+
+    A term's weight falls with the number of distinct passages and templates that hold it.
+    """
+    spark = passages.sparkSession
     rows = F.array(*[F.struct(F.lit(i).alias("template"), F.lit(name).alias("license"), F.lit(text).alias("text"))
                      for i, (name, text) in enumerate(templates)])
-    counted = (spark.range(1).select(F.inline(rows)).select("template", "license", F.explode(_terms(F.col("text"))).alias("term"))
-               .groupBy("template", "license", "term").agg(F.count("*").alias("tf")))
-    idf = counted.groupBy("term").agg((F.log(F.lit(1.0 + len(templates)) / F.count("*")) + 1).alias("idf"))
-    weighed = counted.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    length = weighed.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-    return weighed.join(length, "template").select("template", "license", "term", "idf",
-                                                   (F.col("weight") / F.col("length")).alias("weight"))
-
-
-def match_templates(passages: DataFrame, templates: tuple = TEMPLATES) -> DataFrame:
-    """(passage, license, score): the nearest template of each distinct ``passage`` that shares a term with any."""
-    weights = _template_weights(passages.sparkSession, templates)
-    unknown = float(log(1.0 + len(templates)) + 1)
-    terms = (passages.select("passage").distinct()
-             .select("passage", F.explode(_terms(F.col("passage"))).alias("term"))
+    known = (spark.range(1).select(F.inline(rows)).select("template", "license", F.explode(_terms(F.col("text"))).alias("term"))
+             .groupBy("template", "license", "term").agg(F.count("*").alias("tf")))
+    distinct = passages.select("passage").distinct()
+    terms = (distinct.select("passage", F.explode(_terms(F.col("passage"))).alias("term"))
              .groupBy("passage", "term").agg(F.count("*").alias("tf")))
+    total = distinct.agg((F.count("*") + 1.0 + len(templates)).alias("total"))
+    idf = (terms.select("term").unionByName(known.select("term")).groupBy("term").agg(F.count("*").alias("holders"))
+           .crossJoin(F.broadcast(total)).select("term", (F.log(F.col("total") / F.col("holders")) + 1).alias("idf")))
+    weighed = known.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
+    length = weighed.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
     # The templates' terms: as many rows as the constant above has words.
-    idf = weights.groupBy("term").agg(F.first("idf").alias("idf"),
-                                      F.collect_list(F.struct("template", "license", "weight")).alias("in"))
-    weighed = terms.join(F.broadcast(idf), "term", "left").withColumn("w", F.col("tf") * F.coalesce("idf", F.lit(unknown)))
-    length = F.sqrt(F.sum(F.col("w") * F.col("w")))
-    shares = F.transform("in", lambda t: F.struct(t["template"].alias("template"), t["license"].alias("license"),
-                                                  (t["weight"] * F.col("w")).alias("dot")))
-    lengths = weighed.groupBy("passage").agg(length.alias("length"))
-    dots = (weighed.select("passage", F.inline(shares))
+    shares = (weighed.join(length, "template").groupBy("term").agg(F.collect_list(
+        F.struct("template", "license", (F.col("weight") / F.col("length")).alias("weight"))).alias("in")))
+    weighed = terms.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))
+    lengths = weighed.groupBy("passage").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    dots = (weighed.join(F.broadcast(shares), "term")
+            .select("passage", F.inline(F.transform("in", lambda t: F.struct(
+                t["template"].alias("template"), t["license"].alias("license"), (t["weight"] * F.col("w")).alias("dot")))))
             .groupBy("passage", "template", "license").agg(F.sum("dot").alias("dot")))
-    return (dots.join(lengths, "passage").withColumn("score", F.col("dot") / F.col("length"))
+    return (dots.join(lengths, "passage").withColumn("score", F.round(F.col("dot") / F.col("length"), 9))
             .groupBy("passage").agg(F.max(F.struct("score", "license")).alias("best"))
             .select("passage", "best.license", "best.score"))
 
 
+def _passages(text: Column) -> Column:
+    """Sentences that speak of a licence, each line by itself and wrapped lines joined."""
+    plain = F.regexp_replace(text, _MARGIN, "")
+    joined = F.flatten(F.transform(F.split(plain, r"\n\s*\n"), lambda part: F.split(
+        F.regexp_replace(part, r"\s+", " "), _SENTENCE_END)))
+    lines = F.split(plain, rf"\n|{_SENTENCE_END}")
+    return F.array_distinct(F.filter(F.concat(lines, joined), lambda p: p.rlike(_CUES) & ~p.contains("SPDX-License-Identifier")))
+
+
 def _parent(path: Column) -> Column:
     """The directory of a file, with a slash at its end; empty for the top."""
     return F.regexp_replace(path, "[^/]*$", "")
@@ -94,8 +142,8 @@ def scan_licenses(
 ) -> DataFrame:
     """The other columns of ``files``, and ``license``, ``found_in`` and ``score``.
 
-    A file's own licence is that of the passage most like a template, at a
-    cosine of ``threshold`` or more. ``found_in`` is the file itself, or the
+    A file's own licence is that of its SPDX tag (score one) or of the passage
+    most like a template, at a cosine of ``threshold`` or more. ``found_in`` is the file itself, or the
     licence file that it inherits from; all three are NULL where there is none.
     Ties go to the alphabetically last licence. NULL and empty texts have no
     licence of their own, rows with a NULL path none at all, and rows that
@@ -104,12 +152,18 @@ def scan_licenses(
     """
     path, text = F.col(path_col), F.col(text_col)
     is_licence = F.regexp_extract(path, "[^/]*$", 0).rlike(_LICENCE_FILE)
-    sentences = F.filter(F.split(text, r"\n|(?<=[.!?])\s+"), lambda line: line.rlike(_CUES))
-    passages = files.filter(text.rlike(_CUES)).select(
-        path.alias("path"), F.explode(F.concat(sentences, F.when(is_licence, F.array(text)).otherwise(F.array())))
-        .alias("passage"))
-    own = (passages.join(match_templates(passages).filter(F.col("score") >= threshold), "passage")
-           .groupBy("path").agg(F.max(F.struct("score", "license")).alias("best")))
+    speaking = files.filter(text.rlike(_CUES))
+    passages = speaking.select(path.alias("path"), F.explode(F.concat(
+        _passages(text), F.when(is_licence, F.array(text)).otherwise(F.array()))).alias("passage"))
+    tags = speaking.select(path.alias("path"), F.explode(F.regexp_extract_all(text, F.lit(_SPDX_TAG), F.lit(1))).alias("tag")).select(
+        "path", F.lit(1.0).alias("score"), F.regexp_replace("tag", r"-only\b|-or-later\b|\+", "").alias("license"))
+    matches = passages.join(match_templates(passages).filter(F.col("score") >= threshold), "passage")
+    best = F.max(F.struct("score", "license"))
+    longer = F.max(F.when(F.col("license") == "BSD-3-Clause", F.struct("score", "license")))
+    own = (matches.select("path", "score", "license").unionByName(tags)
+           .groupBy("path").agg(best.alias("best"), longer.alias("longer"))
+           .select("path", F.when(F.col("best.license") == "BSD-2-Clause", F.coalesce("longer", "best"))
+                   .otherwise(F.col("best")).alias("best")))
     licence_files = (own.filter(F.regexp_extract("path", "[^/]*$", 0).rlike(_LICENCE_FILE))
                      .groupBy(_parent(F.col("path")).alias("above"))
                      .agg(F.max(F.struct("best.score", "best.license", "path")).alias("given")))

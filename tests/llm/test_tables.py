@@ -93,3 +93,27 @@ def test_conversations_read_back_as_given(spark):
     assert read_turns(two["formatted"]) == [("a\nb%0A", "<|image|>see<|audio|>"), ("", "")]
     assert [tuple(a) for a in two["attachments"]] == [("s3://x", "image", 512), ("y", "audio", 75)]
     assert two["attached_tokens"] == 587 and format_conversations(turns.limit(0)).count() == 0
+
+
+def test_common_forms_of_licences(spark):
+    gpl = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General "
+           "Public License as published by\nthe Free Software Foundation; either version 2 of the License, or\n"
+           "(at your option) any later version.\n\nThis program is distributed in the hope that it will be useful.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+           "the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n")
+    names = ("\n3. Neither the name of Example Ltd. nor the names of its contributors may be used to endorse or promote "
+             "products\nderived from this software without specific prior written permission.\n")
+    cases = {
+        "title/COPYING": ("          GNU GENERAL PUBLIC LICENSE\n             Version 2, June 1991\n\n Copyright (C) 1989", "GPL-2.0"),
+        "title/x.c": ("int x;", "GPL-2.0"),
+        "wrapped.c": ("/*\n * " + gpl.replace("\n", "\n * ") + "\n */", "GPL-2.0"),
+        "plain.c": (gpl.replace("\n", " "), "GPL-2.0"),
+        "lesser.c": ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999", "LGPL-2.1"),
+        "mit.py": ("# SPDX-License-Identifier: MIT\nx = 1", "MIT"),
+        "apache.c": ("/* SPDX-License-Identifier: Apache-2.0 */", "Apache-2.0"),
+        "either.rs": ("// SPDX-License-Identifier: MIT OR GPL-2.0-or-later", "MIT OR GPL-2.0"),
+        "two.c": (bsd, "BSD-2-Clause"), "three.c": (bsd + names, "BSD-3-Clause"), "bsd.txt": ("BSD 2-Clause License", "BSD-2-Clause"),
+        "prose.txt": ("The driver lost a licence\nand took the bus home.", None),
+    }
+    files = spark.createDataFrame([(path, text) for path, (text, _) in cases.items()], "path string, text string")
+    assert {r["path"]: r["license"] for r in scan_licenses(files).collect()} == {p: name for p, (_, name) in cases.items()}
