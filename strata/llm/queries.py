@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import benchmark_blocks, find_leaks
+from strata.llm.divergence import audit_sources
 from strata.llm.language import labelled_samples, language_column
 from strata.llm.neighbours import nearest_neighbours
 from strata.llm.packing import pack_documents
@@ -15,6 +17,9 @@ from strata.llm.private_data import KINDS, find_private
 from strata.llm.scoring import score, train
 from strata.llm.sharding import hilbert_shards
 from strata.llm.simhash import near_duplicates
+from strata.llm.token_files import read_documents, write_sequences
+from strata.llm.vector_codes import compress_vectors, with_group_error
+from strata.sources.store import shared_work_dir
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,3 +100,22 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4,096 tokens."""
     return pack_documents(_documents(spark, tables), word_tokenizer())
+
+
+def compressed_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding as four bytes, with its error and that of all embeddings with its label."""
+    coded, books = compress_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return with_group_error(coded.checkpoint(), "label", "label_error").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document's token ids lie in files of equal-length sequences, read back from the files."""
+    files = write_sequences(_documents(spark, tables), shared_work_dir(spark, "token-files"), word_tokenizer())
+    return read_documents(files)
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one off."""
+    return audit_sources(_documents(spark, tables))
