@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from strata.llm.texts import hand_over_few
 from strata.operators.joins import broadcast_if_bounded
-from strata.sources.store import ensure_checkpoint_dir
+from strata.sources.store import shared_work_dir
 
 #: Bytes of text whose words are sorted together (a longer text is sorted alone).
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 16_000_000
 #: After so many steps of eight bytes, what is still equal is compared as a whole.
 DEPTHS = 8
 #: Words and sources whose shares one task holds as a table.
@@ -145,29 +145,31 @@ def _ranked(rows: DataFrame, part: str) -> DataFrame:
 def _distances(cells: DataFrame) -> DataFrame:
     """(lang, source, item, value): how far each source's shares lie from those of each other one.
 
-    ``cells`` holds the share of every term that a source has and, with a NULL
-    term, that of terms it lacks. The table of terms and sources is cut into blocks of both, and a
-    task takes the terms of one block for two blocks of sources, so neither a
-    language nor a source is ever in one task.
+    ``cells`` holds the share of every term that a source has and, with its name
+    and a NULL term, that of terms it lacks. The table of terms and sources is
+    cut into blocks of both, and a task takes the terms of one block for two
+    blocks of sources, so neither a language nor a source is ever in one task.
     """
     def add_up(table: pa.Table) -> pa.Table:
-        known = table.filter(pc.is_null(table.column("term")))
-        names, base, side, size = (known.column(c).to_pylist() for c in ("source", "share", "side", "size"))
-        terms = table.filter(pc.is_valid(table.column("term")))
-        rows = terms.column("term").combine_chunks().dictionary_encode()
+        known, terms = table.filter(pc.is_null(table.column("term"))), table.filter(pc.is_valid(table.column("term")))
+        words = terms.column("term").combine_chunks().dictionary_encode()
         sides = []
-        for own in (0, 1):
-            mine = {name: i for i, name in enumerate(n for n, s in zip(names, side, strict=True) if s == own)}
-            shares = np.tile(np.array([b for b, s in zip(base, side, strict=True) if s == own], np.int64), (len(rows.dictionary) + 1, 1))
-            here = terms.column("side").to_numpy() == own
-            column = [mine[name] for name in terms.column("source").filter(pa.array(here)).to_pylist()]
-            shares[rows.indices.to_numpy()[here], column] = terms.column("share").to_numpy()[here]
-            sides.append((list(mine), shares))
+        for side in (0, 1):
+            own = known.filter(pc.equal(known.column("side"), side)).sort_by("place")
+            here = terms.column("side").to_numpy() == side
+            # The last row stands for terms that only sources of other blocks have.
+            shares = np.repeat(own.column("share").to_numpy()[None], len(words.dictionary) + 1, axis=0)
+            shares[words.indices.to_numpy()[here], terms.column("place").to_numpy()[here]] = terms.column("share").to_numpy()[here]
+            sides.append((own.column("source").to_pylist(), shares))
+        if table.column("left")[0] == table.column("right")[0]:
+            sides[1] = sides[0]
         (left, p), (right, q) = sides
-        times = np.ones((len(p), 1), np.int64)
-        times[-1] = size[0] - len(rows.dictionary)  # the last row stands for terms that only other blocks' sources have
-        found = [((p[:, [i]] - q) ** 2 // q * times).sum(axis=0) for i in range(len(left))]
-        pairs = [(a, b, int(found[i][j])) for i, a in enumerate(left) for j, b in enumerate(right) if a != b]
+        missing = known.column("size")[0].as_py() - len(words.dictionary)
+        pairs = []
+        for i, name in enumerate(left):
+            away = (p[:, [i]] - q) ** 2 // q
+            value = away[:-1].sum(axis=0) + away[-1] * missing
+            pairs += [(name, other, v) for other, v in zip(right, value.tolist(), strict=True) if other != name]
         return pa.table({
             "lang": pa.array([table.column("lang")[0].as_py()] * len(pairs), pa.string()),
             "source": pa.array([a for a, _, _ in pairs], pa.string()), "item": pa.array([b for _, b, _ in pairs], pa.string()),
@@ -193,19 +195,23 @@ def audit_sources(
     strings, repeated rows each; a source without terms is compared like any
     other; other columns are ignored; an empty table gives an empty result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark, folder = docs.sparkSession, shared_work_dir(docs.sparkSession, "source-terms")
     rows = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
                          for c, name in ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))])
     of_term = Window.partitionBy("lang", "term")
-    counts = (source_terms(rows)
-              .select("lang", "source", "term", "n", F.sum("docs").over(of_term).alias("held"), F.sum("n").over(of_term).alias("all_n"),
-                      (F.min("source").over(of_term) == F.col("source")).alias("first"))
-              .filter(F.col("held") >= least_docs).drop("held").checkpoint())
+    (source_terms(rows)
+     .select("lang", "source", "term", "n", F.sum("docs").over(of_term).alias("held"), F.sum("n").over(of_term).alias("all_n"),
+             (F.min("source").over(of_term) == F.col("source")).alias("first"))
+     .filter(F.col("held") >= least_docs).drop("held").write.parquet(f"{folder}/counts"))
+    counts = spark.read.parquet(f"{folder}/counts")
     of_lang = counts.groupBy("lang").agg(F.count_if("first").alias("terms"), F.sum("n").alias("lang_n"))
     of_source = counts.groupBy("lang", "source").agg(F.sum("n").alias("source_n"))
-    block = F.floor((F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1) / TABLE_SOURCES)
-    groups = (rows.select("lang", "source").distinct().join(of_lang, "lang", "left").join(of_source, ["lang", "source"], "left")
-              .fillna(0, ["terms", "lang_n", "source_n"]).withColumn("sources", block).checkpoint())
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    (rows.select("lang", "source").distinct().join(of_lang, "lang", "left").join(of_source, ["lang", "source"], "left")
+     .fillna(0, ["terms", "lang_n", "source_n"])
+     .select("*", (number % TABLE_SOURCES).alias("place"), F.floor(number / TABLE_SOURCES).alias("sources"))
+     .write.parquet(f"{folder}/groups"))
+    groups = spark.read.parquet(f"{folder}/groups")
     blocks = 1 + (groups.agg(F.max("terms")).first()[0] or 0) // TABLE_TERMS
     shares = counts.join(broadcast_if_bounded(groups), ["lang", "source"]).withColumn("share", _share("n", "source_n"))
 
@@ -213,18 +219,19 @@ def audit_sources(
     above = (shares.select("lang", "source", F.col("term").alias("item"), "share", expected.alias("expected")).filter("share > expected")
              .withColumn("value", F.expr("(share - expected) * (share - expected) div expected")))
 
-    # Every block of sources meets every other one of its language, on either side.
+    # Every block of sources meets every other one of its language, on either side, and itself once.
     others = groups.select("lang", F.col("sources").alias("other")).distinct()
     of_block = F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block")
     sizes = counts.filter("first").groupBy("lang", of_block).agg(F.count("*").alias("size"))
     base = (groups.withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
             .join(broadcast_if_bounded(sizes), ["lang", "block"], "left")
-            .select("lang", "source", "sources", F.lit(None).cast("string").alias("term"), "block",
+            .select("lang", "source", "place", "sources", F.lit(None).cast("string").alias("term"), "block",
                     F.when(F.col("terms") > 0, F.expr("1 + 1000000000 div (source_n + terms)")).otherwise(1).alias("share"),
                     F.coalesce("size", F.lit(0)).alias("size")))
-    held = shares.select("lang", "source", "sources", "term", of_block, "share", F.lit(0).alias("size"))
+    held = shares.select("lang", F.lit(None).cast("string").alias("source"), "place", "sources", "term", of_block, "share", F.lit(0).alias("size"))
     met = base.unionByName(held).join(broadcast_if_bounded(others), "lang")
-    sides = F.array(F.struct(F.lit(0).alias("side"), F.col("sources").alias("left"), F.col("other").alias("right")),
-                    F.struct(F.lit(1).alias("side"), F.col("other").alias("left"), F.col("sources").alias("right")))
-    pairs = _distances(met.select("lang", "source", "term", "share", "size", "block", F.inline(sides)))
+    left = F.struct(F.lit(0).alias("side"), F.col("sources").alias("left"), F.col("other").alias("right"))
+    right = F.struct(F.lit(1).alias("side"), F.col("other").alias("left"), F.col("sources").alias("right"))
+    sides = F.when(F.col("sources") == F.col("other"), F.array(left)).otherwise(F.array(left, right))
+    pairs = _distances(met.select("lang", "source", "place", "term", "share", "size", "block", F.inline(sides)))
     return _ranked(pairs, "pair").union(_ranked(above, "term").filter(F.col("rank") <= top_terms))
