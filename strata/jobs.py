@@ -176,6 +176,22 @@ def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.record_quality_report(report, _store(spark, "quality"))
 
 
+def quality_change_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quality query over the raw tables without and with the delivery in ``tables_dir``."""
+    from strata.plans import checks
+    from strata.sources.delivery import accepted_delivery
+    from strata.streaming.delivery import with_arrivals
+
+    store = _store(spark, "quality")
+    before = {n: raw_table(spark, tables_dir, n) for n in RAW_TABLES}
+    arrived = accepted_delivery(_delivery(spark, tables_dir))
+    after = {n: with_arrivals(before[n], arrived[n], n) for n in RAW_TABLES}
+    reports = [checks.record_quality_report(checks.quality_suite(
+        raw, {n: build(raw[n], REPORT_DATE) for n, build in SILVER_BUILDERS.items()}, REPORT_DATE), store)
+        for raw in (before, after)]
+    return checks.quality_change(*reports)
+
+
 # -- reports -----------------------------------------------------------------
 
 def _star_report(name: str, needs: str = "star"):
@@ -310,6 +326,12 @@ def repaired_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.repaired_sales_summary(raw_table(spark, tables_dir, "crm_sales_details"))
 
 
+def late_line_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import profiling
+
+    return profiling.late_line_arrivals(_delivery(spark, tables_dir))
+
+
 def cleaned_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strata.plans import profiling
     from strata.plans.silver import CLEANED_SCHEMAS

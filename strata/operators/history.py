@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import broadcast_if_bounded
+
 
 def keep_latest(
     df: DataFrame, keys: Sequence[str], order_by: str, tie_break: Sequence[str] | None = None
@@ -29,6 +31,16 @@ def keep_latest(
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
+def replace_by_key(df: DataFrame, newer: DataFrame, key: str) -> DataFrame:
+    """``newer`` and the rows of ``df`` whose ``key`` it doesn't hold.
+
+    Keys compare byte for byte; rows without a key are never replaced, and rows
+    of ``newer`` don't replace each other.
+    """
+    keys = broadcast_if_bounded(newer.select(key).filter(F.col(key).isNotNull()).distinct())
+    return df.join(keys, key, "left_anti").select(*df.columns).unionByName(newer)
+
+
 def close_intervals(
     df: DataFrame, keys: Sequence[str], start: str, end: str,
     tie_break: Sequence[str] = (),
@@ -124,3 +136,20 @@ def rows_before_within_key(df: DataFrame, keys: Sequence[str], value: str, out:
     j = j.join(fv, [F.col(k).eqNullSafe(F.col(f"__b_{k}")) for k in keys]
                + [F.col(value) == F.col("__b_v")], "left")
     return j.select(*df.columns, (F.col("__fv") - F.col("__fk")).cast("bigint").alias(out))
+
+
+def max_before(df: DataFrame, key: str, position: str, value: str, out: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``out``: the largest ``value`` on earlier rows of the same ``key`` (NULL if none has one).
+
+    Rows are in the order of ``position``, a number that repeats only on copies.
+    A key's rows are cut into blocks of positions. The largest value of each
+    block is carried over the later blocks, and a window inside each block does
+    the rest, so a key with a third of all rows is spread over many tasks.
+    """
+    blocks = df.withColumn("__block", F.expr(f"`{position}` div {block_rows}"))
+    earlier = Window.partitionBy(key).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (blocks.groupBy(key, "__block").agg(F.max(value).alias("__largest"))
+               .select(key, "__block", F.max("__largest").over(earlier).alias("__carried")))
+    inside = Window.partitionBy(key, "__block").orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+    return (blocks.join(broadcast_if_bounded(carried), [key, "__block"])
+            .select(*df.columns, F.greatest("__carried", F.max(value).over(inside)).alias(out)))

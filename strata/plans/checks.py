@@ -176,3 +176,16 @@ def record_quality_report(report: DataFrame, store: TableStore) -> DataFrame:
     (report.withColumn("run_id", F.lit(run_id)).withColumn("run_at", F.current_timestamp())
      .write.mode("append").parquet(path))
     return store.spark.read.parquet(path).filter(F.col("run_id") == run_id).select(*report.columns)
+
+
+def quality_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two quality reports side by side: check_name, kind, rows_before, rows_after, change, worse.
+
+    ``worse`` tells whether a violation check found more rows after than before;
+    it is NULL for listings.
+    """
+    later = after.select("check_name", F.col("result_rows").alias("rows_after"))
+    change = F.col("rows_after") - F.col("rows_before")
+    return before.withColumnRenamed("result_rows", "rows_before").join(later, "check_name").select(
+        "check_name", "kind", "rows_before", "rows_after", change.alias("change"),
+        F.when(F.col("kind") == "violation", change > 0).alias("worse"))

@@ -11,7 +11,7 @@ row per table and per run, with its duration.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -24,14 +24,17 @@ from strata.operators.history import keep_latest
 from strata.plans import gold
 from strata.plans.silver import CLEANED_SCHEMAS, SILVER_BUILDERS, silver_customers
 from strata.sources.delivery import (
-    MAX_REJECTS_PER_FILE, RAW_SCHEMAS, accepted_rows, delivery_lines_for, empty_raw_table,
-    parse_lines, rejected_lines, table_of_file,
+    MAX_REJECTS_PER_FILE, RAW_SCHEMAS, accepted_rows, delivery_lines_for, parse_lines,
+    rejected_lines, table_of_file,
 )
 from strata.sources.store import (
     TableStore, audit_row, list_subdirs, move, new_run_id, path_exists,
 )
+from strata.streaming.delivery import raw_table
 
-GOLD_TABLES = ["dim_customer", "dim_product", "fact_sales"]
+GOLD_COLUMNS = {"dim_customer": gold.DIM_CUSTOMER_COLUMNS, "dim_product": gold.DIM_PRODUCT_COLUMNS,
+                "fact_sales": gold.FACT_SALES_COLUMNS}
+GOLD_TABLES = list(GOLD_COLUMNS)
 
 
 def _rows_df(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
@@ -106,39 +109,31 @@ def _load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore, run_i
 
 
 def raw_tables_from_store(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
-    """The committed raw tables; a table never loaded reads as empty."""
-    out = {}
-    for t in RAW_SCHEMAS:
-        out[t] = (store.read("bronze", t) if store.current_path("bronze", t)
-                  else empty_raw_table(spark, t))
-    return out
+    """The raw tables as loads and streams have left them; a table never loaded reads as empty."""
+    return {t: raw_table(spark, store.root, t) for t in RAW_SCHEMAS}
 
 
 def load_silver(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore,
                 run_id: str | None = None, as_of: datetime = REPORT_DATE,
-                refresh_star: bool = True) -> DataFrame:
-    """Rebuild the six cleaned tables (then, by default, the star schema).
+                refresh_star: bool = True, tables: Iterable[str] = tuple(SILVER_BUILDERS)) -> DataFrame:
+    """Rebuild the cleaned ``tables``, all six by default (then, by default, the star schema).
 
-    One as-of time for every date rule and every ``dwh_create_date``. On a
-    failure the audit row is recorded and the error raised; tables written
+    One as-of time for every date rule and every ``dwh_create_date``. Each
+    table's audit row is written when the table is done. On a failure the table
+    and the run are recorded as failed and the error raised; tables written
     before it stay readable. Returns table_name, rows_written, status.
     """
     run_id = run_id or new_run_id()
-    run_started = time.time()
-    audits, result = [], []
-    for t, build in SILVER_BUILDERS.items():
-        started = time.time()
-        try:
-            _, rows = store.write(
-                "silver", t, conform_schema(build(raw[t], as_of), CLEANED_SCHEMAS[t], max_length=0), run_id)
-        except Exception as exc:
-            audits.append(audit_row(run_id, "silver", t, None, "failed", started, error=repr(exc)[:1000]))
-            store.append_audit(audits)
-            raise
-        audits.append(audit_row(run_id, "silver", t, rows, "ok", started))
-        result.append((t, rows, "ok"))
-    audits.append(audit_row(run_id, "silver", "*", sum(r[1] for r in result), "ok", run_started))
-    store.append_audit(audits)
+    run_started, result = time.time(), []
+    with recorded(store, run_id, "silver"):
+        for t in tables:
+            started = time.time()
+            with recorded(store, run_id, "silver", t):
+                _, rows = store.write(
+                    "silver", t, conform_schema(SILVER_BUILDERS[t](raw[t], as_of), CLEANED_SCHEMAS[t], max_length=0), run_id)
+            store.append_audit([audit_row(run_id, "silver", t, rows, "ok", started)])
+            result.append((t, rows, "ok"))
+        store.append_audit([audit_row(run_id, "silver", "*", sum(r[1] for r in result), "ok", run_started)])
     if refresh_star:
         refresh_gold(spark, store, run_id)
     return _rows_df(spark, result, "table_name string, rows_written bigint, status string")
@@ -146,8 +141,8 @@ def load_silver(spark: SparkSession, raw: dict[str, DataFrame], store: TableStor
 
 def refresh_gold(spark: SparkSession, store: TableStore, run_id: str | None = None) -> list[tuple]:
     """Write both dimensions and the fact from the committed cleaned tables,
-    then move the three published names to them together. If any write fails,
-    the names keep the previous run."""
+    then point the published names at them. If any step fails, the table and the
+    run are recorded as failed and the names keep the previous run."""
     run_id = run_id or new_run_id()
     silver = {t: store.read("silver", t) for t in SILVER_BUILDERS}
     builds = {
@@ -158,16 +153,16 @@ def refresh_gold(spark: SparkSession, store: TableStore, run_id: str | None = No
         "fact_sales": lambda done: gold.fact_sales(gold.sales_star(
             silver["crm_sales_details"], done["dim_customer"], done["dim_product"])),
     }
-    audits, result, done = [], [], {}
-    for name in GOLD_TABLES:
-        started = time.time()
-        with recorded(store, run_id, "gold", name):
-            path, rows = store.write("gold", name, builds[name](done), run_id, publish=False)
-        done[name] = spark.read.parquet(path)
-        audits.append(audit_row(run_id, "gold", name, rows, "ok", started))
-        result.append(("gold", name, rows))
-    store.append_audit(audits)
-    publish_gold_views(spark, store)
+    result, done = [], {}
+    with recorded(store, run_id, "gold"):
+        for name in GOLD_TABLES:
+            started = time.time()
+            with recorded(store, run_id, "gold", name):
+                path, rows = store.write("gold", name, builds[name](done), run_id, publish=False)
+            done[name] = spark.read.parquet(path)
+            store.append_audit([audit_row(run_id, "gold", name, rows, "ok", started)])
+            result.append(("gold", name, rows))
+        publish_gold_views(spark, store)
     return result
 
 
@@ -184,21 +179,22 @@ def _complete_gold_run(spark: SparkSession, store: TableStore) -> str:
 def publish_gold_views(spark: SparkSession, store: TableStore) -> DataFrame:
     """Expose ``dim_customer``, ``dim_product`` and ``fact_sales`` by name.
 
-    The names are views over the catalog tables ``gold.<name>``, which this
-    points at the newest run of ``store`` that wrote all three; every load and
-    merge does so again. Returns each name with the row count a full read gives
-    now (lazily).
+    The names are views that read the run named last in the table
+    ``gold/published`` of ``store``. Publishing adds the newest run that wrote
+    all three tables to it: one write, which moves all names at once or, if it
+    fails, none. Returns each name with the row count a full read gives now
+    (lazily).
     """
-    version = _complete_gold_run(spark, store)
-    parts = []
+    published = store.location("gold", "published")
+    version = _complete_gold_run(spark, store).removeprefix("v=")
+    _rows_df(spark, [(version,)], "run string").coalesce(1).write.mode("append").parquet(published)
+    for name, columns in GOLD_COLUMNS.items():
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT {', '.join(columns)} "
+                  f"FROM parquet.`{store.location('gold', name)}` WHERE v = (SELECT max(run) FROM parquet.`{published}`)")
+    out = None
     for name in GOLD_TABLES:
-        store.publish("gold", name, f"{store.location('gold', name)}/{version}")
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT * FROM `gold`.`{name}`")
-        parts.append(spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("view_name"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        part = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
+        out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -211,10 +207,11 @@ def refresh_warehouse(spark: SparkSession, lines: DataFrame, store: TableStore,
     """
     run_id = new_run_id()
     started = time.time()
-    bronze = load_bronze(spark, lines, store, run_id).collect()
-    silver = load_silver(spark, raw_tables_from_store(spark, store), store, run_id, as_of,
-                         refresh_star=False).collect()
-    golds = refresh_gold(spark, store, run_id)
+    with recorded(store, run_id, "warehouse"):
+        bronze = load_bronze(spark, lines, store, run_id).collect()
+        silver = load_silver(spark, raw_tables_from_store(spark, store), store, run_id, as_of,
+                             refresh_star=False).collect()
+        golds = refresh_gold(spark, store, run_id)
     rows = ([("bronze", r["table_name"], r["rows_loaded"]) for r in bronze]
             + [("silver", r["table_name"], r["rows_written"]) for r in silver] + golds)
     status = "failed" if any(r["status"] == "failed" for r in bronze) else "ok"

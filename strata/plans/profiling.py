@@ -4,14 +4,18 @@ declared columns, the changes the sales clean makes and their part in revenue.""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata import REPORT_DATE
 from strata.functions.dates import int_date_defect, int_to_date
-from strata.operators.cleaning import conform_schema, repaired_measures
+from strata.operators.cleaning import as_of_date, conform_schema, repaired_measures
+from strata.operators.history import max_before
 from strata.plans.silver import SALES_COLUMNS
+from strata.sources.delivery import delivery_lines_for, parse_lines
 
 SALES_DATES = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
 
@@ -134,3 +138,21 @@ def revenue_reconciliation(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
         "order_year", F.col("raw").alias("raw_amount"), (F.col("cleaned") - F.col("raw")).alias("repair_effect"),
         (F.col("fact") - F.col("cleaned")).alias("fanout_effect"), F.col("fact").alias("fact_amount"),
         F.col("repeats").alias("repeated_lines"), F.col("repeated").alias("repeated_amount"))
+
+
+def late_line_arrivals(lines: DataFrame, days: int = 90, as_of: datetime = REPORT_DATE) -> DataFrame:
+    """Per order date, the sales lines that a delivery brings long after newer ones.
+
+    A line is late if an earlier line of its file has an order date more than
+    ``days`` days newer; dates after ``as_of`` don't count as newer. Columns:
+    order_date, late_lines, amount (cleaned amounts, 0 if none) and max_days_late.
+    """
+    parsed = parse_lines(delivery_lines_for(lines, "crm_sales_details"), "crm_sales_details").filter("reason is null")
+    amount, _ = repaired_measures("sls_sales", "sls_quantity", "sls_price")
+    ordered = parsed.select("file", "line_no", int_to_date("sls_order_dt").alias("order_date"), amount.alias("amount"))
+    dated = ordered.withColumn("known", F.when(F.col("order_date") <= as_of_date(as_of), F.col("order_date")))
+    late = (max_before(dated, "file", "line_no", "known", "newest")
+            .withColumn("days_late", F.datediff("newest", "order_date")).filter(F.col("days_late") > days))
+    return late.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("late_lines"), F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("amount"),
+        F.max("days_late").alias("max_days_late"))

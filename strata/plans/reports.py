@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import REPORT_DATE
@@ -44,6 +44,15 @@ def sales_by_country_category(star: DataFrame) -> DataFrame:
     )
 
 
+def published_sales_by_country_category(spark: SparkSession) -> DataFrame:
+    """``sales_by_country_category`` over the star schema as it is published."""
+    customers, products = spark.table("dim_customer"), spark.table("dim_product")
+    return sales_by_country_category(
+        spark.table("fact_sales")
+        .join(broadcast_if_bounded(customers.select("customer_key", "country")), "customer_key", "left")
+        .join(broadcast_if_bounded(products.select("product_key", "category")), "product_key", "left"))
+
+
 def sales_by_month(star: DataFrame) -> DataFrame:
     return star.groupBy(
         F.year("order_date").alias("year"), F.month("order_date").alias("month")

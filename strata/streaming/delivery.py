@@ -7,8 +7,10 @@ more than the allowed number of rejected lines loads nothing.
 
 Exactly once per file: the stream's checkpoint records which files were
 offered, and a ledger (written last in each batch) records which batch
-attempt committed. Appended data and quarantined lines are read only through
-the ledger, so a batch replayed after a crash never shows twice.
+attempt committed, and to which full load of a table it adds. Appended data and
+quarantined lines are read only through the ledger, so a batch replayed after a
+crash never shows twice. ``raw_table`` gives a table's rows as loads and streams
+have left them: one layout for both.
 """
 
 from __future__ import annotations
@@ -21,14 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.operators.history import replace_by_key
 from strata.sources.delivery import (
-    MAX_REJECTS_PER_FILE, RAW_SCHEMAS, accepted_rows, delivery_lines_for, parse_lines,
-    raw_schema_ddl, read_delivery_lines, rejected_lines, table_of_file,
+    MAX_REJECTS_PER_FILE, RAW_SCHEMAS, REPLACED_BY_KEY, accepted_rows, delivery_lines_for, empty_raw_table,
+    parse_lines, raw_schema_ddl, read_delivery_lines, rejected_lines, table_of_file,
 )
-from strata.sources.store import path_exists
+from strata.sources.store import TableStore, path_exists
 
 LEDGER_SCHEMA = ("epoch bigint, attempt string, table_name string, file string, "
-                 "rows_appended bigint, rows_rejected bigint, status string")
+                 "rows_appended bigint, rows_rejected bigint, status string, base string")
 
 
 def _literal(uri: str) -> str:
@@ -72,6 +75,7 @@ class DeliveryBatchLoader:
             own = {f: v for (t, f), v in seen.items() if t == table}
             if not own:
                 continue
+            base = full_load(spark, self.root, table)
             failed = [f for f, (_, bad) in own.items() if bad > self.max_rejects]
             failed_df = spark.createDataFrame([(f,) for f in failed], "file string")
             accepted_rows(parsed[table], table, failed_df).write.parquet(
@@ -80,7 +84,7 @@ class DeliveryBatchLoader:
             rejects = r if rejects is None else rejects.unionByName(r)
             for f, (ok, bad) in own.items():
                 status = "failed" if f in failed else "ok"
-                ledger.append((epoch_id, attempt, table, f, 0 if status == "failed" else ok, bad, status))
+                ledger.append((epoch_id, attempt, table, f, 0 if status == "failed" else ok, bad, status, base))
         if rejects is not None:
             rejects.write.parquet(f"{self.root}/quarantine/{attempt}")
         # Written last: the batch counts only once its ledger entry exists.
@@ -88,15 +92,20 @@ class DeliveryBatchLoader:
             f"{self.root}/ledger/{attempt}")
 
 
-def stream_delivery(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
-                    max_files_per_trigger: int | None = None,
-                    available_now: bool = True) -> StreamingQuery:
-    """Start loading files that appear under ``landing_dir`` (any depth)."""
+def delivery_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of files under ``landing_dir`` (any depth), by path."""
     reader = (spark.readStream.format("text").option("lineSep", "\n")
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_dir).select(F.col("_metadata.file_path").alias("file"))
+    return reader.load(landing_dir).select(F.col("_metadata.file_path").alias("file"))
+
+
+def stream_delivery(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
+                    max_files_per_trigger: int | None = None,
+                    available_now: bool = True) -> StreamingQuery:
+    """Start loading files that appear under ``landing_dir`` (any depth)."""
+    files = delivery_files(spark, landing_dir, max_files_per_trigger)
     writer = (files.writeStream.foreachBatch(DeliveryBatchLoader(root))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -113,16 +122,37 @@ def committed_ledger(spark: SparkSession, root: str) -> DataFrame:
     return led.join(first, ["epoch", "attempt"])
 
 
+def full_load(spark: SparkSession, root: str, table: str) -> str | None:
+    """The name of the raw table's last full load, None if it was never loaded."""
+    path = TableStore(spark, root, register=False).current_path("bronze", table)
+    return path and path.rsplit("/", 1)[-1]
+
+
 def appended_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """All rows appended to ``table`` by committed batches."""
+    """All rows that committed batches added to ``table`` since its last full load."""
+    since = F.col("base").eqNullSafe(F.lit(full_load(spark, root, table)))
     attempts = [r["attempt"] for r in committed_ledger(spark, root)
-                .filter(F.col("table_name") == table).select("attempt").distinct().collect()]
+                .filter((F.col("table_name") == table) & since).select("attempt").distinct().collect()]
     paths = [f"{root.rstrip('/')}/bronze/{table}/{a}" for a in attempts]
     if not paths:
         return spark.createDataFrame([], raw_schema_ddl(table))
     return spark.read.schema(raw_schema_ddl(table)).parquet(*paths)
 
 
+def with_arrivals(given: DataFrame, arrived: DataFrame, table: str) -> DataFrame:
+    """A raw table after a delivery: ERP rows replace those with their key, all others join them."""
+    if table in REPLACED_BY_KEY:
+        return replace_by_key(given, arrived, REPLACED_BY_KEY[table])
+    return given.unionByName(arrived)
+
+
+def raw_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The raw table's last full load with what streams have added since; empty if neither exists."""
+    base = full_load(spark, root, table)
+    given = spark.read.parquet(f"{root.rstrip('/')}/bronze/{table}/{base}") if base else empty_raw_table(spark, table)
+    return with_arrivals(given, appended_rows(spark, root, table), table)
+
+
 def delivery_load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per raw table that received files: lines appended and rejected."""
     return (committed_ledger(spark, root).groupBy("table_name")

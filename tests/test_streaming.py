@@ -5,11 +5,17 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata import REPORT_DATE, jobs
+from strata.plans import loads
 from strata.plans.silver import silver_sales
 from strata.streaming.delivery import appended_rows, delivery_load_summary, stream_delivery
+from strata.sources.delivery import RAW_SCHEMAS, accepted_rows, delivery_lines_for, parse_lines
+from strata.sources.store import TableStore, new_run_id
+from strata.streaming.delivery import with_arrivals
+from strata.streaming.warehouse import stream_warehouse
 from strata.streaming.sales import clean_sales_stream, daily_revenue_stream, latest_snapshot
 
 
@@ -80,3 +86,55 @@ def test_streams_read_folder_tables(spark, sf0001, scratch):
     raw.repartition(3).write.parquet(f"{scratch}/crm_sales_details.parquet")
     assert jobs.stream_sales_silver(spark, scratch).count() == raw.count()
     assert jobs.stream_daily_revenue(spark, scratch).agg({"lines": "sum"}).first()[0] == raw.count()
+
+
+def _rows(spark, names=tuple(loads.GOLD_TABLES)):
+    return {n: Counter(map(tuple, spark.table(n).collect())) for n in names}
+
+
+def test_a_stopped_warehouse_stream_ends_like_one_batch_run(spark, sf0001, scratch, monkeypatch):
+    given = {t: spark.read.parquet(f"{sf0001}/{t}.parquet") for t in RAW_SCHEMAS}
+    lines = spark.read.parquet(f"{sf0001}/extract_lines.parquet").select("file", "line_no", "line")
+    country = given["erp_loc_a101"].filter("cid is not null").first()["cid"]
+    # Made up: one customer's country sent anew, twice.
+    lines = lines.union(spark.createDataFrame(
+        [("source_erp/LOC_A101/z.csv", i, t) for i, t in enumerate(["h", f"{country},FR", f"{country},DE"], 1)], lines.schema))
+
+    batch = TableStore(spark, f"{scratch}/batch")
+    arrived = {t: accepted_rows(parse_lines(delivery_lines_for(lines, t), t), t) for t in RAW_SCHEMAS}
+    loads.load_silver(spark, {t: with_arrivals(given[t], arrived[t], t) for t in RAW_SCHEMAS}, batch)
+    expected = _rows(spark)
+
+    store, run_id = TableStore(spark, f"{scratch}/stream"), new_run_id()
+    for t in RAW_SCHEMAS:
+        store.write("bronze", t, given[t], run_id)
+    loads.load_silver(spark, loads.raw_tables_from_store(spark, store), store)
+    before = _rows(spark)
+
+    def land(keep):
+        for name in sorted({r["file"] for r in lines.select("file").distinct().collect()}):
+            if keep(name):
+                path = f"{scratch}/landing/{name}"
+                os.makedirs(os.path.dirname(path), exist_ok=True)
+                with open(path, "w", newline="") as fh:
+                    fh.writelines(r["line"] + "\n" for r in lines.filter(F.col("file") == name).orderBy("line_no").collect())
+
+    def run():
+        stream_warehouse(spark, f"{scratch}/landing", store, f"{scratch}/ck").awaitTermination()
+
+    land(lambda name: "source_crm" in name)
+    fact = loads.gold.fact_sales
+    monkeypatch.setattr(loads.gold, "fact_sales", lambda star: star.select(F.raise_error(F.lit("made up"))))
+    with pytest.raises(Exception, match="made up"):
+        run()
+    assert _rows(spark) == before  # all three names still show the run before
+    failed = {(r["layer"], r["table_name"]) for r in store.audit().filter("status = 'failed'").collect()}
+    assert {("gold", "fact_sales"), ("gold", "*"), ("stream", "*")} <= failed
+    monkeypatch.setattr(loads.gold, "fact_sales", fact)
+    run()
+    assert _rows(spark) != before
+    land(lambda name: "source_erp" in name)
+    run()
+    assert _rows(spark) == expected
+    countries = loads.raw_tables_from_store(spark, store)["erp_loc_a101"].filter(F.col("cid") == country).collect()
+    assert sorted(r["cntry"] for r in countries) == ["DE", "FR"]
