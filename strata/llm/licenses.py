@@ -2,8 +2,11 @@
 
 SPDX tags name their licence. Other sentences and lines that speak of a licence,
 wrapped or not, and the whole text of licence files, are compared with templates
-by the cosine of their TF-IDF vectors. A file without a licence of its own inherits that of the licence file in the nearest directory
-above it.
+by the cosine of their TF-IDF vectors. A file without a licence of its own
+inherits that of the licence file in the nearest directory above it.
+
+The texts are read once: what they say of licences is written to a table, and
+each distinct passage goes on under its digest, however many files repeat it.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources.store import shared_work_dir
 
 
 def _gnu(identifier: str, name: str, version: str, date: str, work: str = "program") -> tuple:
@@ -85,19 +89,19 @@ def _terms(text: Column) -> Column:
 
 
 def match_templates(passages: DataFrame, templates: tuple = TEMPLATES) -> DataFrame:
-    """(passage, license, score): the nearest template of each distinct ``passage`` that shares a term with any.
+    """(passage, license, score): the nearest template of each distinct passage that shares a term with any.
 
-    A term's weight falls with the number of distinct passages and templates that hold it.
+    ``passages`` has each one's digest in ``passage`` and its text in ``said``. A term's weight falls with the number of distinct passages and templates that hold it.
     """
     spark = passages.sparkSession
     rows = F.array(*[F.struct(F.lit(i).alias("template"), F.lit(name).alias("license"), F.lit(text).alias("text"))
                      for i, (name, text) in enumerate(templates)])
     known = (spark.range(1).select(F.inline(rows)).select("template", "license", F.explode(_terms(F.col("text"))).alias("term"))
              .groupBy("template", "license", "term").agg(F.count("*").alias("tf")))
-    distinct = passages.select("passage").distinct()
-    terms = (distinct.select("passage", F.explode(_terms(F.col("passage"))).alias("term"))
+    distinct = passages.groupBy("passage").agg(F.first("said").alias("said"))
+    terms = (distinct.select("passage", F.explode(_terms(F.col("said"))).alias("term"))
              .groupBy("passage", "term").agg(F.count("*").alias("tf")))
-    total = distinct.agg((F.count("*") + 1.0 + len(templates)).alias("total"))
+    total = passages.select("passage").distinct().agg((F.count("*") + 1.0 + len(templates)).alias("total"))
     idf = (terms.select("term").unionByName(known.select("term")).groupBy("term").agg(F.count("*").alias("holders"))
            .crossJoin(F.broadcast(total)).select("term", (F.log(F.col("total") / F.col("holders")) + 1).alias("idf")))
     weighed = known.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
@@ -142,8 +146,8 @@ def scan_licenses(
 ) -> DataFrame:
     """The other columns of ``files``, and ``license``, ``found_in`` and ``score``.
 
-    A file's own licence is that of its SPDX tag (score one) or of the passage
-    most like a template, at a cosine of ``threshold`` or more. ``found_in`` is the file itself, or the
+    A file's own licence is that of its SPDX tag, as written there (score one), or
+    of the passage most like a template, at a cosine of ``threshold`` or more. ``found_in`` is the file itself, or the
     licence file that it inherits from; all three are NULL where there is none.
     Ties go to the alphabetically last licence. NULL and empty texts have no
     licence of their own, rows with a NULL path none at all, and rows that
@@ -152,12 +156,16 @@ def scan_licenses(
     """
     path, text = F.col(path_col), F.col(text_col)
     is_licence = F.regexp_extract(path, "[^/]*$", 0).rlike(_LICENCE_FILE)
-    speaking = files.filter(text.rlike(_CUES))
-    passages = speaking.select(path.alias("path"), F.explode(F.concat(
-        _passages(text), F.when(is_licence, F.array(text)).otherwise(F.array()))).alias("passage"))
-    tags = speaking.select(path.alias("path"), F.explode(F.regexp_extract_all(text, F.lit(_SPDX_TAG), F.lit(1))).alias("tag")).select(
-        "path", F.lit(1.0).alias("score"), F.regexp_replace("tag", r"-only\b|-or-later\b|\+", "").alias("license"))
-    matches = passages.join(match_templates(passages).filter(F.col("score") >= threshold), "passage")
+    whole = F.when(is_licence, F.array(text)).otherwise(F.array())
+    folder = shared_work_dir(files.sparkSession, "licences")
+    (files.filter(text.rlike(_CUES) & path.isNotNull())
+     .select(path.alias("path"), F.concat(_passages(text), whole).alias("said"),
+             F.regexp_extract_all(text, F.lit(_SPDX_TAG), F.lit(1)).alias("tags")).write.parquet(folder))
+    speaking = files.sparkSession.read.parquet(folder)
+    passages = speaking.select("path", F.explode("said").alias("said")).withColumn("passage", F.unhex(F.md5("said")))
+    tags = speaking.select("path", F.lit(1.0).alias("score"), F.explode("tags").alias("license"))
+    matches = passages.select("path", "passage").join(
+        match_templates(passages.drop("path")).filter(F.col("score") >= threshold), "passage")
     best = F.max(F.struct("score", "license"))
     longer = F.max(F.when(F.col("license") == "BSD-3-Clause", F.struct("score", "license")))
     own = (matches.select("path", "score", "license").unionByName(tags)

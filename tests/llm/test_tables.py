@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from strata.llm.chat import PART, format_conversations, read_turns, unescape
-from strata.llm.licenses import scan_licenses
+from strata.llm.licenses import TEMPLATES, match_templates, scan_licenses
 from strata.llm.neighbours import nearest_neighbours
 from strata.llm.private_data import find_private, redact
 from strata.llm.sharding import hilbert_index, hilbert_shards
@@ -111,9 +113,27 @@ def test_common_forms_of_licences(spark):
         "lesser.c": ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999", "LGPL-2.1"),
         "mit.py": ("# SPDX-License-Identifier: MIT\nx = 1", "MIT"),
         "apache.c": ("/* SPDX-License-Identifier: Apache-2.0 */", "Apache-2.0"),
-        "either.rs": ("// SPDX-License-Identifier: MIT OR GPL-2.0-or-later", "MIT OR GPL-2.0"),
+        "either.rs": ("// SPDX-License-Identifier: MIT OR GPL-2.0-or-later", "MIT OR GPL-2.0-or-later"),
         "two.c": (bsd, "BSD-2-Clause"), "three.c": (bsd + names, "BSD-3-Clause"), "bsd.txt": ("BSD 2-Clause License", "BSD-2-Clause"),
         "prose.txt": ("The driver lost a licence\nand took the bus home.", None),
     }
     files = spark.createDataFrame([(path, text) for path, (text, _) in cases.items()], "path string, text string")
     assert {r["path"]: r["license"] for r in scan_licenses(files).collect()} == {p: name for p, (_, name) in cases.items()}
+
+
+def test_templates_are_matched_by_plain_cosine(spark):
+    said = [text for _, text in TEMPLATES[::3]] + ["The license of this work is granted by Anna.", "public domain license license 2", ""]
+    passages = spark.createDataFrame([(bytes([i]), text) for i, text in enumerate(said)] * 2, "passage binary, said string")
+    terms = [Counter(re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", text.lower())) for text in [*said, *(t for _, t in TEMPLATES)]]
+    held = Counter(term for found in terms for term in found)
+    idf = {term: np.log((1 + len(terms)) / n) + 1 for term, n in held.items()}
+
+    def cosine(a, b):
+        def size(x):
+            return sum((n * idf[t]) ** 2 for t, n in x.items()) ** 0.5
+        return round(sum(n * b[t] * idf[t] ** 2 for t, n in a.items()) / (size(a) * size(b)), 9)
+    found = {r["passage"][0]: (r["license"], r["score"]) for r in match_templates(passages).collect()}
+    for i, own in enumerate(terms[:len(said) - 1]):
+        score, name = max((cosine(own, other), name) for (name, _), other in zip(TEMPLATES, terms[len(said):], strict=True))
+        assert found[i][0] == name and abs(found[i][1] - score) < 1e-8
+    assert len(said) - 1 not in found
