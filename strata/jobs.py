@@ -391,6 +391,12 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
         silver_sales(spark, tables_dir), silver_customers(spark, tables_dir), as_of=REPORT_DATE)
 
 
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import insights
+
+    return insights.recommend_products(silver_sales(spark, tables_dir), silver_products(spark, tables_dir))
+
+
 def sales_forecast_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strata.plans import insights
 

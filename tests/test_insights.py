@@ -93,3 +93,26 @@ def test_more_segments_than_usual(spark, sf0001):
     recency = {r["lapsed"]: r["days"] for r in seg.groupBy(F.col("segment_name").startswith("lapsed").alias("lapsed"))
                .agg(F.avg("recency").alias("days")).collect()}
     assert recency.get(True, 1e9) > recency.get(False, 0)
+
+
+def test_every_rank_of_a_recommendation_is_filled(spark):
+    # Made up: two tastes, a customer who owns nearly everything, and one who owns all.
+    lines = [(c, f"p{2 * i + c % 2:02d}") for c in range(20) for i in range(5) if (i + c) % 5]
+    lines += [(100, f"p{i:02d}") for i in range(12)] + [(101, f"p{i:02d}") for i in range(14)] + [(None, "p01"), (3, None), (5, "gone")]
+    sales = spark.createDataFrame(lines * 2, "sls_cust_id bigint, sls_prd_key string")
+    products = spark.createDataFrame([(f"p{i:02d}", None) for i in range(14)] + [("p00", None), ("", None), (None, None), ("old", "x")],
+                                     "prd_key string, prd_end_dt string")
+    found = {}
+    for r in sorted(insights.recommend_products(sales, products, most=3).collect(), key=lambda r: (r["sls_cust_id"], r["rank"])):
+        found.setdefault(r["sls_cust_id"], []).append(r)
+    owned = {c: {p for x, p in lines if x == c} for c, _ in lines if c is not None}
+    assert set(found) == set(owned) - {101} and len(found[100]) == 2
+    for customer, rows in found.items():
+        names = [r["product_number"] for r in rows]
+        assert [r["rank"] for r in rows] == list(range(1, min(3, 14 - len(owned[customer] - {"gone"})) + 1))
+        assert len(set(names)) == len(names) and not set(names) & (owned[customer] | {"", None, "old"})
+        assert [r["score"] for r in rows] == sorted((r["score"] for r in rows), reverse=True)
+    # The first suggestion is the one product of the customer's taste that is still missing.
+    right = [int(found[c][0]["product_number"][1:]) % 2 == c % 2 for c in range(20)]
+    assert sum(right) >= 18
+    assert insights.recommend_products(sales.limit(0), products).count() == 0
