@@ -1,10 +1,10 @@
 """Format conversations of typed parts as training texts, and read them back.
 
 Each turn holds parts: text, images, audio, documents. A visitor turns every
-part into text: text is escaped, so that it can never pass for a mark of the
-template, and any other part becomes a placeholder. The attachments are
-recorded in the order of their placeholders, each with the number of tokens
-that it will expand to.
+part into text: neighbouring texts are joined and escaped as one, so that they
+can never pass for a mark of the template, and any other part becomes a
+placeholder. The attachments are recorded in the order of their placeholders,
+each with the number of tokens that it will expand to.
 """
 
 from __future__ import annotations
@@ -31,10 +31,21 @@ class PartVisitor:
 
     tokens_per_unit: dict[str, int] = field(default_factory=lambda: {"image": 256, "audio": 25, "document": 800})
 
+    def flatten(self, parts: Column) -> Column:
+        """All parts as one text."""
+        others = F.filter(F.transform(parts, lambda p, i: F.when(~self.is_text(p), i)), lambda i: i.isNotNull())
+        stops = F.concat(others, F.array(F.size(parts)))
+
+        def up_to(stop: Column, i: Column) -> Column:
+            first = F.when(i > 0, F.get(stops, i - 1) + 1).otherwise(0)
+            texts = F.transform(F.slice(parts, first + 1, stop - first), lambda p: F.coalesce(p["text"], F.lit("")))
+            return F.concat(escape(F.array_join(texts, "")),
+                            F.when(stop < F.size(parts), self.placeholder(F.get(parts, stop))).otherwise(""))
+        return F.array_join(F.transform(stops, up_to), "")
+
     def placeholder(self, part: Column) -> Column:
         kind = F.when(part["kind"].isin(*self.tokens_per_unit), part["kind"]).otherwise("file")
-        return F.when(self.is_text(part), escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-            F.concat(F.lit("<|"), kind, F.lit("|>")))
+        return F.concat(F.lit("<|"), kind, F.lit("|>"))
 
     def tokens(self, part: Column) -> Column:
         units = F.coalesce(part["units"], F.lit(1))
@@ -85,7 +96,7 @@ def format_conversations(
     # In a role, a line break would end it: percent signs and line breaks are coded.
     name = F.replace(F.replace(escape(F.coalesce(role, F.lit(""))), F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
     turn = F.struct(F.col(order).alias("place"), name.alias("role"),
-                    F.array_join(F.transform(given, see.placeholder), "").alias("body"), attached.alias("attached"))
+                    see.flatten(given).alias("body"), attached.alias("attached"))
     whole = turns.groupBy(conversation).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def span(done: Column, t: Column) -> Column:
@@ -105,10 +116,21 @@ def format_conversations(
     ).withColumn("attached_tokens", F.aggregate("attachments", F.lit(0).cast("bigint"), lambda n, a: n + a["tokens"]))
 
 
-def read_turns(formatted: str) -> list[tuple[str, str]]:
-    """The (role, text) of every turn of a formatted conversation, as they were given."""
+def read_parts(formatted: str) -> list[tuple[str, list[tuple[str, str]]]]:
+    """The role and parts of every turn of a formatted conversation.
+
+    A part is ("text", the text as given) or the kind of an attachment and an
+    empty text. Neighbouring texts come back as one, and empty ones not at all.
+    """
     turns = []
     for turn in formatted.split(_START)[1:]:
-        role, _, text = turn.removesuffix(_END + "\n").partition("\n")
-        turns.append((unescape(role.replace("%0A", "\n").replace("%25", "%")), unescape(text)))
+        role, _, body = turn.removesuffix(_END + "\n").partition("\n")
+        pieces = re.split(r"<\|([^|]*)\|>", body)  # in a text, a backslash would follow the <
+        parts = [(kind, "") if at % 2 else ("text", unescape(kind)) for at, kind in enumerate(pieces) if kind]
+        turns.append((unescape(role.replace("%0A", "\n").replace("%25", "%")), parts))
     return turns
+
+
+def read_turns(formatted: str) -> list[tuple[str, str]]:
+    """The role and text of every turn, as they were given; attachments are left out."""
+    return [(role, "".join(text for _, text in parts)) for role, parts in read_parts(formatted)]

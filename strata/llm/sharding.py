@@ -13,27 +13,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.keys import assign_surrogate_key
+from strata.operators.keys import assign_surrogate_key, rows_below
 
 
-def _ordinal(df: DataFrame, name: str) -> Column:
-    """A number that keeps the column's order; of a text, its first seven bytes. NULL comes first."""
-    c = F.col(name)
-    if df.schema[name].dataType.typeName() == "string":
-        c = F.conv(F.rpad(F.hex(F.substring(c.cast("binary"), 1, 7)), 14, "0"), 16, 10)
-    return F.coalesce(c.cast("double"), F.lit(float("-inf")))
+def _text_step(df: DataFrame, name: str, steps: int) -> Column:
+    """A text column's step, by how many rows have a smaller value; whole values count."""
+    value = F.coalesce(F.col(name), F.lit(""))
+    ranked = rows_below(df.select(value.alias("__value")), "__value", "__below")
+    step = F.floor(F.col("__below") * steps / F.lit(max(1, df.count())))
+    firsts = ranked.groupBy(step.alias("step")).agg(F.min("__value").alias("first")).filter("step > 0").collect()
+    cuts = F.array(*[F.lit(r["first"]) for r in firsts]).cast("array<string>")
+    return F.size(F.filter(cuts, lambda first: first <= value))
 
 
-def _steps(df: DataFrame, names: Sequence[str], bits: int) -> list[Column]:
-    """Each column's step from 0 to 2**bits - 1, cut where equal shares of the rows end."""
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*[F.percentile_approx(_ordinal(df, n), shares, 10_000).alias(str(i))
-                    for i, n in enumerate(names)]).first()
+def _number_steps(df: DataFrame, names: Sequence[str], steps: int) -> dict[str, Column]:
+    """The steps of columns of numbers or dates."""
+    at = {n: F.coalesce(F.col(n).cast("double"), F.lit(float("-inf"))) for n in names}
+    shares = [i / steps for i in range(1, steps)]
+    cuts = df.agg(F.count("*"), *[F.percentile_approx(at[n], shares, 10_000) for n in names]).first()[1:]
+
+    def step(cut: list[float] | None, value: Column) -> Column:
+        return F.size(F.filter(F.array(*map(F.lit, sorted(set(cut or [])))), lambda x: x < value))
 
-    def step(cut: list[float] | None, at: Column) -> Column:
-        return F.size(F.filter(F.array(*map(F.lit, sorted(set(cut or [])))), lambda x: x < at))
+    return {n: step(cut, at[n]) for n, cut in zip(names, cuts, strict=True)}
 
-    return [step(cut, _ordinal(df, n)) for cut, n in zip(cuts, names, strict=True)]
+
+def _steps(df: DataFrame, names: Sequence[str], bits: int) -> list[Column]:
+    """Each column's step from 0 to 2**bits - 1, cut where equal shares of the rows end."""
+    texts = [n for n in names if df.schema[n].dataType.typeName() == "string"]
+    found = _number_steps(df, [n for n in names if n not in texts], 1 << bits)
+    found |= {n: _text_step(df, n, 1 << bits) for n in texts}
+    return [found[n] for n in names]
 
 
 def hilbert_index(steps: Sequence[Column], bits: int) -> Column:
