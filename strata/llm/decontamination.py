@@ -11,6 +11,7 @@ match is compared word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pandas as pd
@@ -50,87 +51,138 @@ class _Vocabulary(dict):
         return found[found != -2]
 
 
-def _rolling(words: np.ndarray, size: int) -> np.ndarray:
-    """Karp-Rabin hashes of every ``size`` words in sequence, modulo 2**64."""
-    mixed = (words.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE)
-    mixed ^= mixed >> np.uint64(29)
-    out = np.zeros(max(0, words.size - size + 1), np.uint64)
-    for i in range(size):
-        out = out * np.uint64(_BASE | 1) + mixed[i:i + out.size]
-    return out
+class _Runs:
+    """Words with the Karp-Rabin hash, modulo 2**64, of any run of them, and which words are still free."""
+
+    def __init__(self, words: np.ndarray):
+        mixed = (words.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE)
+        mixed ^= mixed >> np.uint64(29)
+        powers = np.cumprod(np.full(words.size, _BASE, np.uint64))
+        self.words = words
+        self._sums = np.r_[np.uint64(0), np.cumsum(mixed * powers)]
+        self._undo = np.cumprod(np.full(words.size + 1, pow(_BASE, -1, 1 << 64), np.uint64))
+        self.marked = words < 0  # no item holds these
+
+    def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the ``size`` words from each place in ``at``."""
+        return (self._sums[at + size] - self._sums[at]) * self._undo[at]
+
+    def free(self) -> np.ndarray:
+        """How many words from each place on are free in a row."""
+        places = np.arange(self.words.size)
+        ends = np.where(self.marked, places, self.words.size)
+        return np.minimum.accumulate(ends[::-1])[::-1] - places
 
 
 class Benchmark:
-    """Items ready for tiling."""
+    """Items ready for tiling.
+
+    Each run of ``least_words`` words of an item is a seed; an item of fewer
+    words has one seed, the whole of it.
+    """
 
     def __init__(self, items: list[tuple[int, str]], least_words: int, coverage: float):
         self.least, self.coverage, self.vocabulary = least_words, coverage, _Vocabulary()
         self.items = [(i, self.vocabulary.of(text)) for i, text in items]
         self.vocabulary.open = False
-        hashes = [_rolling(words, least_words) for _, words in self.items]
-        sizes = [h.size for h in hashes]
-        joined = np.concatenate([*hashes, np.empty(0, np.uint64)])
-        order = np.argsort(joined, kind="stable")
-        self.hashes = joined[order]
-        self.item = np.repeat(np.arange(len(sizes)), sizes)[order]
-        self.place = np.concatenate([*map(np.arange, sizes), np.empty(0, int)]).astype(int)[order]
+        seeds: dict[int, list[tuple[np.ndarray, int]]] = {}
+        for number, (_, words) in enumerate(self.items):
+            if words.size:
+                size = min(words.size, least_words)
+                seeds.setdefault(size, []).append((_Runs(words).hashes(np.arange(words.size - size + 1), size), number))
+        self.seeds = {}
+        for size, found in seeds.items():
+            hashes = np.concatenate([h for h, _ in found])
+            order = np.argsort(hashes, kind="stable")
+            owner = np.repeat([number for _, number in found], [h.size for h, _ in found])
+            place = np.concatenate([np.arange(h.size) for h, _ in found])
+            self.seeds[size] = hashes[order], owner[order], place[order]
 
     def matches(self, text: str | None) -> list[dict]:
         """Items whose words the whole text covers to the wanted share, with their tiles."""
         words = self.vocabulary.of(text)
-        if words.size < self.least or not self.hashes.size:
-            return []
-        unknown = np.cumsum(np.r_[0, words < 0])
-        starts = np.flatnonzero(unknown[self.least:] == unknown[:-self.least])
-        if not starts.size:
+        if not words.size:
             return []
-        seeds = _rolling(words, self.least)[starts]
-        first, last = np.searchsorted(self.hashes, seeds), np.searchsorted(self.hashes, seeds, "right")
-        counts = last - first
-        if not counts.any():
-            return []
-        at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        here, item, there = np.repeat(starts, counts), self.item[at], self.place[at]
-        found = []
-        for i in np.unique(item):
-            item_id, item_words = self.items[i]
-            ours = item == i
-            reachable = np.zeros(item_words.size + 1, int)
-            np.add.at(reachable, there[ours], 1)
-            np.add.at(reachable, there[ours] + self.least, -1)
-            if (np.cumsum(reachable) > 0).sum() < self.coverage * item_words.size:
-                continue
-            tiles = self._tile(words, item_words, here[ours], there[ours])
-            covered = sum(t["words"] for t in tiles)
-            if covered >= self.coverage * item_words.size:
-                found.append({"item_id": item_id, "covered": covered, "item_words": item_words.size, "tiles": tiles})
+        runs, found = _Runs(words), []
+        free = runs.free()
+        for size, (hashes, owner, place) in self.seeds.items():
+            starts = np.flatnonzero(free >= size)
+            ours = runs.hashes(starts, size)
+            at = np.searchsorted(hashes, ours)
+            shared = hashes[np.minimum(at, hashes.size - 1)] == ours
+            starts, ours = starts[shared], ours[shared]
+            # Each seed of an item counts once, however often the text repeats it.
+            distinct = np.unique(ours)
+            first, last = np.searchsorted(hashes, distinct), np.searchsorted(hashes, distinct, "right")
+            seen = np.repeat(first - np.cumsum(last - first) + last - first, last - first) + np.arange((last - first).sum())
+            seen = seen[np.argsort(owner[seen], kind="stable")]
+            for held in np.split(seen, np.flatnonzero(np.diff(owner[seen])) + 1) if seen.size else []:
+                item_id, item = self.items[owner[held[0]]]
+                reachable = np.zeros(item.size + 1, int)
+                np.add.at(reachable, place[held], 1)
+                np.add.at(reachable, place[held] + size, -1)
+                if (np.cumsum(reachable) > 0).sum() < self.coverage * item.size:
+                    continue
+                tiles = _tile(runs, _Runs(item), starts[np.isin(ours, hashes[held])], np.sort(place[held]), size)
+                covered = sum(t["words"] for t in tiles)
+                if covered >= self.coverage * item.size:
+                    found.append({"item_id": item_id, "covered": covered, "item_words": item.size, "tiles": tiles})
         return found
 
-    def _tile(self, words: np.ndarray, item: np.ndarray, here: np.ndarray, there: np.ndarray) -> list[dict]:
-        """Mark the longest match of unmarked words until none is left; of equals, the first in the item."""
-        tiles = []
-        while here.size:
-            order = np.lexsort((here, here - there))
-            here, there = here[order], there[order]
-            new = np.r_[True, (np.diff(here) != 1) | (np.diff(here - there) != 0)]
-            begin = np.flatnonzero(new)
-            length = np.diff(np.r_[begin, here.size]) + self.least - 1
-            best = np.lexsort((here[begin], there[begin], -length))[0]
-            i, j, n = int(here[begin[best]]), int(there[begin[best]]), int(length[best])
-            if (words[i:i + n] == item[j:j + n]).all():
-                tiles.append({"document_word": i, "item_word": j, "words": n})
-                free = ((here + self.least <= i) | (here >= i + n)) & ((there + self.least <= j) | (there >= j + n))
-            else:  # equal hashes of different words
-                free = np.ones(here.size, bool)
-                free[begin[best]:begin[best] + n - self.least + 1] = False
-            here, there = here[free], there[free]
-        return tiles
+
+def _tile(text: _Runs, item: _Runs, here: np.ndarray, there: np.ndarray, least: int) -> list[dict]:
+    """Mark the longest match of unmarked words until none has ``least``; of equals, the first in the item.
+
+    ``here`` and ``there`` are the places of shared seeds. If a match of some
+    length is left, so is one of each smaller length: the longest is found by
+    halving, with the hashes of one length at a time, and no list of pairs.
+    """
+    tiles, text = [], copy(text)
+    text.marked = text.marked.copy()
+
+    def shared(size: int) -> tuple[int, int] | None:
+        """The first run of ``size`` free words of the item that the text has too, and where."""
+        ours, theirs = here[free_here >= size], there[free_there >= size]
+        known = text.hashes(ours, size)
+        both = np.isin(item.hashes(theirs, size), known)
+        if not both.any():
+            return None
+        j = int(theirs[both.argmax()])
+        return int(ours[(known == item.hashes(np.array([j]), size)).argmax()]), j
+
+    while True:
+        free_here, free_there = text.free()[here], item.free()[there]
+        here, there = here[free_here >= least], there[free_there >= least]
+        free_here, free_there = free_here[free_here >= least], free_there[free_there >= least]
+        if not here.size or not there.size:
+            return tiles
+        low, high = least - 1, int(min(free_here.max(), free_there.max()))
+        size, best = high, None  # most often all that is free matches
+        while low < high:
+            found = shared(size)
+            if found:
+                low, best = size, found
+            else:
+                high = size - 1
+            size = (low + high + 1) // 2
+        if best is None:
+            return tiles
+        i, j = best
+        if (text.words[i:i + low] == item.words[j:j + low]).all():
+            tiles.append({"document_word": i, "item_word": j, "words": low})
+            text.marked[i:i + low] = item.marked[j:j + low] = True
+        else:  # equal hashes of different words
+            here = here[here != i]
 
 
 def benchmark_blocks(
     items: DataFrame, id_col: str = "item_id", text_col: str = "text", least_words: int = 5, coverage: float = 0.8,
 ) -> list[Benchmark]:
-    """The benchmark in blocks that a task can hold. Items of fewer than ``least_words`` words match nothing."""
+    """The benchmark in blocks that a task can hold.
+
+    Items of fewer than ``least_words`` words are found where a text has all of
+    them in a row; items without a word match nothing.
+    """
     rows = items.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_CHARACTERS

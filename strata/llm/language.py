@@ -2,17 +2,18 @@
 
 For each language a suffix automaton holds every substring of a bounded sample
 of its labelled text. A text is parsed greedily: each phrase is the longest
-match that begins where the last one ended. Text in the sample's own language
-falls into few long phrases, so the language that needs the fewest, each
-counted as the bits that point at a place in its sample, wins.
-
-All languages' automata are one transition table, and a batch's texts are
-parsed side by side, one symbol of each per step.
+match that begins where the last one ended, or one symbol that the sample lacks.
+Text in the sample's own language falls into few long phrases, so the language
+that needs the fewest, each counted as the bits that point at a place in its
+sample, wins.
+
+Symbols are the bytes of the letters in UTF-8, so every script's letters are told
+apart by a small table. All languages' automata are one transition table, and a
+batch's texts are parsed side by side, one symbol of each per step.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import cache, lru_cache
 
@@ -31,11 +32,12 @@ _RESTART = np.uint32(1 << 31)
 
 
 def _letters(text: str) -> np.ndarray:
-    """Lower-case code points; each run of other characters is one space."""
+    """Lower-case letters as UTF-8 bytes; each run of other characters is one space."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     letter = _is_letter()[points]
     kept = letter | np.r_[True, letter[:-1]]
-    return np.where(letter, points, 32)[kept]
+    text = np.where(letter, points, np.uint32(32))[kept].tobytes().decode("utf-32-le", "surrogatepass")
+    return np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
 
 
 @cache
@@ -76,7 +78,7 @@ class LanguageModel:
     """Languages, their automata in one table, and the bits that one phrase of each costs."""
 
     languages: list[str]
-    alphabet: np.ndarray  # code point -> symbol; 0: in no sample
+    alphabet: np.ndarray  # byte -> symbol; 0: in no sample
     table: np.ndarray  # [state, symbol] -> next state, marked if a new phrase begins
     starts: np.ndarray
     bits: np.ndarray
@@ -86,18 +88,17 @@ class LanguageModel:
         """Learn from a bounded text per language."""
         texts = {k: _letters(v) for k, v in sorted(samples.items())}
         texts = {k: v for k, v in texts.items() if (v != 32).any()}
-        counts = Counter(int(x) for v in texts.values() for x in v)
-        seen = [x for x, _ in counts.most_common(254)]
-        alphabet = np.zeros(0x110000, np.uint8)
-        alphabet[seen] = np.arange(1, len(seen) + 1)
+        seen = np.unique(np.concatenate([*texts.values(), np.empty(0, np.uint8)]))  # UTF-8 has under 255
+        alphabet = np.zeros(256, np.uint8)
+        alphabet[seen] = np.arange(1, seen.size + 1)
         tables, starts, base = [], [], 0
         for points in texts.values():
             moves = _suffix_automaton(alphabet[points].tolist())
-            table = np.full((len(moves), len(seen) + 1), base, np.uint32)
+            table = np.full((len(moves), seen.size + 1), base, np.uint32)
             for symbol, state in moves[0].items():
                 table[:, symbol] = base + state
             table |= _RESTART
-            for state, following in enumerate(moves):
+            for state, following in enumerate(moves[1:], 1):  # from the start, every symbol begins a phrase
                 for symbol, to in following.items():
                     table[state, symbol] = base + to
             table[:, 0] = base | _RESTART
@@ -121,7 +122,7 @@ class LanguageModel:
         found = np.zeros((len(texts), len(self.languages)))
         for k, start in enumerate(self.starts):
             state = np.full(len(pieces), start, np.uint32)
-            count = np.ones(len(pieces), np.uint32)
+            count = np.zeros(len(pieces), np.uint32)
             for step in range(PIECE if pieces else 0):
                 n = longer[step]
                 if not n:

@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.decontamination import benchmark_blocks, find_leaks, without_leaks
-from strata.llm.language import labelled_samples, language_column
+from strata.llm.decontamination import Benchmark, benchmark_blocks, find_leaks, without_leaks
+from strata.llm.language import LanguageModel, labelled_samples, language_column
 from strata.llm.packing import OpenSequences, pack_documents
 from strata.llm.scoring import score, train
 from strata.llm.simhash import fingerprint, near_duplicates
@@ -45,6 +45,35 @@ def test_language_of_held_out_texts(spark, docs):
     assert docs.select(language_column(F.col("text"), {}).alias("f")).filter("f.lang_pred != 'und'").count() == 0
 
 
+def test_scripts_with_many_letters_are_told_apart():
+    # Made-up texts: two languages that share a script of 3,000 letters and use other halves of it.
+    def text(seed, half):
+        draw = random.Random(seed)
+        return "".join(chr(0x4E00 + 2 * draw.randrange(1500) + half) for _ in range(4_000))
+    model = LanguageModel.fit({"aa": text(1, 0), "bb": text(2, 1), "xx": prose(1, 900)})
+    langs, scores = model.predict([text(3, 0)[:30], text(4, 1)[:30], text(5, 1), prose(2, 9), "\ud800", "12"])
+    assert langs[:4] == ["aa", "bb", "bb", "xx"] and langs[5] == "und" and (scores[:4] > 0).all()
+
+
+def longest_phrases(text: str, sample: str) -> int:
+    """Phrases of a greedy parse, by plain search."""
+    count = at = 0
+    while at < len(text):
+        size = 1
+        while at + size < len(text) and text[at:at + size + 1] in sample:
+            size += 1
+        count, at = count + 1, at + size
+    return count
+
+
+def test_phrases_are_the_longest_matches():
+    samples = {lang: prose(1, 200, lang).replace("ä", "a") for lang in SYLLABLES}
+    model = LanguageModel.fit(samples)
+    texts = [prose(i, 30, lang).replace("ä", "a")[:500] for i in range(5) for lang in SYLLABLES]
+    found = model.phrases([model.alphabet[np.frombuffer(t.encode(), np.uint8)] for t in texts])
+    assert found.tolist() == [[longest_phrases(t, samples[lang]) for lang in model.languages] for t in texts]
+
+
 def test_groups_are_those_of_all_pairs(spark, docs):
     rows = [r for r in near_duplicates(docs).collect() if r["doc_id"] is not None]
     text = {r["doc_id"]: r["text"] for r in docs.collect()}
@@ -153,17 +182,54 @@ def test_a_byte_far_back_decides(spark):
 
 def test_reordered_benchmark_texts_are_found(spark, docs):
     item = prose(7, 30, "yy").split()
-    items = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (3, None)], "item_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, "only three words"), (3, None), (4, "?!")], "item_id long, text string")
     turned = " ".join([*item[15:], "between", *item[:15]]).upper()
-    leaks = spark.createDataFrame([(1, f"ka, {turned} ru"), (2, " ".join(item[:20])), (3, None), (4, "")],
+    leaks = spark.createDataFrame([(1, f"ka, {turned} ru"), (2, " ".join(item[:20])), (3, None), (4, ""),
+                                   (5, "Only three, words."), (6, "three words only")],
                                   "doc_id long, text string").unionByName(docs.select("doc_id", "text"))
     blocks = benchmark_blocks(items)
     found = find_leaks(leaks, blocks).collect()
-    assert [(r["doc_id"], r["item_id"], r["covered"], len(r["tiles"])) for r in found] == [(1, 1, 30, 2)]
-    assert without_leaks(leaks, blocks).count() == leaks.count() - 1
+    assert [(r["doc_id"], r["item_id"], r["covered"], len(r["tiles"])) for r in found] == [(1, 1, 30, 2), (5, 2, 3, 1)]
+    assert without_leaks(leaks, blocks).count() == leaks.count() - 2
     assert find_leaks(leaks, benchmark_blocks(items.limit(0))).count() == 0
 
 
+def tiled(text: list[str], item: list[str], least: int) -> list[tuple[int, int, int]]:
+    """Greedy string tiling by comparing every pair of places."""
+    free, left, tiles = [True] * len(text), [True] * len(item), []
+    while True:
+        best = (0, 0, 0)
+        for j in range(len(item)):
+            for i in range(len(text)):
+                n = 0
+                while i + n < len(text) and j + n < len(item) and free[i + n] and left[j + n] and text[i + n] == item[j + n]:
+                    n += 1
+                best = max(best, (n, -j, -i))
+        n, j, i = best[0], -best[1], -best[2]
+        if n < least:
+            return tiles
+        tiles.append((i, j, n))
+        free[i:i + n] = left[j:j + n] = [False] * n
+
+
+def test_tiles_are_those_of_all_pairs():
+    draw = random.Random(5)
+    for _ in range(300):
+        item = draw.choices("abc", k=draw.randint(1, 25))
+        text = draw.choices("abcd", weights=[5, 5, 5, 1], k=draw.randint(0, 60))
+        least = min(3, len(item))
+        expected = tiled(text, item, least)
+        found = Benchmark([(1, " ".join(item))], 3, 0.5).matches(" ".join(text))
+        assert [tuple(t.values()) for f in found for t in f["tiles"]] == (
+            expected if sum(n for *_, n in expected) >= 0.5 * len(item) else [])
+
+
+def test_a_long_text_of_one_word():
+    items = Benchmark([(1, "ka " * 500), (2, "ka to " * 40), (3, "ka " * 7 + "mi")], 5, 0.8)
+    found = items.matches("ka " * 100_000)
+    assert [(f["item_id"], f["covered"], len(f["tiles"])) for f in found] == [(1, 500, 1), (3, 7, 1)]
+
+
 def test_open_sequences_take_the_fullest_fit():
     packer = OpenSequences(10, 2, 0)
     assert [packer.place(n) for n in (6, 3, 4, 7, 8, 2)] == [(0, 0), (0, 6), (1, 0), (2, 0), (3, 0), (3, 8)]
