@@ -202,8 +202,6 @@ def _star_report(name: str, needs: str = "star"):
         fn = getattr(reports, name)
         if needs == "star":
             return fn(st.star)
-        if needs == "dim_customer":
-            return fn(st.dim_customer)
         if needs == "star+dim_customer":
             return fn(st.star, st.dim_customer)
         return fn(st.star, st.dim_product)
@@ -230,8 +228,18 @@ orphan_sales_report = _star_report("orphan_sales_report")
 sales_by_customer_profile = _star_report("sales_by_customer_profile")
 customer_summary = _star_report("customer_summary", "star+dim_customer")
 products_without_sales = _star_report("products_without_sales", "star+dim_product")
-new_customers_by_month = _star_report("new_customers_by_month", "dim_customer")
-customers_by_demographics = _star_report("customers_by_demographics", "dim_customer")
+
+
+def new_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    return reports.new_customers_by_month(dim_customer(spark, tables_dir))
+
+
+def customers_by_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans import reports
+
+    return reports.customers_by_demographics(dim_customer(spark, tables_dir))
 
 
 def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,6 +479,16 @@ def export_fact_sales_by_year(spark: SparkSession, tables_dir: str) -> DataFrame
     return counts
 
 
+def archive_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the raw tables as delimited files, and report what loads again from them."""
+    from strata.plans import archive
+    from strata.sources.store import shared_work_dir
+
+    root = shared_work_dir(spark, "archive")
+    archive.archive_tables(spark, {n: raw_table(spark, tables_dir, n) for n in RAW_TABLES}, root)
+    return archive.archive_report(spark, root)
+
+
 # -- streams -------------------------------------------------------------------
 
 def _sales_files(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]:

@@ -65,25 +65,30 @@ def attach_valid_version(
 ) -> DataFrame:
     """Left-join each fact to every version whose [start, end] covers its date.
 
-    An equi-join on the entity key plus a range condition: Spark hashes on the
-    key and checks the range per candidate, so a fact is compared only with
-    the versions of its own entity (a handful), never with all versions. Facts
-    with no covering version, a NULL key or a NULL date keep one row with NULL
-    version columns.
+    Each version is listed under every year it covers, and facts join on key
+    and year, so a fact is compared only with the versions of its own entity
+    that are valid at some time in its year. Facts after the last year in which
+    a version starts or ends count to that year: only open versions reach so
+    far. Facts with no covering version, a NULL key or a NULL date keep one row
+    with NULL version columns.
     """
     v = versions.select(
         F.col(version_key).alias("__vk"),
         F.col(start).alias("__vs"),
         F.col(end).alias("__ve"),
         *[F.col(c) for c in version_cols],
-    )
-    f = facts.withColumn("__fk", F.col(fact_key)).withColumn("__fd", F.col(fact_date))
+    ).filter("__vk is not null and __vs is not null and (__ve is null or __vs <= __ve)")
+    last = v.agg(F.max(F.greatest(F.year("__vs"), F.year("__ve")))).first()[0] or 0
+    years = F.sequence(F.year("__vs"), F.coalesce(F.year("__ve"), F.lit(last)))
+    listed = v.withColumn("__vy", F.explode(years))
+    f = (facts.withColumn("__fk", F.col(fact_key)).withColumn("__fd", F.col(fact_date))
+         .withColumn("__fy", F.when(F.col("__fd").isNotNull(), F.least(F.year("__fd"), F.lit(last)))))
     cond = (
-        (f["__fk"] == v["__vk"])
-        & (v["__vs"] <= f["__fd"])
-        & (v["__ve"].isNull() | (f["__fd"] <= v["__ve"]))
+        (f["__fk"] == listed["__vk"]) & (f["__fy"] == listed["__vy"])
+        & (listed["__vs"] <= f["__fd"])
+        & (listed["__ve"].isNull() | (f["__fd"] <= listed["__ve"]))
     )
-    return f.join(v, cond, "left").drop("__fk", "__fd", "__vk", "__vs", "__ve")
+    return f.join(listed, cond, "left").drop("__fk", "__fd", "__fy", "__vk", "__vs", "__ve", "__vy")
 
 
 #: Rows that one task takes to find neighbours.

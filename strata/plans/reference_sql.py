@@ -802,3 +802,27 @@ ORACLE_SQL |= {
     "customer_history": CUSTOMER_HISTORY_SQL,
     "sales_by_store_account": SALES_BY_STORE_ACCOUNT_SQL,
 }
+
+
+def _archive_sql() -> str:
+    """Counts rows that no text or fraction of a second keeps out of a delimited file."""
+    texts = {
+        "crm_cust_info": ("source_crm/cust_info.csv", "cst_key cst_firstname cst_lastname cst_marital_status cst_gndr"),
+        "crm_prd_info": ("source_crm/prd_info.csv", "prd_key prd_nm prd_line"),
+        "crm_sales_details": ("source_crm/sales_details.csv", "sls_ord_num sls_prd_key"),
+        "erp_cust_az12": ("source_erp/CUST_AZ12.csv", "cid gen"),
+        "erp_loc_a101": ("source_erp/LOC_A101.csv", "cid cntry"),
+        "erp_px_cat_g1v2": ("source_erp/PX_CAT_G1V2.csv", "id cat subcat maintenance"),
+    }
+    parts = []
+    for table, (path, columns) in texts.items():
+        odd = [f"coalesce(contains({c}, ',') OR contains({c}, chr(10)) OR length({c}) > 50, false)" for c in columns.split()]
+        if table == "crm_prd_info":
+            odd += [f"coalesce(date_trunc('second', {c}) <> {c}, false)" for c in ("prd_start_dt", "prd_end_dt")]
+        aside = f"count(*) FILTER (WHERE {' OR '.join(odd)})"
+        parts.append(f"SELECT '{table}' AS table_name, '{path}' AS source_path, count(*) - {aside} AS rows_archived, "
+                     f"{aside} AS rows_set_aside, count(*) - {aside} AS rows_restored FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+ORACLE_SQL["archive_raw_tables"] = _archive_sql()
