@@ -194,27 +194,23 @@ def quality_change_by_delivery(spark: SparkSession, tables_dir: str) -> DataFram
 
 # -- reports -----------------------------------------------------------------
 
-def _star_report(name: str, needs: str = "star"):
+def _star_report(name: str, *keys: str, dimension: str | None = None):
+    """A report over the star, built with the ``keys`` that it needs, and over one ``dimension`` if named."""
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         from strata.plans import reports
 
-        st = star_schema(spark, tables_dir)
-        fn = getattr(reports, name)
-        if needs == "star":
-            return fn(st.star)
-        if needs == "star+dim_customer":
-            return fn(st.star, st.dim_customer)
-        return fn(st.star, st.dim_product)
+        st = gold.build_star(cleaned_all(spark, tables_dir), keys)
+        return getattr(reports, name)(st.star, *([getattr(st, dimension)] if dimension else []))
     run.__name__ = name
     run.__doc__ = f"Report ``{name}`` over the star schema built from ``tables_dir``."
     return run
 
 
 sales_by_country_category = _star_report("sales_by_country_category")
-sales_by_month = _star_report("sales_by_month")
+sales_by_month = _star_report("sales_by_month", "customer_key")
 revenue_rollup_category = _star_report("revenue_rollup_category")
 sales_pivot_country_year = _star_report("sales_pivot_country_year")
-top_products_by_category = _star_report("top_products_by_category")
+top_products_by_category = _star_report("top_products_by_category", "product_key")
 top_customers_by_country = _star_report("top_customers_by_country")
 average_order_value_by_country = _star_report("average_order_value_by_country")
 product_line_mix_by_year = _star_report("product_line_mix_by_year")
@@ -226,20 +222,25 @@ cohort_revenue = _star_report("cohort_revenue")
 repeat_purchase_rate = _star_report("repeat_purchase_rate")
 orphan_sales_report = _star_report("orphan_sales_report")
 sales_by_customer_profile = _star_report("sales_by_customer_profile")
-customer_summary = _star_report("customer_summary", "star+dim_customer")
-products_without_sales = _star_report("products_without_sales", "star+dim_product")
+customer_summary = _star_report("customer_summary", "customer_key", dimension="dim_customer")
+products_without_sales = _star_report("products_without_sales", "product_key", dimension="dim_product")
+
+
+def _customer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = cleaned_all(spark, tables_dir)
+    return gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
 def new_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strata.plans import reports
 
-    return reports.new_customers_by_month(dim_customer(spark, tables_dir))
+    return reports.new_customers_by_month(_customer_rows(spark, tables_dir))
 
 
 def customers_by_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strata.plans import reports
 
-    return reports.customers_by_demographics(dim_customer(spark, tables_dir))
+    return reports.customers_by_demographics(_customer_rows(spark, tables_dir))
 
 
 def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,9 +258,7 @@ def late_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customers_without_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strata.plans import reports
 
-    s = cleaned_all(spark, tables_dir)
-    dc = gold.dim_customer(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    return reports.customers_without_sales(s["crm_sales_details"], dc)
+    return reports.customers_without_sales(silver_sales(spark, tables_dir), _customer_rows(spark, tables_dir))
 
 
 def referential_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,7 +278,7 @@ def fact_fanout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strata.plans import reports
 
     s = cleaned_all(spark, tables_dir)
-    st = gold.build_star(s)
+    st = gold.build_star(s, keys=())
     return reports.fact_fanout_check(s["crm_sales_details"], st.star)
 
 
@@ -377,7 +376,7 @@ def approx_distinct_customers_by_product(spark: SparkSession, tables_dir: str) -
 def sales_amount_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strata.plans import insights
 
-    return insights.sales_amount_quantiles_by_category(star_schema(spark, tables_dir).star)
+    return insights.sales_amount_quantiles_by_category(gold.build_star(cleaned_all(spark, tables_dir), keys=()).star)
 
 
 def product_pairs_in_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,7 +408,7 @@ def sales_forecast_by_category(spark: SparkSession, tables_dir: str) -> DataFram
     from strata.plans import insights
 
     s = cleaned_all(spark, tables_dir)
-    dp = gold.dim_product(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    dp = gold.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])
     return insights.sales_forecast_by_category(s["crm_sales_details"], dp, as_of=REPORT_DATE)
 
 

@@ -8,6 +8,7 @@ exactly the keys the dimension shows.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,8 +33,8 @@ FACT_SALES_COLUMNS = [
 ]
 
 
-def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """CRM customers merged with ERP demographics and country.
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers merged with ERP demographics and country: the customer dimension without its key.
 
     Both ERP lookups join on the same folded customer key, so when they are
     shuffled Spark reuses one partitioning for both joins. Repeated ERP ids
@@ -47,7 +48,7 @@ def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataF
     joined = c.join(d, c["__ck"] == d["__dk"], "left").join(loc, c["__ck"] == loc["__lk"], "left")
     gender = F.when(F.col("cst_gndr") != "Unknown", F.col("cst_gndr")).otherwise(
         F.coalesce(F.col("gen"), F.lit("Unknown")))
-    rows = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -58,16 +59,21 @@ def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataF
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """``customer_rows`` with a key in the order of their ids."""
+    rows = customer_rows(customers, demographics, locations)
     return assign_surrogate_key(rows, "customer_key", ["customer_id"]).select(*DIM_CUSTOMER_COLUMNS)
 
 
-def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with their category, keyed by (start, id)."""
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with their category: the product dimension without its key."""
     current = products.filter(F.col("prd_end_dt").isNull())
     cats = broadcast_if_bounded(
         categories.select(folded_key("id").alias("__kk"), "cat", "subcat", "maintenance"))
     joined = current.join(cats, folded_key(current["cat_id"]) == cats["__kk"], "left")
-    rows = joined.select(
+    return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -79,7 +85,11 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    return assign_surrogate_key(rows, "product_key", ["start_date", "product_id"]).select(
+
+
+def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """``product_rows`` with a key in the order of (start, id)."""
+    return assign_surrogate_key(product_rows(products, categories), "product_key", ["start_date", "product_id"]).select(
         *DIM_PRODUCT_COLUMNS)
 
 
@@ -91,6 +101,7 @@ def sales_star(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFra
     line with NULL dimension columns. Dimensions are broadcast only when a
     bounded count proves them small; otherwise both sides shuffle on the key
     and adaptive execution splits a hot key (e.g. a store account) at run time.
+    Dimensions may come without their keys; the lines then have none either.
     """
     dc = broadcast_if_bounded(customers_dim)
     dp = broadcast_if_bounded(products_dim.withColumn("__pk", folded_key("product_number")))
@@ -105,7 +116,7 @@ def sales_star(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFra
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
         "sls_cust_id", "sls_prd_key",
-        *DIM_CUSTOMER_COLUMNS, *DIM_PRODUCT_COLUMNS,
+        *customers_dim.columns, *products_dim.columns,
     )
 
 
@@ -127,10 +138,16 @@ class StarSchema:
         return fact_sales(self.star)
 
 
-def build_star(silver: dict[str, DataFrame]) -> StarSchema:
-    """Build both dimensions once and the enriched fact from the same run."""
-    dc = dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    dp = dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+def build_star(silver: dict[str, DataFrame], keys: Collection[str] = ("customer_key", "product_key")) -> StarSchema:
+    """Build both dimensions once and the enriched fact from the same run.
+
+    Numbering a dimension sorts and stores all of it. A report that shows no key
+    leaves it out of ``keys``; then only the columns that it uses are computed.
+    """
+    customers = dim_customer if "customer_key" in keys else customer_rows
+    products = dim_product if "product_key" in keys else product_rows
+    dc = customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    dp = products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     return StarSchema(dc, dp, sales_star(silver["crm_sales_details"], dc, dp))
 
 

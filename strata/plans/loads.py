@@ -24,11 +24,10 @@ from strata.operators.history import keep_latest
 from strata.plans import gold
 from strata.plans.silver import CLEANED_SCHEMAS, SILVER_BUILDERS, silver_customers
 from strata.sources.delivery import (
-    MAX_REJECTS_PER_FILE, RAW_SCHEMAS, accepted_rows, delivery_lines_for, parse_lines,
-    rejected_lines, table_of_file,
+    MAX_REJECTS_PER_FILE, RAW_SCHEMAS, SplitDelivery, accepted_rows, delivery_lines_for, parse_lines,
 )
 from strata.sources.store import (
-    TableStore, audit_row, list_subdirs, move, new_run_id, path_exists,
+    TableStore, audit_row, list_subdirs, move, new_run_id, path_exists, shared_work_dir,
 )
 from strata.streaming.delivery import raw_table
 
@@ -54,7 +53,7 @@ def recorded(store: TableStore, run_id: str, layer: str, table: str = "*") -> It
 
 def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore,
                 run_id: str | None = None, max_rejects: int = MAX_REJECTS_PER_FILE) -> DataFrame:
-    """Load a delivery's lines into the six raw tables.
+    """Load a delivery's lines, read and parsed once, into the six raw tables.
 
     Rejected lines go to the quarantine table with file, line number, text
     and reason. A table whose files include one with more than
@@ -71,25 +70,19 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore,
 def _load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore, run_id: str,
                  max_rejects: int) -> DataFrame:
     run_started = time.time()
-    parsed = {t: parse_lines(delivery_lines_for(lines, t), t) for t in RAW_SCHEMAS}
-    rejects = None
-    for t, p in parsed.items():
-        r = rejected_lines(p, t)
-        rejects = r if rejects is None else rejects.unionByName(r)
-    q_path, _ = store.write("quarantine", "rejected_lines", rejects, run_id)
-    # One row per file with rejects: bounded by the number of delivered files.
-    per_file = (spark.read.parquet(q_path).groupBy("table_name", "file")
-                .agg(F.count(F.lit(1)).alias("n")).collect())
+    delivery = SplitDelivery(lines, shared_work_dir(spark, "delivery"))
+    store.write("quarantine", "rejected_lines", delivery.rejected(), run_id)
     rejected = {t: 0 for t in RAW_SCHEMAS}
     failed_files: dict[str, list[str]] = {t: [] for t in RAW_SCHEMAS}
-    for r in per_file:
-        rejected[r["table_name"]] += r["n"]
-        if r["n"] > max_rejects:
+    audits = []
+    # One row per delivered file.
+    for r in delivery.files().collect():
+        if r["table_name"] is None:
+            audits.append(audit_row(run_id, "bronze", "?", 0, "ignored", run_started, error=f"names no raw table: {r['file']}"))
+            continue
+        rejected[r["table_name"]] += r["rejected"]
+        if r["rejected"] > max_rejects:
             failed_files[r["table_name"]].append(r["file"])
-    # One row per delivered file that no table takes.
-    unknown = lines.select("file").distinct().filter(table_of_file("file").isNull()).collect()
-    audits = [audit_row(run_id, "bronze", "?", 0, "ignored", run_started, error=f"names no raw table: {r['file']}")
-              for r in unknown]
     result = []
     for t in RAW_SCHEMAS:
         started = time.time()
@@ -98,7 +91,7 @@ def _load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore, run_i
                                     f"files over {max_rejects} rejected lines: {failed_files[t]}"))
             result.append((t, 0, rejected[t], "failed"))
             continue
-        _, rows = store.write("bronze", t, accepted_rows(parsed[t], t), run_id)
+        _, rows = store.write("bronze", t, delivery.accepted(t), run_id)
         audits.append(audit_row(run_id, "bronze", t, rows, "ok", started, rejected[t]))
         result.append((t, rows, rejected[t], "ok"))
     audits.append(audit_row(run_id, "bronze", "*", sum(r[1] for r in result),

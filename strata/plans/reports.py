@@ -108,7 +108,7 @@ def top_products_by_category(star: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_customers_by_country(star: DataFrame, n: int = 5) -> DataFrame:
-    per = (star.filter(F.col("customer_key").isNotNull())
+    per = (star.filter(F.col("customer_id").isNotNull())
            .groupBy("country", "customer_id")
            .agg(_revenue().alias("revenue"), F.countDistinct("order_number").alias("orders")))
     w = Window.partitionBy("country").orderBy(F.col("revenue").desc())
@@ -210,7 +210,7 @@ def new_customers_by_month(customers_dim: DataFrame) -> DataFrame:
 
 
 def cohort_revenue(star: DataFrame) -> DataFrame:
-    return (star.filter(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+    return (star.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
             .groupBy(F.year("create_date").alias("cohort_year"),
                      F.month("create_date").alias("cohort_month"),
                      F.year("order_date").alias("order_year"))
@@ -220,7 +220,7 @@ def cohort_revenue(star: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_rate(star: DataFrame) -> DataFrame:
-    per = (star.filter(F.col("customer_key").isNotNull())
+    per = (star.filter(F.col("customer_id").isNotNull())
            .groupBy("country", "customer_id")
            .agg(F.countDistinct("order_number").alias("__orders")))
     g = per.groupBy("country").agg(
@@ -282,9 +282,9 @@ def customers_without_sales(sales: DataFrame, customers_dim: DataFrame) -> DataF
 
 
 def orphan_sales_report(star: DataFrame) -> DataFrame:
-    case = (F.when(F.col("customer_key").isNull() & F.col("product_key").isNull(), "neither")
-            .when(F.col("customer_key").isNull(), "no_customer")
-            .when(F.col("product_key").isNull(), "no_product"))
+    case = (F.when(F.col("customer_id").isNull() & F.col("product_number").isNull(), "neither")
+            .when(F.col("customer_id").isNull(), "no_customer")
+            .when(F.col("product_number").isNull(), "no_product"))
     return (star.withColumn("case_name", case).filter(F.col("case_name").isNotNull())
             .groupBy("case_name").agg(F.count(F.lit(1)).alias("lines"), _revenue().alias("revenue")))
 
@@ -361,7 +361,7 @@ def fact_fanout_check(sales: DataFrame, star: DataFrame) -> DataFrame:
 
 
 def sales_by_customer_profile(star: DataFrame) -> DataFrame:
-    return (star.filter(F.col("customer_key").isNotNull())
+    return (star.filter(F.col("customer_id").isNotNull())
             .groupBy("gender", "marital_status")
             .agg(F.countDistinct("customer_id").alias("buyers"),
                  F.countDistinct("order_number").alias("orders"),

@@ -25,10 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.history import replace_by_key
 from strata.sources.delivery import (
-    MAX_REJECTS_PER_FILE, RAW_SCHEMAS, REPLACED_BY_KEY, accepted_rows, delivery_lines_for, empty_raw_table,
-    parse_lines, raw_schema_ddl, read_delivery_lines, rejected_lines, table_of_file,
+    MAX_REJECTS_PER_FILE, REPLACED_BY_KEY, SplitDelivery, empty_raw_table, raw_schema_ddl, read_delivery_lines,
 )
-from strata.sources.store import TableStore, path_exists
+from strata.sources.store import TableStore, path_exists, shared_work_dir
 
 LEDGER_SCHEMA = ("epoch bigint, attempt string, table_name string, file string, "
                  "rows_appended bigint, rows_rejected bigint, status string, base string")
@@ -54,39 +53,22 @@ class DeliveryBatchLoader:
             return
         attempt = f"batch-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
         lines = read_delivery_lines(spark, [_literal(f) for f in files])
-        parsed = {t: parse_lines(delivery_lines_for(lines, t), t) for t in RAW_SCHEMAS}
-        # Per-file accepted/rejected counts for every table in one job; one
-        # row per file, so the collect is bounded by the batch's file count.
-        stats_df = None
-        for t, p in parsed.items():
-            s = p.groupBy("file").agg(
-                F.count_if(F.col("reason").isNull()).alias("ok"),
-                F.count_if(F.col("reason").isNotNull()).alias("bad")).withColumn("table_name", F.lit(t))
-            stats_df = s if stats_df is None else stats_df.unionByName(s)
-        stats = stats_df.collect()
-        seen = {(r["table_name"], r["file"]): (r["ok"], r["bad"]) for r in stats}
-        # Header-only files have no parsed rows but still count as received.
-        for r in (lines.select("file").distinct()
-                  .withColumn("table_name", table_of_file(F.col("file"))).collect()):
-            if r["table_name"] is not None:
-                seen.setdefault((r["table_name"], r["file"]), (0, 0))
-        ledger, rejects = [], None
-        for table in RAW_SCHEMAS:
-            own = {f: v for (t, f), v in seen.items() if t == table}
-            if not own:
-                continue
+        delivery = SplitDelivery(lines, shared_work_dir(spark, "delivery"))
+        # One row per file, so the collect is bounded by the batch's file count.
+        found = delivery.files().filter("table_name is not null").collect()
+        ledger = []
+        for table in sorted({r["table_name"] for r in found}):
             base = full_load(spark, self.root, table)
-            failed = [f for f, (_, bad) in own.items() if bad > self.max_rejects]
+            own = [r for r in found if r["table_name"] == table]
+            failed = [r["file"] for r in own if r["rejected"] > self.max_rejects]
             failed_df = spark.createDataFrame([(f,) for f in failed], "file string")
-            accepted_rows(parsed[table], table, failed_df).write.parquet(
-                f"{self.root}/bronze/{table}/{attempt}")
-            r = rejected_lines(parsed[table], table)
-            rejects = r if rejects is None else rejects.unionByName(r)
-            for f, (ok, bad) in own.items():
-                status = "failed" if f in failed else "ok"
-                ledger.append((epoch_id, attempt, table, f, 0 if status == "failed" else ok, bad, status, base))
-        if rejects is not None:
-            rejects.write.parquet(f"{self.root}/quarantine/{attempt}")
+            delivery.accepted(table, failed_df).write.parquet(f"{self.root}/bronze/{table}/{attempt}")
+            for r in own:
+                status = "failed" if r["file"] in failed else "ok"
+                ledger.append((epoch_id, attempt, table, r["file"], 0 if status == "failed" else r["accepted"],
+                               r["rejected"], status, base))
+        if ledger:
+            delivery.rejected().write.parquet(f"{self.root}/quarantine/{attempt}")
         # Written last: the batch counts only once its ledger entry exists.
         spark.createDataFrame(ledger, LEDGER_SCHEMA).coalesce(1).write.parquet(
             f"{self.root}/ledger/{attempt}")

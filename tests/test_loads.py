@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from strata import REPORT_DATE
 from strata.plans import loads
 from strata.plans.silver import silver_customers
-from strata.sources.delivery import read_delivery_lines
+from strata.sources.delivery import (
+    RAW_SCHEMAS, SplitDelivery, accepted_rows, delivery_lines_for, parse_lines, read_delivery_lines,
+)
 from strata.sources.store import TableStore
+from tests.conftest import canonical_rows
 
 LINES_DDL = "file string, line_no bigint, line string"
 
@@ -215,3 +218,25 @@ def test_files_load_by_their_own_name_and_unknown_files_are_audited(spark, scrat
     assert loaded["erp_loc_a101"] == 1 and sum(loaded.values()) == 1
     ignored = store.audit().filter("status = 'ignored'").collect()
     assert len(ignored) == 1 and "notes.csv" in ignored[0]["error"]
+
+
+def test_a_delivery_is_read_once_and_parsed_as_table_by_table(spark, sf0001, scratch):
+    lines = spark.read.parquet(f"{sf0001}/extract_lines.parquet").select("file", "line_no", "line")
+    odd = _delivery(spark, [("in/notes.csv", 1, "a"), ("in/notes.csv", 2, "b"), ("in/LOC_A101.csv", 2, None)])
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(line):
+        read.add(1)
+        return line
+
+    lines = lines.unionByName(odd)
+    delivery = SplitDelivery(lines.withColumn("line", seen.asNondeterministic()("line")), f"{scratch}/split")
+    rejected = delivery.rejected().collect()
+    for table in RAW_SCHEMAS:
+        parsed = parse_lines(delivery_lines_for(lines, table), table)
+        assert canonical_rows(delivery.accepted(table).collect()) == canonical_rows(accepted_rows(parsed, table).collect())
+        plain = parsed.filter("reason is not null").select("file", "line_no", "line", "reason").collect()
+        assert canonical_rows(r[1:] for r in rejected if r["table_name"] == table) == canonical_rows(plain)
+    assert [r["file"] for r in delivery.files().filter("table_name is null").collect()] == ["in/notes.csv"]
+    assert read.value == lines.count()
