@@ -14,7 +14,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.delivery import RAW_SCHEMAS, parse_lines, parsed_fields, raw_schema_ddl, read_delivery_lines
+from strata.sources.delivery import (
+    RAW_SCHEMAS, accepted_rows, parse_lines, raw_schema_ddl, read_delivery_lines, with_parsed_fields,
+)
 from strata.sources.store import move, new_run_id, path_exists
 
 #: Where each raw table lies in an archive; a folder of files.
@@ -37,18 +39,16 @@ def with_archive_line(df: DataFrame, table: str) -> DataFrame:
     schema = RAW_SCHEMAS[table]
     given = df.select(*[F.col(name).cast(typ).alias(name) for name, typ in schema])
     text = F.concat_ws(",", *[F.coalesce(F.col(name).cast("string"), F.lit("")) for name, _ in schema])
-    fields, reason = parsed_fields(F.concat("line", F.lit("\r")), schema)
     back = [f"__{name}" for name, _ in schema]
 
     def value(name: str, typ: str) -> Column:
         return F.nullif(F.col(name), F.lit("")) if typ == "string" else F.col(name)
 
-    # Generators, so that Spark works each line out and parses it once, not once per use.
+    # A generator, so that Spark works each line out once, not once per use.
     lined = given.select("*", F.inline(F.array(F.struct(text.alias("line")))))
-    parsed = lined.select("*", F.inline(F.array(F.struct(
-        *[field.alias(name) for field, name in zip(fields, back, strict=True)], reason.alias("__reason")))))
+    parsed = with_parsed_fields(lined, F.concat("line", F.lit("\r")), schema, back)
     same = [value(name, typ).eqNullSafe(F.col(read)) for (name, typ), read in zip(schema, back, strict=True)]
-    fits = F.col("__reason").isNull() & ~F.contains("line", F.lit("\n")) & reduce(and_, same)
+    fits = F.col("reason").isNull() & ~F.contains("line", F.lit("\n")) & reduce(and_, same)
     return parsed.select(*given.columns, "line", fits.alias("fits"))
 
 
@@ -80,10 +80,14 @@ def archive_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str) ->
     move(spark, written, root)
 
 
+def _archived_lines(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The parsed lines after each file's header."""
+    return parse_lines(read_delivery_lines(spark, f"{root.rstrip('/')}/{ARCHIVE_PATHS[table]}"), table)
+
+
 def restore_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The archived rows of ``table``, typed; those set aside are not among them."""
-    lines = read_delivery_lines(spark, f"{root.rstrip('/')}/{ARCHIVE_PATHS[table]}")
-    return parse_lines(lines, table).filter("reason is null").select(*[name for name, _ in RAW_SCHEMAS[table]])
+    return accepted_rows(_archived_lines(spark, root, table), table)
 
 
 def archive_report(spark: SparkSession, root: str) -> DataFrame:
@@ -93,13 +97,11 @@ def archive_report(spark: SparkSession, root: str) -> DataFrame:
     """
     parts = []
     for table, path in ARCHIVE_PATHS.items():
-        files = spark.read.option("lineSep", "\n").text(f"{root}/{path}")
-        header = ",".join(name for name, _ in RAW_SCHEMAS[table]) + "\r"
-        archived = files.agg(F.count_if(F.col("value") != header).alias("rows_archived"))
+        lines = _archived_lines(spark, root, table).agg(
+            F.count("*").alias("rows_archived"), F.count_if(F.col("reason").isNull()).alias("rows_restored"))
         aside = spark.read.schema(raw_schema_ddl(table)).parquet(f"{root}/set_aside/{table}").agg(
             F.count("*").alias("rows_set_aside"))
-        restored = restore_table(spark, root, table).agg(F.count("*").alias("rows_restored"))
-        parts.append(archived.join(aside).join(restored).select(
+        parts.append(lines.join(aside).select(
             F.lit(table).alias("table_name"), F.lit(path).alias("source_path"),
             "rows_archived", "rows_set_aside", "rows_restored"))
     return reduce(DataFrame.union, parts)

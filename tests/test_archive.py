@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from strata.operators.history import attach_valid_version
 from strata.plans.archive import ARCHIVE_PATHS, archive_report, archive_tables, restore_table
-from strata.sources.delivery import empty_raw_table, raw_schema_ddl
+from strata.sources.delivery import accepted_rows, empty_raw_table, parse_lines, raw_schema_ddl
 
 
 def test_archived_rows_load_again_and_others_are_set_aside(spark, scratch):
@@ -33,6 +33,21 @@ def test_archived_rows_load_again_and_others_are_set_aside(spark, scratch):
     assert all(r["value"].startswith("cid,cntry\r\n") and r["value"].endswith("\r\n") for r in files)
 
 
+def test_a_row_that_reads_like_the_header_is_archived(spark, scratch):
+    tables = {t: empty_raw_table(spark, t) for t in ARCHIVE_PATHS}
+    tables["erp_loc_a101"] = spark.createDataFrame([("cid", "cntry")], raw_schema_ddl("erp_loc_a101"))
+    archive_tables(spark, tables, f"{scratch}/archive")
+    found = {r["table_name"]: tuple(r)[2:] for r in archive_report(spark, f"{scratch}/archive").collect()}
+    assert found["erp_loc_a101"] == (1, 0, 1)
+
+
+def test_a_line_is_split_once_however_its_fields_are_used(spark):
+    lines = spark.createDataFrame([("f", 2, "1,a,b,c,d,e,2024-01-01")], "file string, line_no bigint, line string")
+    accepted = accepted_rows(parse_lines(lines, "crm_cust_info"), "crm_cust_info")
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [tuple(r) for r in accepted.collect()] == [(1, "a", "b", "c", "d", "e", date(2024, 1, 1))]
+
+
 def test_versions_are_found_in_every_year_they_cover(spark):
     versions = [("a", date(2018, 5, 1), date(2020, 3, 1), 1), ("a", date(2020, 3, 2), None, 2), ("b", date(2020, 1, 1), date(2019, 1, 1), 3),
                 ("b", None, None, 4), (None, date(2018, 1, 1), None, 5), ("c", date(2019, 1, 1), date(2019, 12, 31), 6)]
