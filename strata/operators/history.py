@@ -88,7 +88,7 @@ def attach_valid_version(
         & (listed["__vs"] <= f["__fd"])
         & (listed["__ve"].isNull() | (f["__fd"] <= listed["__ve"]))
     )
-    return f.join(listed, cond, "left").drop("__fk", "__fd", "__fy", "__vk", "__vs", "__ve", "__vy")
+    return f.join(broadcast_if_bounded(listed), cond, "left").drop("__fk", "__fd", "__fy", "__vk", "__vs", "__ve", "__vy")
 
 
 #: Rows that one task takes to find neighbours.

@@ -3,8 +3,9 @@
 All joins are left outer on a single key. String keys are matched folded
 (case-insensitive, trailing spaces ignored) unless ``fold_keys=False``. A
 lookup is broadcast only after a bounded count proves it small; otherwise
-Spark shuffles both sides on the key, and adaptive execution splits a hot
-key's partition (skew join) at run time.
+Spark shuffles both sides on the key and keeps each task's share of the lookup
+in a hash table, so the larger side is never sorted. Adaptive execution splits a
+hot key's partition (skew join) at run time.
 """
 
 from __future__ import annotations
@@ -31,13 +32,24 @@ def at_most_rows(df: DataFrame, rows: int) -> bool:
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+    """Mark the lookup ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check is ``at_most_rows``, which stays cheap on large tables.
+    A larger one is marked to be shuffled and hashed: a task then holds its share
+    of the lookup, and no sorted copy of the rows that look something up. The
+    check is ``at_most_rows``, which stays cheap on large tables.
     """
-    if max_rows <= 0:
-        return df
-    return F.broadcast(df) if at_most_rows(df, max_rows) else df
+    small = max_rows > 0 and at_most_rows(df, max_rows)
+    return F.broadcast(df) if small else df.hint("shuffle_hash")
+
+
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with rows of equal ``keys`` together, in as many partitions as a shuffle has.
+
+    For a grouping with almost as many groups as rows. Combining such rows before
+    the shuffle saves nothing, but makes every task hold all groups of its part of
+    the input. These partitions aren't merged into larger ones.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _key(df: DataFrame, col: str, fold: bool):
