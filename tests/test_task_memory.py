@@ -31,3 +31,14 @@ def test_large_lookups_are_hashed_and_facts_not_sorted(spark, sales, monkeypatch
     assert "ShuffledHashJoin" in plan(found) and "SortMergeJoin" not in plan(found)
     assert sorted((r["sls_order_dt"] or date.max, r["n"] or 0) for r in found.collect()) == [
         (date(2024, 1, 5), 1), (date(2024, 1, 7), 2), (date(2024, 2, 1), 2), (date(2024, 3, 1), 0), (date.max, 0), (date.max, 0)]
+
+
+def test_margins_do_not_sort_the_sales(spark, monkeypatch):
+    monkeypatch.setattr(history, "broadcast_if_bounded", lambda df: joins.broadcast_if_bounded(df, 0))
+    sales = spark.createDataFrame(
+        LINES, "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_sales int, sls_quantity int")
+    products = spark.createDataFrame([("a", date(2024, 1, 6), None, 1, "AC", 3, "R")],
+                                     "prd_key string, prd_start_dt date, prd_end_dt date, prd_id bigint, cat_id string, prd_cost bigint, prd_line string")
+    margins = reports.gross_margin_by_category(gold.fact_sales_as_of_version(sales, products))
+    assert "SortMergeJoin" not in plan(margins)
+    assert [tuple(r)[:5] for r in margins.collect()] == [("AC", 2, 7, 9, -2)]
