@@ -23,6 +23,12 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_tasks_that_count_customers_see_few_products(sales):
+    found = insights.approx_distinct_customers_by_product(sales)
+    assert "rangepartitioning(sls_prd_key" in plan(found)
+    assert {tuple(r) for r in found.collect()} == {("a", 3, 2.0), ("b", 2, 0.0)}
+
+
 def test_large_lookups_are_hashed_and_facts_not_sorted(spark, sales, monkeypatch):
     monkeypatch.setattr(history, "broadcast_if_bounded", lambda df: joins.broadcast_if_bounded(df, 0))
     versions = spark.createDataFrame([("a", date(2024, 1, 1), date(2024, 1, 6), 1), ("a", date(2024, 1, 7), None, 2)],
