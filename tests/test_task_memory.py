@@ -39,6 +39,15 @@ def test_large_lookups_are_hashed_and_facts_not_sorted(spark, sales, monkeypatch
         (date(2024, 1, 5), 1), (date(2024, 1, 7), 2), (date(2024, 2, 1), 2), (date(2024, 3, 1), 0), (date.max, 0), (date.max, 0)]
 
 
+def test_forecast_reads_the_sales_once(spark, sales, scratch):
+    sales.write.parquet(f"{scratch}/sales")
+    products = spark.createDataFrame([("a", "Tubes")], "product_number string, category string")
+    forecast = insights.sales_forecast_by_category(spark.read.parquet(f"{scratch}/sales"), products, horizon=1)
+    assert "FileScan" not in plan(forecast)
+    assert {(r["category"], r["year"], r["month"], r["history_months"]) for r in forecast.collect()} == {
+        ("Tubes", 2024, 4, 3), (None, 2024, 4, 1)}
+
+
 def test_margins_do_not_sort_the_sales(spark, monkeypatch):
     monkeypatch.setattr(history, "broadcast_if_bounded", lambda df: joins.broadcast_if_bounded(df, 0))
     sales = spark.createDataFrame(
