@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata import REPORT_DATE
 from strata.functions.text import folded_key
 from strata.operators.history import rows_before_within_key, with_neighbors
-from strata.operators.joins import broadcast_if_bounded
+from strata.operators.joins import broadcast_if_bounded, dealt_by
 from strata.operators.keys import assign_surrogate_key
 
 PIVOT_YEARS = range(2019, 2025)
@@ -220,9 +220,10 @@ def cohort_revenue(star: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_rate(star: DataFrame) -> DataFrame:
-    per = (star.filter(F.col("customer_id").isNotNull())
-           .groupBy("country", "customer_id")
-           .agg(F.countDistinct("order_number").alias("__orders")))
+    """Buyers and repeat buyers per country. A customer's orders are dealt out before they are counted."""
+    orders = dealt_by(star.filter(F.col("customer_id").isNotNull()).select("country", "customer_id", "order_number"),
+                      "customer_id", "order_number").distinct()
+    per = orders.groupBy("country", "customer_id").agg(F.count("order_number").alias("__orders"))
     g = per.groupBy("country").agg(
         F.count_if(F.col("__orders") >= 1).alias("buyers"),
         F.count_if(F.col("__orders") >= 2).alias("repeat_buyers"))

@@ -23,6 +23,15 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_orders_are_dealt_out_before_buyers_are_counted(spark):
+    star = spark.createDataFrame(
+        [("US", 1, "SO1"), ("US", 1, "SO1"), ("US", 1, "SO2"), ("US", 2, "SO3"), (None, 3, None), ("US", None, "SO4")],
+        "country string, customer_id bigint, order_number string")
+    rates = reports.repeat_purchase_rate(star)
+    assert "REPARTITION_BY_NUM" in plan(rates)
+    assert {tuple(r) for r in rates.collect()} == {("US", 2, 1, 0.5), (None, 0, 0, None)}
+
+
 def test_tasks_that_count_customers_see_few_products(sales):
     found = insights.approx_distinct_customers_by_product(sales)
     assert "rangepartitioning(sls_prd_key" in plan(found)
