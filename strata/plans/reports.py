@@ -118,13 +118,24 @@ def top_customers_by_country(star: DataFrame, n: int = 5) -> DataFrame:
 
 
 def order_totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("sls_ord_num").agg(
+    """Lines, quantity, amount, dates and customers per order.
+
+    Orders have few lines, so rows are dealt out before they are added up: first
+    by order and customer, which also spreads lines without an order number.
+    """
+    of_customer = dealt_by(sales, "sls_ord_num", "sls_cust_id").groupBy("sls_ord_num", "sls_cust_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("sls_quantity").cast("bigint").alias("quantity"),
-        F.sum("sls_sales").cast("bigint").alias("amount"),
+        F.sum("sls_quantity").alias("quantity"),
+        F.sum("sls_sales").alias("amount"),
         F.min("sls_order_dt").alias("first_order_date"),
-        F.max("sls_order_dt").alias("last_order_date"),
-        F.countDistinct("sls_cust_id").alias("customers"),
+        F.max("sls_order_dt").alias("last_order_date"))
+    return dealt_by(of_customer, "sls_ord_num").groupBy("sls_ord_num").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("amount").cast("bigint").alias("amount"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+        F.count("sls_cust_id").alias("customers"),
     )
 
 

@@ -23,6 +23,14 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_order_lines_are_dealt_out_before_they_are_added_up(sales):
+    totals = reports.order_totals(sales)
+    assert plan(totals).count("REPARTITION_BY_NUM") == 2
+    assert {tuple(r) for r in totals.collect()} == {
+        ("SO1", 3, 3, 15, date(2024, 1, 5), date(2024, 1, 7), 2), (None, 2, 2, 15, date(2024, 2, 1), date(2024, 3, 1), 2),
+        ("SO2", 1, None, None, None, None, 0)}
+
+
 def test_orders_are_dealt_out_before_buyers_are_counted(spark):
     star = spark.createDataFrame(
         [("US", 1, "SO1"), ("US", 1, "SO1"), ("US", 1, "SO2"), ("US", 2, "SO3"), (None, 3, None), ("US", None, "SO4")],
