@@ -14,6 +14,7 @@ from strata import REPORT_DATE
 from strata.functions.dates import int_date_defect, int_to_date
 from strata.operators.cleaning import as_of_date, conform_schema, repaired_measures
 from strata.operators.history import max_before
+from strata.operators.joins import dealt_by
 from strata.plans.silver import SALES_COLUMNS
 from strata.sources.delivery import delivery_lines_for, parse_lines
 
@@ -119,12 +120,12 @@ def cleaned_schema_check(
 def revenue_reconciliation(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
     """Why the fact's revenue differs from the amounts received, per year of the cleaned order date.
 
-    Equal raw lines are counted together first, so repeats cost no shuffle.
+    Equal raw lines are counted together. Few lines are, so they are dealt out first.
     ``raw_amount + repair_effect + fanout_effect = fact_amount`` in every year.
     """
     amount, _ = repaired_measures("sls_sales", "sls_quantity", "sls_price")
     n = F.col("n")
-    lines = (raw_sales.groupBy(*SALES_COLUMNS).agg(F.count("*").alias("n"))
+    lines = (dealt_by(raw_sales.select(*SALES_COLUMNS), *SALES_COLUMNS).groupBy(*SALES_COLUMNS).agg(F.count("*").alias("n"))
              .select(F.year(int_to_date("sls_order_dt")).alias("order_year"), (n * F.col("sls_sales")).alias("raw"),
                      (n * amount).alias("cleaned"), F.lit(None).cast("bigint").alias("fact"),
                      (n - 1).alias("repeats"), ((n - 1) * amount).alias("repeated")))

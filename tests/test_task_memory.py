@@ -40,6 +40,17 @@ def test_orders_are_dealt_out_before_buyers_are_counted(spark):
     assert {tuple(r) for r in rates.collect()} == {("US", 2, 1, 0.5), (None, 0, 0, None)}
 
 
+def test_raw_lines_are_dealt_out_before_repeats_are_counted(spark):
+    raw = spark.createDataFrame(
+        [("SO1", "a", 1, 20240105, 20240106, 20240107, 10, 1, 10)] * 3 + [("SO2", None, None, 0, None, None, 5, 1, 4)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt int, sls_ship_dt int, sls_due_dt int, "
+        "sls_sales int, sls_quantity int, sls_price int")
+    fact = spark.createDataFrame([(date(2024, 1, 5), 10)] * 4, "order_date date, sales_amount int")
+    found = profiling.revenue_reconciliation(raw, fact)
+    assert "REPARTITION_BY_NUM" in plan(found)
+    assert {tuple(r) for r in found.collect()} == {(2024, 30, 0, 10, 40, 2, 20), (None, 5, -1, -4, 0, 0, 0)}
+
+
 def test_tasks_that_count_customers_see_few_products(sales):
     found = insights.approx_distinct_customers_by_product(sales)
     assert "rangepartitioning(sls_prd_key" in plan(found)
