@@ -116,3 +116,32 @@ def test_every_rank_of_a_recommendation_is_filled(spark):
     right = [int(found[c][0]["product_number"][1:]) % 2 == c % 2 for c in range(20)]
     assert sum(right) >= 18
     assert insights.recommend_products(sales.limit(0), products).count() == 0
+
+
+def test_best_products_are_those_of_scoring_all():
+    # Made up: vectors of very different lengths, products without one, and customers who own all or nearly all.
+    rng = np.random.default_rng(1)
+    products = rng.normal(size=(600, 4)) * rng.pareto(1.2, 600)[:, None]
+    products[500:] = 0
+    products = products[np.argsort(-np.linalg.norm(products, axis=1), kind="stable")]
+    customers = rng.normal(size=(40, 4))
+    customers[0] = 0
+    owns = rng.random((40, 600)) < 0.05
+    owns[1], owns[2] = True, np.arange(600) > 3
+    row, rank, place, score = insights.best_unowned(customers, products, *np.nonzero(owns), most=5, step=16)
+    scores = np.where(owns, -np.inf, customers @ products.T)
+    for c in range(40):
+        best = [p for p in np.lexsort((np.arange(600), -scores[c]))[:5] if not owns[c, p]]
+        assert place[row == c].tolist() == best and rank[row == c].tolist() == list(range(1, len(best) + 1))
+        assert np.allclose(score[row == c], scores[c, best])
+
+
+def test_factorisation_drops_what_each_iteration_shuffled(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALS
+
+    seen, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda als, rated: seen.append(als.getCheckpointInterval()) or fit(als, rated))
+    sales = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b")], "sls_cust_id bigint, sls_prd_key string")
+    products = spark.createDataFrame([("a", None), ("b", None)], "prd_key string, prd_end_dt string")
+    assert [tuple(r)[:3] for r in insights.recommend_products(sales, products).collect()] == [(1, 1, "b")]
+    assert seen == [1]
