@@ -101,12 +101,14 @@ def sales_star(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFra
     line with NULL dimension columns. Dimensions are broadcast only when a
     bounded count proves them small; otherwise both sides shuffle on the key
     and adaptive execution splits a hot key (e.g. a store account) at run time.
+    Products, mostly few enough to be broadcast, come first: lines that are then
+    shuffled to their customers leave their product numbers behind.
     Dimensions may come without their keys; the lines then have none either.
     """
     dc = broadcast_if_bounded(customers_dim)
     dp = broadcast_if_bounded(products_dim.withColumn("__pk", folded_key("product_number")))
-    s = sales.join(dc, sales["sls_cust_id"] == dc["customer_id"], "left")
-    s = s.join(dp, folded_key(s["sls_prd_key"]) == dp["__pk"], "left").drop("__pk")
+    s = sales.join(dp, folded_key(sales["sls_prd_key"]) == dp["__pk"], "left").drop("__pk")
+    s = s.join(dc, s["sls_cust_id"] == dc["customer_id"], "left")
     return s.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_order_dt").alias("order_date"),

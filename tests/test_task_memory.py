@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators import history, joins
 from strata.plans import gold, insights, profiling, reports
+from strata.sources.store import TableStore
 
 LINES = [("SO1", "a", 1, date(2024, 1, 5), 10, 1), ("SO1", "a", 2, date(2024, 1, 7), None, 2), ("SO1", "b", None, None, 5, None),
          (None, "a", 1, date(2024, 2, 1), 7, 1), (None, None, 3, date(2024, 3, 1), 8, 1), ("SO2", "b", None, None, None, None)]
@@ -85,3 +88,22 @@ def test_margins_do_not_sort_the_sales(spark, monkeypatch):
     margins = reports.gross_margin_by_category(gold.fact_sales_as_of_version(sales, products))
     assert "SortMergeJoin" not in plan(margins)
     assert [tuple(r)[:5] for r in margins.collect()] == [("AC", 2, 7, 9, -2)]
+
+
+def test_lines_find_their_product_before_they_are_shuffled_to_customers(spark, monkeypatch):
+    monkeypatch.setattr(gold, "broadcast_if_bounded", lambda df: joins.broadcast_if_bounded(df, 0 if "customer_id" in df.columns else 10))
+    sales = spark.createDataFrame([("SO1", "a", 1, 10), ("SO2", "b", 1, 20), ("SO3", None, None, 30)],
+                                  "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_sales int").selectExpr(
+        "*", *[f"date'2024-01-05' sls_{c}_dt" for c in ("order", "ship", "due")], "1 sls_quantity", "sls_sales sls_price")
+    customers = spark.createDataFrame([(7, 1)], "customer_key bigint, customer_id bigint")
+    products = spark.createDataFrame([(5, "A"), (6, "a ")], "product_key bigint, product_number string")
+    fact = gold.fact_sales(gold.sales_star(sales, customers, products))
+    assert plan(fact).index("ShuffledHashJoin") < plan(fact).index("BroadcastHashJoin")  # the later step comes first
+    assert sorted(tuple(r)[:3] for r in fact.select("order_number", F.coalesce("product_key", F.lit(0)), "customer_key").collect()) == [
+        ("SO1", 5, 7), ("SO1", 6, 7), ("SO2", 0, 7), ("SO3", 0, None)]
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, scratch):
+    path, rows = TableStore(spark, scratch, register=False).write("silver", "numbers", spark.range(5), "1")
+    assert rows == 5
+    assert all(name.endswith((".zstd.parquet", ".crc", "_SUCCESS")) for name in os.listdir(path))
